@@ -92,10 +92,10 @@ MODEL_SQL = {
 }
 
 
-def with_models(names: list[str], body: str) -> str:
+def with_models(names: list[str], body: str, recursive: bool = False) -> str:
     """Prefix a query with the staged and published tables it reads, as common table expressions."""
     ctes = ",\n".join(f"{n} AS ({MODEL_SQL[n]})" for n in names)
-    return f"WITH {ctes}\n{body}"
+    return f"WITH {'RECURSIVE ' if recursive else ''}{ctes}\n{body}"
 
 
 STG_ACCOUNT_SQL = MODEL_SQL["stg_account"]
