@@ -83,11 +83,11 @@ def normalize_opportunity_type(col: Column | str = "type", rules=OPPORTUNITY_TYP
 # Ordered rules that label mail tasks by direction; the first rule that matches wins.
 # Each rule is (column, regular expression, label), matched case-insensitively.
 EMAIL_DIRECTION_RULES = (
-    ("subject", r"^\s*(re|fw|fwd)\s*:.*\breply\b", "Inbound"),
-    ("subject", r"^\s*(\[in\]|inbound\b|received\b|reply from\b)", "Inbound"),
-    ("subject", r"^\s*(\[out\]|outbound\b|sent\b|email:|e-mail:)", "Outbound"),
-    ("call_type", r"^inbound$", "Inbound"),
-    ("call_type", r"^outbound$", "Outbound"),
+    ("subject", r"^\s*(email:\s*)?(re|fw|fwd)\s*:", "Inbound"),
+    ("subject", r"\b(inbound|received|reply from)\b", "Inbound"),
+    ("subject", r"^\s*(email|sent|outbound)\s*:", "Outbound"),
+    ("call_type", r"^\s*inbound\s*$", "Inbound"),
+    ("call_type", r"^\s*outbound\s*$", "Outbound"),
 )
 
 
