@@ -15,7 +15,8 @@ from gtmforge.operators.cleaning import DEFAULT_TEST_PATTERNS, drop_deleted, dro
 from gtmforge.sources.contracts import HARD_DELETE, ID, LAST_SYNCED, SYNCED, Contract
 
 
-def _filters(df: DataFrame, contract: Contract, test_patterns) -> DataFrame:
+def apply_filters(df: DataFrame, contract: Contract, test_patterns=DEFAULT_TEST_PATTERNS) -> DataFrame:
+    """Row filters of a contract: delete flags, test-record names and the optional row filter."""
     df = drop_deleted(df, contract.delete_flags)
     if contract.test_name_column:
         df = drop_test_records(df, contract.test_name_column, test_patterns)
@@ -35,9 +36,9 @@ def stage(raw: DataFrame, contract: Contract, *, rank_first: bool = False,
     then filters, which is the right reading of a true change log.
     """
     if rank_first:
-        df = _filters(latest(raw, (ID,), SYNCED), contract, test_patterns)
+        df = apply_filters(latest(raw, (ID,), SYNCED), contract, test_patterns)
     else:
-        df = latest(_filters(raw, contract, test_patterns), (ID,), SYNCED)
+        df = latest(apply_filters(raw, contract, test_patterns), (ID,), SYNCED)
     cols = [F.col(c).alias(contract.output_name(c)) for c, _ in contract.business_columns]
     cols += [F.col(SYNCED).alias(LAST_SYNCED), F.col(HARD_DELETE)]
     return df.select(*cols)
