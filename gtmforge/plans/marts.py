@@ -288,6 +288,26 @@ def cascade_test_exclusion_of(wh, patterns=("hogwarts",)) -> DataFrame:
     return out
 
 
+def activity_attribution_of(wh) -> DataFrame:
+    """Link each task to deals: directly by what_id, otherwise through its contact's roles on deals.
+
+    One row per (task, deal) pair.  Tasks with a direct deal are linked to it
+    only; the others are linked to every deal on which their contact has a
+    role, which is the pair list the attribution is about.
+    """
+    deals = wh.core("opportunity").select(F.col("id").alias("opportunity_id"))
+    tasks = wh.core("task").select(F.col("id").alias("task_id"), "who_id", "what_id")
+    direct = (tasks.join(deals, tasks.what_id == deals.opportunity_id, "inner")
+              .select("task_id", "opportunity_id", F.lit("direct").alias("link")))
+    roles = (wh.staged("opportunity_contact_role")
+             .where(F.col("contact_id").isNotNull() & F.col("opportunity_id").isNotNull())
+             .select(F.col("contact_id").alias("who_id"), "opportunity_id").distinct())
+    undirected = tasks.join(direct.select("task_id"), "task_id", "left_anti")
+    via_roles = (undirected.join(roles, "who_id", "inner")
+                 .select("task_id", "opportunity_id", F.lit("contact_role").alias("link")))
+    return direct.unionByName(via_roles).distinct()
+
+
 # --- Runs over a folder of raw replicas, with the published parameters.
 
 def stage_intervals(spark: SparkSession, raw_dir: str) -> DataFrame:

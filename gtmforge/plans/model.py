@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gtmforge.operators.layers import stage, to_core
 from gtmforge.sources import contracts as C
-from gtmforge.sources.raw import read_raw, read_table
+from gtmforge.sources.raw import check_columns, read_raw, read_table
 from gtmforge.sources.warehouse import read_model
 
 # Build time and reporting date that the published reports are pinned to.
@@ -36,14 +36,21 @@ class Warehouse:
     """Staging and core tables computed from the raw replicas in ``raw_dir``."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, built_at: str | None = DEFAULT_BUILT_AT,
-                 rank_first: bool = False):
+                 rank_first: bool = False, raw_frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
         self.built_at = built_at
         self.rank_first = rank_first
+        # Raw replicas supplied as DataFrames (for example landed elsewhere) instead of files in raw_dir.
+        self.raw_frames = dict(raw_frames or {})
 
     def raw(self, obj: str, extended: bool = False) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, resolve_contract(obj, extended))
+        c = resolve_contract(obj, extended)
+        if obj in self.raw_frames:
+            df = self.raw_frames[obj]
+            check_columns(df.schema, c.raw_columns(), c.raw_name)
+            return df
+        return read_raw(self.spark, self.raw_dir, c)
 
     def raw_table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.raw_dir, name)
