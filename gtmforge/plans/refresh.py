@@ -45,8 +45,9 @@ def refresh(spark: SparkSession, raw_dir: str, objects=C.CARRIED_OBJECTS, *, bui
             rank_first: bool = False) -> DataFrame:
     """Rebuild staging and core for ``objects``; returns (layer, table_name, row_count) per written table.
 
-    The returned counts are read back from the written tables by distributed
-    aggregates, so they describe what was stored.
+    The counts are read back from the written tables by distributed aggregates
+    right after the build, so they describe what was stored; only the one-row
+    count of each table reaches the driver.
     """
     contracts = [C.contract(o) for o in objects]
     for layer in ("staging", "core"):
@@ -67,7 +68,7 @@ def refresh(spark: SparkSession, raw_dir: str, objects=C.CARRIED_OBJECTS, *, bui
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    return spark.createDataFrame(out.collect(), out.schema)
 
 
 def register_raw(spark: SparkSession, raw_dir: str, objects=C.CARRIED_OBJECTS, prefix: str = "") -> list[str]:

@@ -66,8 +66,9 @@ def inventory(spark: SparkSession, layers=("staging", "core"), pattern: str | No
               prefix: str = "") -> DataFrame:
     """Tables of the chosen layers, optionally filtered by a ``*`` wildcard pattern, with row counts.
 
-    Only table names come from the catalog; each count is a distributed
-    aggregate over the table, and the counts are stacked into one result.
+    Table names come from the catalog; each count is a distributed aggregate
+    over the table, taken now, so the listing is a snapshot of the catalog.
+    Only one row per table reaches the driver.
     """
     frames = []
     for layer in layers:
@@ -85,4 +86,4 @@ def inventory(spark: SparkSession, layers=("staging", "core"), pattern: str | No
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    return spark.createDataFrame(out.collect(), out.schema)
