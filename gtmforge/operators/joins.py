@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gtmforge.operators.setops import union_all
 from gtmforge.session import cut_lineage
 
 
@@ -132,18 +133,19 @@ def closure(nodes: DataFrame, parent_col: str, *, key: str = "id", max_depth: in
              .join(nodes.select(F.col(key).alias("__parent")), "__parent", "left_semi"))
     base = nodes.select(F.col(key).alias("ancestor_id"), F.col(key).alias("descendant_id"),
                         F.lit(0).alias("depth")).distinct()
-    result = cut_lineage(base)
-    frontier = result
+    frontier = cut_lineage(base)
+    levels = [frontier]
     depth = 0
     while max_depth is None or depth < max_depth:
         depth += 1
+        seen = union_all(levels).select("ancestor_id", "descendant_id")
         step = (frontier.join(edges, F.col("ancestor_id") == F.col("__child"))
-                .select(F.col("__parent").alias("ancestor_id"), "descendant_id", F.lit(depth).alias("depth")))
-        step = step.join(result.select("ancestor_id", "descendant_id"), ["ancestor_id", "descendant_id"],
-                         "left_anti")
+                .select(F.col("__parent").alias("ancestor_id"), "descendant_id", F.lit(depth).alias("depth"))
+                .join(seen, ["ancestor_id", "descendant_id"], "left_anti"))
+        # Each round is materialised once, so later rounds and the result read it back, not recompute it.
         step = cut_lineage(step)
         if step.isEmpty():
             break
-        result = cut_lineage(result.unionByName(step))
+        levels.append(step)
         frontier = step
-    return result
+    return union_all(levels)

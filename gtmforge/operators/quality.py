@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gtmforge.operators.joins import orphans
+from gtmforge.operators.setops import union_all
 
 
 def not_null(df: DataFrame, col: str) -> DataFrame:
@@ -89,23 +90,41 @@ class Check:
     # Some checks fail when a count passes a threshold rather than when any row fails.
     failure_count: Callable[[DataFrame], Column] | None = None
 
+    def summary(self) -> DataFrame:
+        rows = self.failing()
+        counted = rows.agg((self.failure_count(rows) if self.failure_count else F.count(F.lit(1))).alias("failures"))
+        return counted.select(F.lit(self.name).alias("check_name"), F.lit(self.table).alias("table_name"),
+                              F.lit(self.kind).alias("kind"), F.lit(self.severity).alias("severity"),
+                              F.col("failures").cast("bigint").alias("failures"))
 
-def run_checks(checks: Sequence[Check], select: Callable[[Check], bool] | None = None) -> DataFrame:
-    """Evaluate checks; one row each with failures and 'pass', 'warn' or 'error'."""
-    frames = []
-    for c in checks:
-        if select is not None and not select(c):
-            continue
-        rows = c.failing()
-        failures = (rows.agg(c.failure_count(rows).alias("failures")) if c.failure_count
-                    else rows.agg(F.count(F.lit(1)).alias("failures")))
-        frames.append(failures.select(
-            F.lit(c.name).alias("check_name"), F.lit(c.table).alias("table_name"), F.lit(c.kind).alias("kind"),
-            F.lit(c.severity).alias("severity"), F.col("failures").cast("bigint").alias("failures"),
-            F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit(c.severity)).alias("status")))
-    if not frames:
+
+@dataclass(frozen=True)
+class NotNullChecks:
+    """Not-null checks on several columns of one table, counted in a single pass over it."""
+
+    table: str
+    frame: Callable[[], DataFrame]
+    columns: tuple[str, ...]
+    severity: str = "error"
+    kind: str = "not_null"
+
+    def summary(self) -> DataFrame:
+        df = self.frame()
+        counts = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(f"__n{i}") for i, c in enumerate(self.columns)])
+        pairs = ", ".join(f"'not_null_{self.table}_{c}', __n{i}" for i, c in enumerate(self.columns))
+        return counts.selectExpr(f"stack({len(self.columns)}, {pairs}) AS (check_name, failures)").select(
+            "check_name", F.lit(self.table).alias("table_name"), F.lit(self.kind).alias("kind"),
+            F.lit(self.severity).alias("severity"), F.col("failures").cast("bigint").alias("failures"))
+
+
+def run_checks(checks: Sequence, select: Callable | None = None) -> DataFrame:
+    """Evaluate checks; one row each with failures and 'pass', 'warn' or 'error'.
+
+    ``select`` keeps the checks (or groups of checks) for which it is true,
+    for example ``lambda c: c.table == "stg_opportunity"``.
+    """
+    chosen = [c for c in checks if select is None or select(c)]
+    if not chosen:
         raise ValueError("no checks selected")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    out = union_all([c.summary() for c in chosen])
+    return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gtmforge.functions.columns import email_direction
 from gtmforge.operators import quality as Q
 from gtmforge.operators.cleaning import matches
+from gtmforge.operators.setops import union_all
 from gtmforge.plans.model import Warehouse
 from gtmforge.plans.tables import with_models
 from gtmforge.sources import contracts as C
@@ -60,23 +61,16 @@ def declared_checks(wh, objects=C.CARRIED_OBJECTS) -> list[Q.Check]:
     }
     for obj in objects:
         raw = C.contract(obj).raw_name
-        checks.append(Q.Check(f"not_null_{raw}_id", raw, "not_null", lambda o=obj: Q.not_null(wh.raw(o), "id")))
+        checks.append(Q.NotNullChecks(raw, lambda o=obj: wh.raw(o), ("id",) + raw_required.get(obj, ())))
         checks.append(Q.Check(f"unique_{raw}_id", raw, "unique", lambda o=obj: Q.unique(wh.raw(o), "id")))
-        for col in raw_required.get(obj, ()):
-            checks.append(Q.Check(f"not_null_{raw}_{col}", raw, "not_null",
-                                  lambda o=obj, c=col: Q.not_null(wh.raw(o), c)))
     if "opportunity" in objects:
         t = "stg_opportunity"
         checks += [
             Q.Check("row_loss_stg_opportunity", t, "expression", lambda: opportunity_row_loss(wh),
                     failure_count=lambda rows: F.sum(F.when(F.col("status") == "error", 1).otherwise(0))),
-            Q.Check("not_null_stg_opportunity_id", t, "not_null", lambda: Q.not_null(wh.staged("opportunity"), "id")),
+            Q.NotNullChecks(t, lambda: wh.staged("opportunity"), ("id", "name", "account_id")),
             Q.Check("unique_stg_opportunity_id", t, "unique", lambda: Q.unique(wh.staged("opportunity"), "id")),
             Q.Check("relationships_stg_opportunity_id", t, "relationships", lambda: opportunity_missing_in_raw(wh)),
-            Q.Check("not_null_stg_opportunity_name", t, "not_null",
-                    lambda: Q.not_null(wh.staged("opportunity"), "name")),
-            Q.Check("not_null_stg_opportunity_account_id", t, "not_null",
-                    lambda: Q.not_null(wh.staged("opportunity"), "account_id")),
             Q.Check("relationships_stg_opportunity_account_id", t, "relationships",
                     lambda: opportunity_missing_account(wh)),
             Q.Check("accepted_values_stg_opportunity_type", t, "accepted_values",
@@ -85,7 +79,7 @@ def declared_checks(wh, objects=C.CARRIED_OBJECTS) -> list[Q.Check]:
     if "task" in objects:
         t = "stg_task"
         checks += [
-            Q.Check("not_null_stg_task_id", t, "not_null", lambda: Q.not_null(wh.staged("task"), "id")),
+            Q.NotNullChecks(t, lambda: wh.staged("task"), ("id",)),
             Q.Check("unique_stg_task_id", t, "unique", lambda: Q.unique(wh.staged("task"), "id")),
             Q.Check("accepted_values_stg_task_email_direction", t, "accepted_values",
                     lambda: Q.accepted_values(wh.staged("task").withColumn("email_direction", email_direction()),
@@ -101,23 +95,23 @@ def declared_checks(wh, objects=C.CARRIED_OBJECTS) -> list[Q.Check]:
 # --- Audits
 
 def layer_counts(wh, objects=C.CARRIED_OBJECTS) -> DataFrame:
-    """Row counts per object in raw (soft deletes removed), staging and core."""
+    """Row counts per object in raw (soft deletes removed), staging and core.
+
+    A core table is a row-preserving projection of its staging table, so one
+    count of the staged rows serves both layers.
+    """
     frames = []
     for obj in objects:
         c = C.contract(obj)
         raw = wh.raw(obj)
         if C.SOFT_DELETE in raw.columns:
             raw = raw.where(~F.coalesce(F.col(C.SOFT_DELETE), F.lit(False)))
-        layers = [("raw", raw), ("staging", wh.staged(obj))]
-        if c.core_name:
-            layers.append(("core", wh.core(obj)))
-        for layer, df in layers:
-            frames.append(df.agg(F.count(F.lit(1)).alias("row_count"))
-                          .select(F.lit(c.raw_name).alias("object"), F.lit(layer).alias("layer"), "row_count"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        frames.append(raw.agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(c.raw_name).alias("object"), F.lit("raw").alias("layer"), "row_count"))
+        layers = "stack(2, 'staging', n, 'core', n)" if c.core_name else "stack(1, 'staging', n)"
+        frames.append(wh.staged(obj).agg(F.count(F.lit(1)).alias("n"))
+                      .selectExpr(f"'{c.raw_name}' AS object", f"{layers} AS (layer, row_count)"))
+    return union_all(frames)
 
 
 def null_profile(df: DataFrame, cols) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gtmforge.functions.columns import email_direction
 from gtmforge.operators.layers import stage, to_core
+from gtmforge.operators.setops import union_all
 from gtmforge.plans.model import DEFAULT_BUILT_AT, Warehouse
 from gtmforge.plans.tables import staging_sql
 from gtmforge.sources import contracts as C
@@ -29,15 +30,14 @@ def union_sources(frames: Mapping[str, DataFrame], key_cols: Sequence[str], sep:
     records of different systems cannot collide; NULL keys stay NULL.  Columns
     missing from a source are filled with NULLs.
     """
-    out = None
+    parts = []
     for source, df in frames.items():
         cols = [F.when(F.col(c).isNotNull(), F.concat(F.lit(source + sep), F.col(c))).alias(c)
                 if c in key_cols else F.col(c) for c in df.columns]
-        part = df.select(F.lit(source).alias("source_system"), *cols)
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    if out is None:
+        parts.append(df.select(F.lit(source).alias("source_system"), *cols))
+    if not parts:
         raise ValueError("no sources given")
-    return out
+    return union_all(parts, allow_missing=True)
 
 
 def custom_object_tables(raw: DataFrame, contract: C.Contract, built_at: str | None = DEFAULT_BUILT_AT,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gtmforge.functions import columns as FN
 from gtmforge.operators.aggregates import exact_median
 from gtmforge.operators.joins import assign_period, closure, stage_as_of
+from gtmforge.operators.setops import union_all
 from gtmforge.plans.model import DEFAULT_AS_OF, Warehouse
 from gtmforge.plans.tables import MODEL_SQL, with_models
 
@@ -282,10 +283,7 @@ def cascade_test_exclusion_of(wh, patterns=("hogwarts",)) -> DataFrame:
     for obj, label in (("opportunity", "opportunity"), ("contact", "contact"), ("task", "task"), ("event", "event")):
         rows = wh.core(obj).select(F.lit(label).alias("object"), "id", "account_id")
         parts.append(rows.join(test_ids, "account_id", "left_anti").select("object", "id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def activity_attribution_of(wh) -> DataFrame:

@@ -43,25 +43,37 @@ class Warehouse:
         self.rank_first = rank_first
         # Raw replicas supplied as DataFrames (for example landed elsewhere) instead of files in raw_dir.
         self.raw_frames = dict(raw_frames or {})
+        # DataFrames are immutable plans, so one instance per table serves every report that reads it;
+        # this memo holds plans only, never data.
+        self._plans: dict[tuple, DataFrame] = {}
+
+    def _memo(self, key: tuple, build) -> DataFrame:
+        if key not in self._plans:
+            self._plans[key] = build()
+        return self._plans[key]
 
     def raw(self, obj: str, extended: bool = False) -> DataFrame:
         c = resolve_contract(obj, extended)
-        if obj in self.raw_frames:
-            df = self.raw_frames[obj]
-            check_columns(df.schema, c.raw_columns(), c.raw_name)
-            return df
-        return read_raw(self.spark, self.raw_dir, c)
+
+        def build():
+            if obj in self.raw_frames:
+                df = self.raw_frames[obj]
+                check_columns(df.schema, c.raw_columns(), c.raw_name)
+                return df
+            return read_raw(self.spark, self.raw_dir, c)
+        return self._memo(("raw", obj, extended), build)
 
     def raw_table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.raw_dir, name)
+        return self._memo(("table", name), lambda: read_table(self.spark, self.raw_dir, name))
 
     def staged(self, obj: str, extended: bool = False) -> DataFrame:
         c = resolve_contract(obj, extended)
-        return stage(self.raw(obj, extended), c, rank_first=self.rank_first)
+        return self._memo(("staged", obj, extended),
+                          lambda: stage(self.raw(obj, extended), c, rank_first=self.rank_first))
 
     def core(self, obj: str, extended: bool = False) -> DataFrame:
         c = resolve_contract(obj, extended)
-        return to_core(self.staged(obj, extended), c, self.built_at)
+        return self._memo(("core", obj, extended), lambda: to_core(self.staged(obj, extended), c, self.built_at))
 
 
 class StoredWarehouse:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gtmforge.operators.layers import stage, to_core
+from gtmforge.operators.setops import union_all
 from gtmforge.plans.model import DEFAULT_BUILT_AT, Warehouse
 from gtmforge.sources import contracts as C
 from gtmforge.sources.descriptions import column_descriptions, table_description
@@ -41,7 +42,7 @@ def build_object(spark: SparkSession, raw_dir: str, contract: C.Contract, *, bui
 
 
 def refresh(spark: SparkSession, raw_dir: str, objects=C.CARRIED_OBJECTS, *, built_at: str | None = None,
-            location: str | None = None, prefix: str = "", threads: int = 4,
+            location: str | None = None, prefix: str = "", threads: int = 8,
             rank_first: bool = False) -> DataFrame:
     """Rebuild staging and core for ``objects``; returns (layer, table_name, row_count) per written table.
 
@@ -65,9 +66,7 @@ def refresh(spark: SparkSession, raw_dir: str, objects=C.CARRIED_OBJECTS, *, bui
             name = qualified.split(".", 1)[1]
             frames.append(spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count"))
                           .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    out = union_all(frames)
     return spark.createDataFrame(out.collect(), out.schema)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gtmforge.operators.setops import union_all
+
 LAYER_DATABASES = {"raw": "gtm_raw", "staging": "gtm_staging", "core": "gtm_core", "mart": "gtm_mart"}
 
 
@@ -83,7 +85,5 @@ def inventory(spark: SparkSession, layers=("staging", "core"), pattern: str | No
                           .select(F.lit(layer).alias("layer"), F.lit(n).alias("table_name"), "row_count"))
     if not frames:
         return spark.createDataFrame([], "layer string, table_name string, row_count bigint")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    out = union_all(frames)
     return spark.createDataFrame(out.collect(), out.schema)
