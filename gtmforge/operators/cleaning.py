@@ -14,9 +14,13 @@ DEFAULT_TEST_PATTERNS = ("hogwarts",)
 
 
 def drop_deleted(df: DataFrame, flags: Iterable[str]) -> DataFrame:
-    """Drop rows where any of the delete flags is true; a NULL flag counts as live."""
+    """Drop rows where any of the delete flags is true; a NULL flag counts as live.
+
+    Written as ``flag IS NULL OR flag = false`` so the Parquet reader can skip
+    row groups whose statistics show only deleted rows.
+    """
     for flag in flags:
-        df = df.where(~F.coalesce(F.col(flag), F.lit(False)))
+        df = df.where(F.col(flag).isNull() | (F.col(flag) == F.lit(False)))
     return df
 
 

@@ -74,7 +74,8 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str = "id") -> Dat
 
 def stage_as_of(activities: DataFrame, changes: DataFrame, *, key: str = "opportunity_id",
                 at: str = "activity_at", change_at: str = "change_date", change_id: str = "field_history_id",
-                value: str = "new_value", out: str = "stage_at_activity") -> DataFrame:
+                value: str = "new_value", out: str = "stage_at_activity",
+                rows_per_task: int = 1_000_000) -> DataFrame:
     """For each activity, the value of the latest change of its key at or before the activity time.
 
     Activities and changes are stacked into one time line per key and the last
@@ -82,16 +83,28 @@ def stage_as_of(activities: DataFrame, changes: DataFrame, *, key: str = "opport
     paired with more than its own row.  At equal times a change sorts before
     the activity (a change at the same instant counts); equal change times go
     to the greatest change id.
+
+    A key with more than ``rows_per_task`` activities is split: its activities
+    are spread over several time lines by a hash of the activity, and its
+    changes are copied into each of them, so every line still sees every
+    change and the result is exact.  Only the hot keys (at most one per
+    ``rows_per_task`` activities) are broadcast to do this.
     """
     act_cols = activities.columns
-    acts = activities.select(
-        *[F.col(c) for c in act_cols],
-        F.lit(1).alias("__kind"), F.lit(None).cast("string").alias("__cid"), F.lit(None).cast("string").alias("__val"))
-    chg = changes.where(F.col(change_at).isNotNull()).select(
-        *[(F.col(change_at) if c == at else F.col(key) if c == key else F.lit(None).cast(activities.schema[c].dataType)).alias(c)
-          for c in act_cols],
-        F.lit(0).alias("__kind"), F.col(change_id).alias("__cid"), F.col(value).alias("__val"))
-    w = (Window.partitionBy(key)
+    per_key = activities.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    hot = (per_key.where(F.col("__n") > rows_per_task)
+           .select(key, F.ceil(F.col("__n") / F.lit(rows_per_task)).cast("int").alias("__lines")))
+    acts = (activities.join(F.broadcast(hot), key, "left")
+            .select(*[F.col(c) for c in act_cols],
+                    F.pmod(F.xxhash64(*[F.col(c) for c in act_cols]), F.coalesce("__lines", F.lit(1))).alias("__line"),
+                    F.lit(1).alias("__kind"), F.lit(None).cast("string").alias("__cid"),
+                    F.lit(None).cast("string").alias("__val")))
+    chg = (changes.where(F.col(change_at).isNotNull()).join(F.broadcast(hot), key, "left")
+           .select(*[(F.col(change_at) if c == at else F.col(key) if c == key
+                      else F.lit(None).cast(activities.schema[c].dataType)).alias(c) for c in act_cols],
+                   F.explode(F.sequence(F.lit(0), F.coalesce("__lines", F.lit(1)) - 1)).alias("__line"),
+                   F.lit(0).alias("__kind"), F.col(change_id).alias("__cid"), F.col(value).alias("__val")))
+    w = (Window.partitionBy(key, "__line")
          .orderBy(F.col(at).asc_nulls_last(), F.col("__kind"), F.col("__cid").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = F.last("__val", ignorenulls=True).over(w)
@@ -149,3 +162,18 @@ def closure(nodes: DataFrame, parent_col: str, *, key: str = "id", max_depth: in
         levels.append(step)
         frontier = step
     return union_all(levels)
+
+
+def hierarchy_rollup(tree: DataFrame, facts: DataFrame, fact_key: str, measures: dict) -> DataFrame:
+    """Totals of fact measures over each node's subtree.
+
+    ``tree`` is a closure (``ancestor_id``, ``descendant_id``); facts are first
+    aggregated per node (``fact_key``), so the closure is joined to one row per
+    node rather than to every fact row.  ``measures`` maps an output name to an
+    aggregate over the facts; each is summed over the subtree.
+    """
+    per_node = facts.groupBy(F.col(fact_key).alias("descendant_id")).agg(
+        *[agg.alias(name) for name, agg in measures.items()])
+    return (tree.join(per_node, "descendant_id", "left")
+            .groupBy("ancestor_id")
+            .agg(F.count(F.lit(1)).alias("subtree_size"), *[F.sum(name).alias(name) for name in measures]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gtmforge.functions import columns as FN
 from gtmforge.operators.aggregates import exact_median
-from gtmforge.operators.joins import assign_period, closure, stage_as_of
+from gtmforge.operators.joins import assign_period, closure, hierarchy_rollup, stage_as_of
 from gtmforge.operators.setops import union_all
 from gtmforge.plans.model import DEFAULT_AS_OF, Warehouse
 from gtmforge.plans.tables import MODEL_SQL, with_models
@@ -97,26 +97,36 @@ def manager_hierarchy_of(wh) -> DataFrame:
 
 def manager_open_amount_rollup_of(wh) -> DataFrame:
     """Per rep: subtree size and open deals and amount over the rep and all reports."""
-    tree = manager_hierarchy_of(wh)
-    per_owner = (wh.core("opportunity").where(F.col("is_closed") == F.lit(False))
-                 .groupBy(F.col("owner_id").alias("descendant_id"))
-                 .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt")))
-    return (tree.join(per_owner, "descendant_id", "left")
-            .groupBy(F.col("ancestor_id").alias("user_id"))
-            .agg(F.count(F.lit(1)).alias("subtree_users"),
-                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("open_deals"),
-                 F.sum("amt").cast(MONEY).alias("open_amount")))
+    deals = wh.core("opportunity").where(F.col("is_closed") == F.lit(False))
+    r = hierarchy_rollup(manager_hierarchy_of(wh), deals, "owner_id",
+                         {"open_deals": F.count(F.lit(1)), "open_amount": F.sum("amount")})
+    return r.select(F.col("ancestor_id").alias("user_id"), F.col("subtree_size").alias("subtree_users"),
+                    F.coalesce("open_deals", F.lit(0)).cast("bigint").alias("open_deals"),
+                    F.col("open_amount").cast(MONEY).alias("open_amount"))
 
 
 def account_tree_rollup_of(wh) -> DataFrame:
     """Per account: subtree size and total current recurring revenue over the account and descendants."""
     accounts = wh.core("account").select("id", "parent_id", "current_arr_c")
     tree = closure(accounts.select("id", "parent_id"), "parent_id")
-    arr = accounts.select(F.col("id").alias("descendant_id"), "current_arr_c")
-    return (tree.join(arr, "descendant_id", "left")
-            .groupBy(F.col("ancestor_id").alias("account_id"))
-            .agg(F.count(F.lit(1)).alias("subtree_accounts"),
-                 F.sum("current_arr_c").cast(MONEY).alias("subtree_arr")))
+    r = hierarchy_rollup(tree, accounts, "id", {"subtree_arr": F.sum("current_arr_c")})
+    return r.select(F.col("ancestor_id").alias("account_id"), F.col("subtree_size").alias("subtree_accounts"),
+                    F.col("subtree_arr").cast(MONEY).alias("subtree_arr"))
+
+
+def campaign_tree_rollup_of(wh) -> DataFrame:
+    """Per campaign: subtree size, actual cost, member rows and responders over the campaign and its children."""
+    camps = wh.core("campaign").select("id", "parent_id", "actual_cost")
+    tree = closure(camps.select("id", "parent_id"), "parent_id")
+    cost = hierarchy_rollup(tree, camps, "id", {"subtree_cost": F.sum("actual_cost")})
+    members = hierarchy_rollup(tree, wh.core("campaign_member"), "campaign_id",
+                               {"members": F.count(F.lit(1)),
+                                "responded": F.count(F.when(F.col("status") == "Responded", 1))})
+    return (cost.join(members.drop("subtree_size"), "ancestor_id")
+            .select(F.col("ancestor_id").alias("campaign_id"), F.col("subtree_size").alias("subtree_campaigns"),
+                    F.col("subtree_cost").cast(MONEY).alias("subtree_actual_cost"),
+                    F.coalesce("members", F.lit(0)).cast("bigint").alias("subtree_members"),
+                    F.coalesce("responded", F.lit(0)).cast("bigint").alias("subtree_responded")))
 
 
 # --- Deals
@@ -340,6 +350,10 @@ def account_tree_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     return account_tree_rollup_of(Warehouse(spark, raw_dir))
 
 
+def campaign_tree_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return campaign_tree_rollup_of(Warehouse(spark, raw_dir))
+
+
 def win_loss(spark: SparkSession, raw_dir: str) -> DataFrame:
     return win_loss_of(Warehouse(spark, raw_dir))
 
@@ -600,3 +614,16 @@ SELECT 'task', id FROM fct_task WHERE account_id IS NULL OR account_id NOT IN (S
 UNION ALL
 SELECT 'event', id FROM fct_event WHERE account_id IS NULL OR account_id NOT IN (SELECT id FROM t)
 """)
+
+CAMPAIGN_TREE_ROLLUP_SQL = with_models(["dim_campaign", "fct_campaign_member"],
+                                       _chain_sql("dim_campaign", "parent_id") + """
+SELECT c.ancestor_id AS campaign_id, count(*) AS subtree_campaigns,
+       CAST(sum(k.actual_cost) AS DECIMAL(28,2)) AS subtree_actual_cost,
+       CAST(coalesce(sum(m.n), 0) AS BIGINT) AS subtree_members,
+       CAST(coalesce(sum(m.r), 0) AS BIGINT) AS subtree_responded
+FROM chain c
+JOIN dim_campaign k ON k.id = c.descendant_id
+LEFT JOIN (SELECT campaign_id, count(*) AS n, count(CASE WHEN status = 'Responded' THEN 1 END) AS r
+           FROM fct_campaign_member GROUP BY campaign_id) m ON m.campaign_id = c.descendant_id
+GROUP BY c.ancestor_id
+""", recursive=True)

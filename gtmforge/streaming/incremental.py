@@ -95,3 +95,25 @@ def refresh_stream(spark: SparkSession, src_dir: str, dst: str, contract: C.Cont
 
     return (source.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+# Sync time that splits a replica into an already-loaded part and newly landed versions.
+DEFAULT_CUTOFF = "2024-07-01 00:00:00"
+
+
+def refresh_since(raw: DataFrame, contract: C.Contract, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Staging state as of ``cutoff``, then the versions synced since folded in.
+
+    Versions without a sync time rank below every time, so they belong to the
+    state loaded before the cutoff.
+    """
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    before = raw.where(F.col(C.SYNCED).isNull() | (F.col(C.SYNCED) < at))
+    since = raw.where(F.col(C.SYNCED) >= at)
+    return refresh_increment(stage(before, contract), since, contract)
+
+
+def incremental_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Deals staged incrementally: the state before mid-2024 plus every version synced after it."""
+    from gtmforge.sources.raw import read_raw
+    return refresh_since(read_raw(spark, raw_dir, C.OPPORTUNITY), C.OPPORTUNITY)

@@ -16,6 +16,7 @@ CASES = [
     (M.manager_hierarchy, M.MANAGER_HIERARCHY_SQL),
     (M.manager_open_amount_rollup, M.MANAGER_OPEN_AMOUNT_ROLLUP_SQL),
     (M.account_tree_rollup, M.ACCOUNT_TREE_ROLLUP_SQL),
+    (M.campaign_tree_rollup, M.CAMPAIGN_TREE_ROLLUP_SQL),
     (M.win_loss, M.WIN_LOSS_SQL),
     (M.open_deal_health, M.OPEN_DEAL_HEALTH_SQL),
     (M.opportunity_metrics, M.OPPORTUNITY_METRICS_SQL),

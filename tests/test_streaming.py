@@ -55,3 +55,11 @@ def test_stream_refresh_equals_full_rebuild(spark, sf01, tmp_path):
     q = refresh_stream(spark, flat, dst, C.OPPORTUNITY, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
     _same(read_state(spark, dst), stage(raw, C.OPPORTUNITY))
+
+
+def test_incremental_refresh_query_equals_staging(spark, sf01, odd_dir):
+    from gtmforge.plans.tables import STG_OPPORTUNITY_SQL
+    from gtmforge.streaming.incremental import incremental_refresh
+    from tests.oracle import assert_same
+    for d in (sf01, odd_dir):
+        assert_same(incremental_refresh(spark, d), d, STG_OPPORTUNITY_SQL)
