@@ -6,6 +6,7 @@ The CRM also stores pre-computed versions of some of these (for example
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -103,8 +104,9 @@ def email_direction(rules: Sequence[tuple[str, str, str]] = EMAIL_DIRECTION_RULE
 def explode_list(df: DataFrame, col: str, sep: str = ";", out: str | None = None) -> DataFrame:
     """One row per item of a delimited list column; items are trimmed and blanks dropped."""
     out = out or col
-    item = F.trim(F.explode(F.split(F.col(col), sep)))
-    return df.withColumn(out, item).where(F.length(F.col(out)) > 0)
+    items = F.filter(F.transform(F.split(F.col(col), re.escape(sep)), lambda x: strip_space(x)),
+                     lambda x: F.length(x) > 0)
+    return df.withColumn(out, F.explode(items))
 
 
 def match_key_email(col: Column | str = "email") -> Column:
