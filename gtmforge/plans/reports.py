@@ -291,6 +291,10 @@ def activity_targets(spark: SparkSession, raw_dir: str) -> DataFrame:
     return activity_targets_report(Warehouse(spark, raw_dir), "task")
 
 
+def event_targets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return activity_targets_report(Warehouse(spark, raw_dir), "event")
+
+
 # A contact used by the published membership lookup.
 SAMPLE_CONTACT_ID = "0035g0000000000Ncj"
 
@@ -449,3 +453,14 @@ FROM fct_campaign_member m
 LEFT JOIN dim_campaign c ON m.campaign_id = c.id
 LEFT JOIN dim_contact p ON m.contact_id = p.id
 """)
+
+EVENT_TARGETS_SQL = with_models(["fct_event", "dim_contact", "stg_lead_extended", "dim_account",
+                                 "fct_opportunity"], """
+SELECT e.id AS event_id, e.subject, coalesce(c.name, l.name) AS person_name,
+       coalesce(a.name, o.name) AS related_object
+FROM fct_event e
+LEFT JOIN dim_contact c ON e.who_id = c.id
+LEFT JOIN stg_lead_extended l ON e.who_id = l.id
+LEFT JOIN dim_account a ON e.what_id = a.id
+LEFT JOIN fct_opportunity o ON e.what_id = o.id
+""")

@@ -18,6 +18,7 @@ CASES = [
     (R.rep_performance, R.REP_PERFORMANCE_SQL),
     (R.rep_performance_corrected, R.REP_PERFORMANCE_CORRECTED_SQL),
     (R.activity_targets, R.ACTIVITY_TARGETS_SQL),
+    (R.event_targets, R.EVENT_TARGETS_SQL),
     (R.campaigns_for_contact, R.CAMPAIGNS_FOR_CONTACT_SQL),
     (R.member_context, R.MEMBER_CONTEXT_SQL),
 ]
