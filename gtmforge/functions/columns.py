@@ -119,3 +119,18 @@ def match_key_name(col: Column | str = "name") -> Column:
     """Lower-cased name, trimmed, with internal white-space runs collapsed; NULL when blank."""
     k = F.regexp_replace(F.lower(strip_space(col)), r"\s+", " ")
     return F.when(F.length(k) > 0, k)
+
+
+def sum_if(cond: Column, col: Column | str) -> Column:
+    """Sum of ``col`` over rows where ``cond`` holds; other rows add 0."""
+    return F.sum(F.when(cond, _c(col)).otherwise(F.lit(0)))
+
+
+def count_if(cond: Column) -> Column:
+    """Rows where ``cond`` is true (NULL counts as false)."""
+    return F.count(F.when(cond, F.lit(1)))
+
+
+def distinct_if(cond: Column, col: Column | str) -> Column:
+    """Exact count of distinct non-NULL values of ``col`` over rows where ``cond`` holds."""
+    return F.count_distinct(F.when(cond, _c(col)))

@@ -51,3 +51,23 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str,
               .where((F.col("p.__pos") == lo) | (F.col("p.__pos") == hi))
               .select(*[F.col(f"b.{k}").alias(k) for k in keys], F.col("p.__v").alias("__v")))
     return middle.groupBy(*keys).agg(F.avg("__v").alias(out))
+
+
+def summarize(df: DataFrame, keys: Sequence[str], measures: dict, having=None) -> DataFrame:
+    """Group by ``keys`` (NULL is a group) with named aggregate measures, optionally filtering groups."""
+    out = df.groupBy(*keys).agg(*[m.alias(name) for name, m in measures.items()])
+    return out if having is None else out.where(having)
+
+
+def top_k(df: DataFrame, col: str, n: int, tiebreak: Sequence[str] = ("id",)) -> DataFrame:
+    """The ``n`` rows with the largest ``col`` (NULLs last), ties broken by ``tiebreak`` ascending.
+
+    Spark plans an ordered limit as a per-partition top-n followed by a merge
+    of at most ``n`` rows per partition, so no full sort happens.
+    """
+    return df.orderBy(F.col(col).desc_nulls_last(), *[F.col(t).asc() for t in tiebreak]).limit(n)
+
+
+def preview(df: DataFrame, n: int, order: Sequence[str] = ("id",)) -> DataFrame:
+    """The first ``n`` rows by a stable order, for inspecting a table."""
+    return df.orderBy(*order).limit(n)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gtmforge.functions.columns import email_direction
 from gtmforge.operators import quality as Q
+from gtmforge.operators.aggregates import preview
 from gtmforge.operators.cleaning import matches
 from gtmforge.operators.setops import union_all
 from gtmforge.plans.model import Warehouse
@@ -146,6 +147,11 @@ def latest_sample(df: DataFrame, n: int = 20) -> DataFrame:
     return df.orderBy(F.col(C.BUILT_AT).desc(), F.col("id").asc()).limit(n)
 
 
+def preview_table(df: DataFrame, n: int = 20) -> DataFrame:
+    """Any ``n`` rows of a table, in key order so repeated previews agree."""
+    return preview(df, n, ("id",))
+
+
 # --- Runs over a folder of raw replicas
 
 def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:

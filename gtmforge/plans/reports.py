@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gtmforge.functions.columns import days_ago, timestamp_days_ago
+from gtmforge.functions.columns import count_if, days_ago, distinct_if, timestamp_days_ago
+from gtmforge.operators.aggregates import top_k
 from gtmforge.operators.joins import bounded_lookup, lookup_first
 from gtmforge.plans.model import DEFAULT_AS_OF, Warehouse
 from gtmforge.plans.tables import with_models
@@ -56,11 +57,9 @@ def top_open_deals_report(wh, n: int = 100) -> DataFrame:
     The top-k runs first, so the account and user lookups touch only the
     dimension rows those ``n`` deals reference.
     """
-    top = (open_deals(wh)
-           .select(F.col("id").alias("opportunity_id"), F.col("name").alias("opportunity_name"), "stage_name",
-                   "amount", "close_date", "account_id", "owner_id")
-           .orderBy(F.col("amount").desc_nulls_last(), F.col("opportunity_id").asc())
-           .limit(n))
+    top = top_k(open_deals(wh).select(F.col("id").alias("opportunity_id"), F.col("name").alias("opportunity_name"),
+                                      "stage_name", "amount", "close_date", "account_id", "owner_id"),
+                "amount", n, ("opportunity_id",))
     accounts = wh.core("account").select(F.col("id").alias("account_id"), F.col("name").alias("account_name"),
                                          "industry")
     users = wh.core("user").select(F.col("id").alias("owner_id"), F.col("name").alias("owner_name"))
@@ -118,8 +117,7 @@ def campaign_performance_report(wh, fan_out: bool = True) -> DataFrame:
     member_stats = (members.join(keys, "campaign_id")
                     .groupBy("group_id")
                     .agg(F.count_distinct("contact_id").alias("total_members"),
-                         F.count_distinct(F.when(F.col("status") == "Responded", F.col("contact_id")))
-                         .alias("responded")))
+                         distinct_if(F.col("status") == "Responded", "contact_id").alias("responded")))
     opp_stats = (influence.join(keys, "campaign_id").groupBy("group_id")
                  .agg(F.count_distinct("opportunity_id").alias("influenced_opps")))
     per_campaign = (influence.groupBy("campaign_id")
@@ -159,7 +157,7 @@ def lead_funnel_report(wh) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_leads"),
                  F.count("converted_contact_id").alias("converted_to_contact"),
                  F.count("converted_opportunity_id").alias("created_opportunity"),
-                 F.count(F.when(F.col("deal_won") == F.lit(True), F.lit(1))).alias("won_opportunities"),
+                 count_if(F.col("deal_won") == F.lit(True)).alias("won_opportunities"),
                  F.sum("deal_amount").cast(MONEY).alias("total_pipeline_created")))
 
 

@@ -156,3 +156,15 @@ def test_derived_deal_measures(spark):
     assert [r.s for r in out] == ["Won", "Lost", "Open"]
     assert [r.age for r in out] == [10, -31, 31]
     assert [str(r.er) if r.er is not None else None for r in out] == ["12.50", "5.03", None]
+
+
+def test_conditional_aggregates_and_having(spark):
+    from gtmforge.operators.aggregates import summarize, top_k
+    df = spark.createDataFrame([("a", "x", 1, True), ("a", "y", 2, False), ("a", "x", 3, True), (None, "z", 4, None),
+                                (None, "z", 5, True)], "k string, c string, v int, f boolean")
+    out = {r.k: tuple(r)[1:] for r in summarize(
+        df, ["k"], {"n": F.count(F.lit(1)), "s": FN.sum_if(F.col("f"), "v"), "c": FN.count_if(F.col("f")),
+                    "d": FN.distinct_if(F.col("f"), "c")}, having=F.col("n") >= 2).collect()}
+    assert out == {"a": (3, 4, 2, 1), None: (2, 5, 1, 1)}
+    top = [r.v for r in top_k(df.withColumn("id", F.col("v").cast("string")), "v", 2).collect()]
+    assert top == [5, 4]
