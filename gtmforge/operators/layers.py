@@ -15,6 +15,15 @@ from gtmforge.operators.cleaning import DEFAULT_TEST_PATTERNS, drop_deleted, dro
 from gtmforge.sources.contracts import HARD_DELETE, ID, LAST_SYNCED, SYNCED, Contract
 
 
+def project(df: DataFrame, pairs) -> DataFrame:
+    """Keep ``(source, output)`` column pairs in order, renaming where they differ.
+
+    The projection is sent as one list of expressions, which keeps building
+    plans for wide tables (more than a hundred columns) cheap.
+    """
+    return df.selectExpr(*[f"`{src}`" if src == out else f"`{src}` AS `{out}`" for src, out in pairs])
+
+
 def apply_filters(df: DataFrame, contract: Contract, test_patterns=DEFAULT_TEST_PATTERNS) -> DataFrame:
     """Row filters of a contract: delete flags, test-record names and the optional row filter."""
     df = drop_deleted(df, contract.delete_flags)
@@ -39,11 +48,11 @@ def stage(raw: DataFrame, contract: Contract, *, rank_first: bool = False,
         df = apply_filters(latest(raw, (ID,), SYNCED), contract, test_patterns)
     else:
         df = latest(apply_filters(raw, contract, test_patterns), (ID,), SYNCED)
-    cols = [F.col(c).alias(contract.output_name(c)) for c, _ in contract.business_columns]
-    cols += [F.col(SYNCED).alias(LAST_SYNCED), F.col(HARD_DELETE)]
-    return df.select(*cols)
+    pairs = [(c, contract.output_name(c)) for c, _ in contract.business_columns]
+    return project(df, pairs + [(SYNCED, LAST_SYNCED), (HARD_DELETE, HARD_DELETE)])
 
 
 def to_core(staged: DataFrame, contract: Contract, built_at: str | None = None) -> DataFrame:
     """Publish a staged table as its core table: same rows, build stamp, contract tail."""
-    return stamp(staged, built_at).select(*contract.core_columns())
+    cols = contract.core_columns()
+    return project(stamp(staged, built_at), [(c, c) for c in cols])

@@ -117,6 +117,41 @@ class NotNullChecks:
             F.lit(self.severity).alias("severity"), F.col("failures").cast("bigint").alias("failures"))
 
 
+@dataclass(frozen=True)
+class KeyChecks:
+    """A table's key checks (not NULL and unique) and not-null checks on other columns, in one pass.
+
+    Rows are first counted per key value with partial aggregation, then the
+    per-key counts are summed, so the whole group of checks costs one shuffle
+    of at most one row per key and map task.
+    """
+
+    table: str
+    frame: Callable[[], DataFrame]
+    key: str = "id"
+    not_null: tuple[str, ...] = ()
+    severity: str = "error"
+    kind: str = "key"
+
+    def summary(self) -> DataFrame:
+        df = self.frame()
+        k = F.col(self.key)
+        per_key = df.groupBy(self.key).agg(
+            F.count(F.lit(1)).alias("__rows"),
+            *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"__n{i}") for i, c in enumerate(self.not_null)])
+        totals = per_key.agg(
+            F.coalesce(F.sum(F.when(k.isNull(), F.col("__rows"))), F.lit(0)).alias("__key_null"),
+            F.count(F.when(k.isNotNull() & (F.col("__rows") > 1), 1)).alias("__key_dup"),
+            *[F.coalesce(F.sum(f"__n{i}"), F.lit(0)).alias(f"__n{i}") for i in range(len(self.not_null))])
+        rows = [(f"not_null_{self.table}_{self.key}", "not_null", "__key_null"),
+                (f"unique_{self.table}_{self.key}", "unique", "__key_dup")]
+        rows += [(f"not_null_{self.table}_{c}", "not_null", f"__n{i}") for i, c in enumerate(self.not_null)]
+        parts = ", ".join(f"'{name}', '{kind}', CAST({col} AS BIGINT)" for name, kind, col in rows)
+        return totals.selectExpr(f"stack({len(rows)}, {parts}) AS (check_name, kind, failures)").select(
+            "check_name", F.lit(self.table).alias("table_name"), "kind", F.lit(self.severity).alias("severity"),
+            "failures")
+
+
 def run_checks(checks: Sequence, select: Callable | None = None) -> DataFrame:
     """Evaluate checks; one row each with failures and 'pass', 'warn' or 'error'.
 

@@ -62,15 +62,13 @@ def declared_checks(wh, objects=C.CARRIED_OBJECTS) -> list[Q.Check]:
     }
     for obj in objects:
         raw = C.contract(obj).raw_name
-        checks.append(Q.NotNullChecks(raw, lambda o=obj: wh.raw(o), ("id",) + raw_required.get(obj, ())))
-        checks.append(Q.Check(f"unique_{raw}_id", raw, "unique", lambda o=obj: Q.unique(wh.raw(o), "id")))
+        checks.append(Q.KeyChecks(raw, lambda o=obj: wh.raw(o), "id", raw_required.get(obj, ())))
     if "opportunity" in objects:
         t = "stg_opportunity"
         checks += [
             Q.Check("row_loss_stg_opportunity", t, "expression", lambda: opportunity_row_loss(wh),
                     failure_count=lambda rows: F.sum(F.when(F.col("status") == "error", 1).otherwise(0))),
-            Q.NotNullChecks(t, lambda: wh.staged("opportunity"), ("id", "name", "account_id")),
-            Q.Check("unique_stg_opportunity_id", t, "unique", lambda: Q.unique(wh.staged("opportunity"), "id")),
+            Q.KeyChecks(t, lambda: wh.staged("opportunity"), "id", ("name", "account_id")),
             Q.Check("relationships_stg_opportunity_id", t, "relationships", lambda: opportunity_missing_in_raw(wh)),
             Q.Check("relationships_stg_opportunity_account_id", t, "relationships",
                     lambda: opportunity_missing_account(wh)),
@@ -80,8 +78,7 @@ def declared_checks(wh, objects=C.CARRIED_OBJECTS) -> list[Q.Check]:
     if "task" in objects:
         t = "stg_task"
         checks += [
-            Q.NotNullChecks(t, lambda: wh.staged("task"), ("id",)),
-            Q.Check("unique_stg_task_id", t, "unique", lambda: Q.unique(wh.staged("task"), "id")),
+            Q.KeyChecks(t, lambda: wh.staged("task"), "id"),
             Q.Check("accepted_values_stg_task_email_direction", t, "accepted_values",
                     lambda: Q.accepted_values(wh.staged("task").withColumn("email_direction", email_direction()),
                                               "email_direction", ACCEPTED_EMAIL_DIRECTIONS)),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gtmforge.operators.cleaning import DEFAULT_TEST_PATTERNS, latest
-from gtmforge.operators.layers import apply_filters, stage
+from gtmforge.operators.layers import apply_filters, project, stage
 from gtmforge.sources import contracts as C
 from gtmforge.sources.raw import declared_schema
 
@@ -32,9 +32,9 @@ VERSION_COL = "state_version"
 
 def stage_rows(raw: DataFrame, contract: C.Contract, test_patterns=DEFAULT_TEST_PATTERNS) -> DataFrame:
     """Filter and project raw rows to the staging columns, without choosing versions."""
-    cols = [F.col(c).alias(contract.output_name(c)) for c, _ in contract.business_columns]
-    cols += [F.col(C.SYNCED).alias(C.LAST_SYNCED), F.col(C.HARD_DELETE)]
-    return apply_filters(raw, contract, test_patterns).select(*cols)
+    pairs = [(c, contract.output_name(c)) for c, _ in contract.business_columns]
+    return project(apply_filters(raw, contract, test_patterns), pairs + [(C.SYNCED, C.LAST_SYNCED),
+                                                                         (C.HARD_DELETE, C.HARD_DELETE)])
 
 
 def refresh_increment(state: DataFrame, changes: DataFrame, contract: C.Contract) -> DataFrame:

@@ -76,3 +76,14 @@ def test_suite_grades_warn_and_error(spark):
               Q.Check("n", "t", "not_null", lambda: Q.not_null(df, "id"))]
     got = {r.check_name: (r.failures, r.status) for r in Q.run_checks(checks).collect()}
     assert got == {"u": (1, "error"), "v": (1, "warn"), "n": (0, "pass")}
+
+
+def test_key_checks_match_single_checks(spark):
+    df = spark.createDataFrame([("a", None), ("a", "x"), (None, "y"), (None, None), ("b", "z")],
+                               "id string, name string")
+    got = {r.check_name: (r.kind, r.failures, r.status) for r in
+           Q.run_checks([Q.KeyChecks("t", lambda: df, "id", ("name",))]).collect()}
+    assert got == {"not_null_t_id": ("not_null", Q.not_null(df, "id").count(), "error"),
+                   "unique_t_id": ("unique", Q.unique(df, "id").count(), "error"),
+                   "not_null_t_name": ("not_null", Q.not_null(df, "name").count(), "error")}
+    assert got["not_null_t_id"][1] == 2 and got["unique_t_id"][1] == 1 and got["not_null_t_name"][1] == 2
