@@ -5,9 +5,10 @@ and returns a DataFrame.  The ``(spark, raw_dir)`` functions at the bottom run a
 report over a folder of raw replicas with the build time and reporting date
 fixed, which is how the published numbers are reproduced.
 
-Two documented reports multiply sums through join fan-out.  They are rebuilt
-with the same numbers by weighting per-key pre-aggregates instead of building
-the fanned-out rows, and each has a corrected variant with true totals.
+Two reports are defined by queries that multiply sums through join fan-out.
+They are rebuilt with the same numbers by weighting per-key pre-aggregates
+instead of building the fanned-out rows, and each has a corrected variant with
+true totals.
 """
 
 from __future__ import annotations
@@ -104,7 +105,7 @@ def campaign_performance_report(wh, fan_out: bool = True) -> DataFrame:
     """Members, responders, influenced deals and influenced amounts per campaign group.
 
     With ``fan_out=True`` each campaign's influence sums are multiplied by
-    max(1, its member rows), as the documented join computes them; with
+    max(1, its member rows), as the report's defining join computes them; with
     ``fan_out=False`` each influence row counts once.
     """
     groups = _campaign_groups(wh)
@@ -167,7 +168,7 @@ def rep_performance_report(wh, as_of: str = DEFAULT_AS_OF, days: int = 30, fan_o
     Every deal, task and event has one owner, so per-owner counts are
     pre-aggregated once and joined to the users; no fanned-out rows are built.
     With ``fan_out=True`` each rep's pipeline is multiplied by max(1, tasks) and
-    max(1, meetings), as the documented join computes it.
+    max(1, meetings), as the report's defining join computes it.
     """
     users = (wh.core("user").where(F.col("is_active") == F.lit(True))
              .select(F.col("id").alias("owner_id"), F.col("name").alias("full_name"),
@@ -309,7 +310,7 @@ def converted_leads(spark: SparkSession, raw_dir: str) -> DataFrame:
     return converted_leads_report(Warehouse(spark, raw_dir))
 
 
-# --- Reference SQL, written in the naive documented form (fan-out joins included).
+# --- Reference SQL, written in the naive form that defines each report (fan-out joins included).
 
 OPEN_DEALS_BY_STAGE_SQL = with_models(["stg_opportunity_extended"], """
 SELECT stage_name, count(*) AS opportunity_count,
