@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gtmforge.session import cut_lineage
+from gtmforge.operators.windows import global_positions
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -29,19 +29,10 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str,
     numbers its rows the same way.
     """
     keys = list(keys)
-    ordered = (df.where(F.col(value).isNotNull())
-               .select(*keys, F.col(value).alias("__v"), F.col(tiebreak).alias("__t"))
-               .orderBy(*[F.col(k).asc_nulls_first() for k in keys], "__v", "__t")
-               .withColumn("__mid", F.monotonically_increasing_id()))
-    ordered = (ordered.withColumn("__part", F.shiftright(F.col("__mid"), 33))
-               .withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__part"), 33)))
-    # Positions are read twice below; materialise them once where the session allows.
-    ordered = cut_lineage(ordered)
-    # One row per partition: a bounded table, safe to order in one window and broadcast.
-    sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__off"))
-    positioned = (ordered.join(F.broadcast(offsets), "__part")
-                  .select(*keys, "__v", (F.col("__off") + F.col("__local")).alias("__pos")))
+    rows = (df.where(F.col(value).isNotNull())
+            .select(*keys, F.col(value).alias("__v"), F.col(tiebreak).alias("__t")))
+    positioned = global_positions(rows, [F.col(k).asc_nulls_first() for k in keys] + [F.col("__v"), F.col("__t")],
+                                  materialize=True).select(*keys, "__v", "__pos")
     bounds = positioned.groupBy(*keys).agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
     lo = F.col("__first") + F.floor((F.col("__cnt") - 1) / 2)
     hi = F.col("__first") + F.floor(F.col("__cnt") / 2)

@@ -16,6 +16,7 @@ from gtmforge.functions import columns as FN
 from gtmforge.operators.aggregates import exact_median
 from gtmforge.operators.joins import assign_period, closure, hierarchy_rollup, stage_as_of
 from gtmforge.operators.setops import union_all
+from gtmforge.operators.windows import DEFAULT_ROWS_PER_TASK, lead_in_group, rank_in_group
 from gtmforge.plans.model import DEFAULT_AS_OF, Warehouse
 from gtmforge.plans.tables import MODEL_SQL, with_models
 
@@ -25,13 +26,14 @@ AS_OF_TS = "2025-01-01 00:00:00"
 
 # --- Stage history
 
-def stage_intervals_of(wh) -> DataFrame:
+def stage_intervals_of(wh, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Each stage change as a half-open interval up to the deal's next change; the last stays open."""
-    w = Window.partitionBy("opportunity_id").orderBy("change_date", "field_history_id")
-    return (wh.staged("opportunity_field_history")
-            .where(F.col("opportunity_id").isNotNull() & F.col("change_date").isNotNull())
-            .select("field_history_id", "opportunity_id", F.col("new_value").alias("stage"),
-                    F.col("change_date").alias("start_at"), F.lead("change_date").over(w).alias("end_at")))
+    changes = (wh.staged("opportunity_field_history")
+               .where(F.col("opportunity_id").isNotNull() & F.col("change_date").isNotNull())
+               .select("field_history_id", "opportunity_id", F.col("new_value").alias("stage"),
+                       F.col("change_date").alias("start_at")))
+    return lead_in_group(changes, ["opportunity_id"], ["start_at", "field_history_id"], "start_at", "end_at",
+                         rows_per_task)
 
 
 def stage_velocity_of(wh, as_of: str = AS_OF_TS) -> DataFrame:
@@ -189,15 +191,12 @@ def influence_amounts_of(wh) -> DataFrame:
                     FN.influence_amount("amount", "influence").alias("influence_amount")))
 
 
-def campaign_attribution_of(wh) -> DataFrame:
+def campaign_attribution_of(wh, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Position of each campaign touch on its deal and its first-, last-touch and even-split shares."""
-    touches = wh.core("campaign_influence").where(F.col("opportunity_id").isNotNull())
-    order = Window.partitionBy("opportunity_id").orderBy(F.col("created_date").asc_nulls_last(),
-                                                         F.col("id").asc_nulls_last())
-    whole = Window.partitionBy("opportunity_id")
-    t = (touches.select(F.col("id").alias("influence_id"), "opportunity_id", "campaign_id", "created_date", "id")
-         .withColumn("touch_number", F.row_number().over(order).cast("int"))
-         .withColumn("touches", F.count(F.lit(1)).over(whole).cast("int")))
+    touches = (wh.core("campaign_influence").where(F.col("opportunity_id").isNotNull())
+               .select(F.col("id").alias("influence_id"), "opportunity_id", "campaign_id", "created_date"))
+    t = rank_in_group(touches, ["opportunity_id"], ["created_date", "influence_id"], "touch_number", "touches",
+                      rows_per_task)
     return t.select("influence_id", "opportunity_id", "campaign_id", "touch_number", "touches",
                     F.when(F.col("touch_number") == 1, 1.0).otherwise(0.0).alias("first_touch_share"),
                     F.when(F.col("touch_number") == F.col("touches"), 1.0).otherwise(0.0).alias("last_touch_share"),

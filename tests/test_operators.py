@@ -168,3 +168,23 @@ def test_conditional_aggregates_and_having(spark):
     assert out == {"a": (3, 4, 2, 1), None: (2, 5, 1, 1)}
     top = [r.v for r in top_k(df.withColumn("id", F.col("v").cast("string")), "v", 2).collect()]
     assert top == [5, 4]
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 2, 0])
+def test_windows_split_hot_keys_exactly(spark, rows_per_task):
+    from gtmforge.operators.windows import lead_in_group, rank_in_group
+    rows = [("k1", i, f"r{i:02d}") for i in range(9)] + [("k2", 5, "a"), ("k2", 5, "b"), (None, 1, "n1"),
+                                                          (None, 2, "n2"), ("k3", None, "z")]
+    df = spark.createDataFrame(rows, "k string, t int, id string").repartition(4)
+    lead = {r.id: r.nxt for r in lead_in_group(df, ["k"], ["t", "id"], "id", "nxt", rows_per_task).collect()}
+    rank = {r.id: (r.rn, r.cnt) for r in rank_in_group(df, ["k"], ["t", "id"], "rn", "cnt", rows_per_task).collect()}
+    groups = {}
+    for k, t, i in rows:
+        groups.setdefault(k, []).append((t if t is not None else 10**9, i))
+    exp_lead, exp_rank = {}, {}
+    for k, g in groups.items():
+        g.sort()
+        for pos, (_, i) in enumerate(g):
+            exp_lead[i] = g[pos + 1][1] if pos + 1 < len(g) else None
+            exp_rank[i] = (pos + 1, len(g))
+    assert lead == exp_lead and rank == exp_rank
