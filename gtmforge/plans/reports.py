@@ -92,13 +92,19 @@ def _campaign_groups(wh) -> DataFrame:
     """Campaigns with the key of their report group (name, type, cost; NULLs form groups).
 
     Each group is represented by its smallest campaign id, so later steps group
-    and join on one non-NULL string instead of three nullable columns.
+    and join on one non-NULL string instead of three nullable columns.  The
+    representative is a grouped minimum (partially aggregated), joined back on
+    NULL-safe keys.
     """
-    from pyspark.sql import Window
+    keys = ["campaign_name", "campaign_type", "actual_cost"]
     camps = wh.core("campaign").select(F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name"),
                                        F.col("type").alias("campaign_type"), "actual_cost")
-    w = Window.partitionBy("campaign_name", "campaign_type", "actual_cost")
-    return camps.withColumn("group_id", F.min("campaign_id").over(w))
+    heads = camps.groupBy(*[F.col(k).alias(f"__g_{k}") for k in keys]).agg(F.min("campaign_id").alias("group_id"))
+    on = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"__g_{k}"))
+        on = cond if on is None else on & cond
+    return camps.join(heads, on).select("campaign_id", *keys, "group_id")
 
 
 def campaign_performance_report(wh, fan_out: bool = True) -> DataFrame:

@@ -87,3 +87,14 @@ def test_key_checks_match_single_checks(spark):
                    "unique_t_id": ("unique", Q.unique(df, "id").count(), "error"),
                    "not_null_t_name": ("not_null", Q.not_null(df, "name").count(), "error")}
     assert got["not_null_t_id"][1] == 2 and got["unique_t_id"][1] == 1 and got["not_null_t_name"][1] == 2
+
+
+def test_not_null_checks_and_labelled_stack(spark):
+    from gtmforge.operators.setops import stack_labelled
+    df = spark.createDataFrame([("a", None), (None, "x"), (None, None)], "id string, name string")
+    got = {r.check_name: r.failures for r in Q.run_checks([Q.NotNullChecks("t", lambda: df, ("id", "name"))])
+           .collect()}
+    assert got == {"not_null_t_id": 2, "not_null_t_name": 2}
+    stacked = stack_labelled({"raw": df.groupBy().count(), "kept": df.where("id IS NOT NULL").groupBy().count()},
+                             "layer")
+    assert sorted(tuple(r) for r in stacked.collect()) == [("kept", 1), ("raw", 3)]
