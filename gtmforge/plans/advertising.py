@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gtmforge.functions.columns import explode_list
+
 MONEY = "decimal(28,2)"
 
 _BY = {
@@ -70,3 +72,17 @@ def ad_aggregate_context_of(wh) -> DataFrame:
             .select(F.col("id").alias("aggregation_id"), "adroll_date_c", "adroll_account_c", "account_name",
                     "adroll_contact_c", "contact_name", "adroll_lead_c", "lead_name", "adroll_impressions_c",
                     "adroll_clicks_c", "adroll_impression_costs_c"))
+
+
+def ad_reach_by_address_of(wh) -> DataFrame:
+    """Per cross-device e-mail address: tracked people, days and impressions.
+
+    The per-person daily rows carry a delimited list of the addresses they were
+    reached on; each address becomes its own row before aggregating.
+    """
+    rows = explode_list(wh.core("adroll_ad_roll_tracking_data_c"), "adroll_xdevice_email_list_c", ";", "address")
+    return (rows.withColumn("address", F.lower("address"))
+            .groupBy("address")
+            .agg(F.count_distinct(F.coalesce("adroll_contact_c", "adroll_lead_c")).alias("people"),
+                 F.count_distinct("adroll_date_c").alias("days"),
+                 F.sum("adroll_impressions_c").alias("impressions")))
