@@ -48,10 +48,12 @@ def test_staging_is_one_shuffle_by_key_with_pruned_scan(spark, sf001, obj):
 
 def test_scan_reads_only_needed_columns(spark, sf001):
     df = reports.open_deals_by_stage(spark, sf001)
+    df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     scanned = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
     cols = [c.split("#")[0] for c in scanned.split(",")]
     # name is read for the test-record filter; nothing else beyond what the report uses.
     assert set(cols) == {"id", "name", "account_id", "owner_id", "stage_name", "is_closed", "amount", "expected_revenue",
                          "is_deleted", "_fivetran_deleted", "_fivetran_synced"}
-    assert "WholeStageCodegen" in plan or "*(" in plan
+    # After execution the final plan shows the whole-stage code generation spans.
+    assert "*(" in plan
