@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gtmforge.operators.joins import orphans
-from gtmforge.operators.setops import union_all
+from gtmforge.operators.setops import build_in_parallel, union_all
 
 
 def not_null(df: DataFrame, col: str) -> DataFrame:
@@ -161,5 +161,5 @@ def run_checks(checks: Sequence, select: Callable | None = None) -> DataFrame:
     chosen = [c for c in checks if select is None or select(c)]
     if not chosen:
         raise ValueError("no checks selected")
-    out = union_all([c.summary() for c in chosen])
+    out = union_all(build_in_parallel(lambda c: c.summary(), chosen))
     return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))

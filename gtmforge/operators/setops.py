@@ -30,3 +30,16 @@ def stack_labelled(frames: dict[str, DataFrame], label_col: str) -> DataFrame:
     """Stack results that share columns, each with a literal label."""
     from pyspark.sql import functions as F
     return union_all([df.select(F.lit(label).alias(label_col), *df.columns) for label, df in frames.items()])
+
+
+def build_in_parallel(build, items, threads: int = 8) -> list:
+    """Build one plan per item from a small thread pool, keeping the item order.
+
+    Constructing a DataFrame reads file footers and analyses its plan; for
+    jobs that stack one result per table, doing this for all tables at once
+    overlaps those round trips.  No data is computed here.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(items)))) as pool:
+        return list(pool.map(build, items))

@@ -15,7 +15,7 @@ from gtmforge.functions.columns import email_direction
 from gtmforge.operators import quality as Q
 from gtmforge.operators.aggregates import preview
 from gtmforge.operators.cleaning import matches
-from gtmforge.operators.setops import union_all
+from gtmforge.operators.setops import build_in_parallel, union_all
 from gtmforge.plans.model import Warehouse
 from gtmforge.plans.tables import with_models
 from gtmforge.sources import contracts as C
@@ -98,18 +98,17 @@ def layer_counts(wh, objects=C.CARRIED_OBJECTS) -> DataFrame:
     A core table is a row-preserving projection of its staging table, so one
     count of the staged rows serves both layers.
     """
-    frames = []
-    for obj in objects:
+    def counts(obj):
         c = C.contract(obj)
         raw = wh.raw(obj)
         if C.SOFT_DELETE in raw.columns:
             raw = raw.where(~F.coalesce(F.col(C.SOFT_DELETE), F.lit(False)))
-        frames.append(raw.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(c.raw_name).alias("object"), F.lit("raw").alias("layer"), "row_count"))
         layers = "stack(2, 'staging', n, 'core', n)" if c.core_name else "stack(1, 'staging', n)"
-        frames.append(wh.staged(obj).agg(F.count(F.lit(1)).alias("n"))
-                      .selectExpr(f"'{c.raw_name}' AS object", f"{layers} AS (layer, row_count)"))
-    return union_all(frames)
+        return [raw.agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.lit(c.raw_name).alias("object"), F.lit("raw").alias("layer"), "row_count"),
+                wh.staged(obj).agg(F.count(F.lit(1)).alias("n"))
+                .selectExpr(f"'{c.raw_name}' AS object", f"{layers} AS (layer, row_count)")]
+    return union_all([f for pair in build_in_parallel(counts, objects) for f in pair])
 
 
 def null_profile(df: DataFrame, cols) -> DataFrame:

@@ -10,6 +10,8 @@ unchanged on either.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gtmforge.operators.layers import stage, to_core
@@ -46,11 +48,17 @@ class Warehouse:
         # DataFrames are immutable plans, so one instance per table serves every report that reads it;
         # this memo holds plans only, never data.
         self._plans: dict[tuple, DataFrame] = {}
+        self._locks: dict[tuple, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     def _memo(self, key: tuple, build) -> DataFrame:
-        if key not in self._plans:
-            self._plans[key] = build()
-        return self._plans[key]
+        # Plans may be requested from several threads at once; each is built once.
+        with self._guard:
+            lock = self._locks.setdefault(key, threading.Lock())
+        with lock:
+            if key not in self._plans:
+                self._plans[key] = build()
+            return self._plans[key]
 
     def raw(self, obj: str, extended: bool = False) -> DataFrame:
         c = resolve_contract(obj, extended)
