@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gtmforge.operators.setops import union_all
 
@@ -26,11 +27,13 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 
 def with_column_comments(df: DataFrame, comments: dict[str, str] | None) -> DataFrame:
+    """Attach column descriptions as field metadata, which table writes store as column comments."""
     if not comments:
         return df
-    cols = [F.col(c).alias(c, metadata={"comment": comments[c]}) if c in comments else F.col(c)
-            for c in df.columns]
-    return df.select(*cols)
+    fields = [T.StructField(f.name, f.dataType, f.nullable,
+                            {**f.metadata, "comment": comments[f.name]} if f.name in comments else f.metadata)
+              for f in df.schema.fields]
+    return df.to(T.StructType(fields))
 
 
 def _quote(text: str) -> str:
