@@ -22,6 +22,11 @@ def strip_space(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
 
 
+def ntz_micros(col: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone, independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _c(col))
+
+
 def days_ago(n: int, as_of: str) -> Column:
     """The date ``n`` days before ``as_of``."""
     return F.date_sub(F.to_date(F.lit(as_of)), n)

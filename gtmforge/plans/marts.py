@@ -41,8 +41,8 @@ def stage_velocity_of(wh, as_of: str = AS_OF_TS) -> DataFrame:
     at = F.lit(as_of).cast("timestamp_ntz")
     iv = (stage_intervals_of(wh).where(F.col("start_at") <= at)
           .select("stage", "field_history_id",
-                  ((F.unix_micros(F.coalesce("end_at", at).cast("timestamp")) -
-                    F.unix_micros(F.col("start_at").cast("timestamp"))) / F.lit(86400e6)).alias("days")))
+                  (F.timestamp_diff("MICROSECOND", F.col("start_at"), F.coalesce("end_at", at)) / F.lit(86400e6))
+                  .alias("days")))
     stats = iv.groupBy("stage").agg(F.count(F.lit(1)).alias("visits"), F.avg("days").alias("mean_days"))
     med = exact_median(iv, ["stage"], "days", "field_history_id", "median_days")
     return (stats.join(med, stats["stage"].eqNullSafe(med["stage"]), "left")
@@ -262,7 +262,7 @@ def _survivors(df: DataFrame, id_col: str, key: Column, out_id: str) -> DataFram
     The survivor is a per-key minimum, found with partial aggregation, so a very
     large group is reduced map-side rather than gathered in one task.
     """
-    rank = F.coalesce(-F.unix_micros(F.col("last_synced_at").cast("timestamp")), F.lit(2**62))
+    rank = F.coalesce(-FN.ntz_micros("last_synced_at"), F.lit(2**62))
     keyed = df.select(F.col(id_col).alias(out_id), key.alias("match_key"), rank.alias("__rank"))
     winners = (keyed.where(F.col("match_key").isNotNull()).groupBy("match_key")
                .agg(F.min(F.struct("__rank", out_id)).getField(out_id).alias("__winner")))

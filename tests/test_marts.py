@@ -54,3 +54,14 @@ def test_hot_key_paths_match_sql(spark, sf01):
     split = stage_as_of(tasks, history, rows_per_task=3)
     assert_same(split.select("task_id", "opportunity_id", "activity_at", "stage_at_activity"), sf01,
                 M.STAGE_AS_OF_ACTIVITY_SQL)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf01):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_same(M.stage_velocity(spark, sf01), sf01, M.STAGE_VELOCITY_SQL)
+        assert_same(M.resolve_contacts(spark, sf01), sf01, M.RESOLVE_CONTACTS_SQL)
+        assert_same(M.open_deal_health(spark, sf01), sf01, M.OPEN_DEAL_HEALTH_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
