@@ -43,13 +43,20 @@ def _quote(text: str) -> str:
 def write_table(df: DataFrame, layer: str, name: str, *, description: str | None = None,
                 column_comments: dict[str, str] | None = None, location: str | None = None,
                 prefix: str = "") -> str:
-    """Replace table ``name`` in the layer's database with ``df``; returns the qualified name."""
+    """Replace table ``name`` in the layer's database with ``df``; returns the qualified name.
+
+    The table's files live at ``<database location>/<name>`` and the table is
+    registered over that path, so a rebuild replaces the table's own files even
+    when the catalog entry is gone (for example in a new session with a
+    session-scoped catalog).
+    """
     spark = df.sparkSession
     db = database(layer, prefix)
     ensure_database(spark, db, location)
     qualified = f"{db}.{name}"
+    path = f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{name}"
     (with_column_comments(df, column_comments)
-        .write.mode("overwrite").format("parquet").saveAsTable(qualified))
+        .write.mode("overwrite").format("parquet").option("path", path).saveAsTable(qualified))
     if description:
         spark.sql(f"COMMENT ON TABLE {qualified} IS '{_quote(description)}'")
     return qualified
