@@ -137,31 +137,43 @@ def closure(nodes: DataFrame, parent_col: str, *, key: str = "id", max_depth: in
 
     Includes each node with itself at depth 0.  A chain ends at a NULL or
     unknown parent and stops before revisiting a node, so cycles terminate.
-    Each round extends every open chain by one parent with a join on the
-    parent key; rounds continue until no chain grows, and the lineage is cut
-    between rounds when the session names a checkpoint folder.
+
+    Built by pointer doubling: round k knows every ancestor closer than 2^k
+    and each node's ancestor at exactly 2^k, and joins the two to get every
+    ancestor closer than 2^(k+1).  A hierarchy of depth D needs about log2(D)
+    rounds, each a join on one row per node.  A chain that enters a cycle only
+    repeats nodes after its first repeat, so keeping each pair's smallest depth
+    (and stopping once 2^k exceeds the node count) gives exactly the chain up
+    to the repeat.  Each round is written to the session's checkpoint folder
+    when one is named.
     """
-    edges = (nodes.select(F.col(key).alias("__child"), F.col(parent_col).alias("__parent"))
-             .where(F.col("__parent").isNotNull())
-             .join(nodes.select(F.col(key).alias("__parent")), "__parent", "left_semi"))
-    base = nodes.select(F.col(key).alias("ancestor_id"), F.col(key).alias("descendant_id"),
-                        F.lit(0).alias("depth")).distinct()
-    frontier = cut_lineage(base)
-    levels = [frontier]
-    depth = 0
-    while max_depth is None or depth < max_depth:
-        depth += 1
-        seen = union_all(levels).select("ancestor_id", "descendant_id")
-        step = (frontier.join(edges, F.col("ancestor_id") == F.col("__child"))
-                .select(F.col("__parent").alias("ancestor_id"), "descendant_id", F.lit(depth).alias("depth"))
-                .join(seen, ["ancestor_id", "descendant_id"], "left_anti"))
-        # Each round is materialised once, so later rounds and the result read it back, not recompute it.
-        step = cut_lineage(step)
-        if step.isEmpty():
+    ids = nodes.select(F.col(key).alias("__node")).where(F.col("__node").isNotNull()).distinct()
+    jump = (nodes.select(F.col(key).alias("__node"), F.col(parent_col).alias("__jump"))
+            .where(F.col("__jump").isNotNull())
+            .join(ids.select(F.col("__node").alias("__jump")), "__jump", "left_semi"))
+    pairs = cut_lineage(ids.select(F.col("__node").alias("ancestor_id"), F.col("__node").alias("descendant_id"),
+                                   F.lit(0).alias("depth")))
+    jump = cut_lineage(jump)
+    n_nodes = None
+    step = 1
+    while not jump.isEmpty() and (max_depth is None or step <= max_depth):
+        # Ancestors at depth step + d of x are the ancestors at depth d of x's ancestor at distance step.
+        further = (jump.join(pairs.withColumnRenamed("descendant_id", "__jump"), "__jump")
+                   .select("ancestor_id", F.col("__node").alias("descendant_id"),
+                           (F.col("depth") + F.lit(step)).alias("depth")))
+        pairs = cut_lineage(pairs.unionByName(further)
+                            .groupBy("ancestor_id", "descendant_id").agg(F.min("depth").alias("depth")))
+        if n_nodes is None:
+            n_nodes = ids.count()
+        step *= 2
+        if step > n_nodes:
             break
-        levels.append(step)
-        frontier = step
-    return union_all(levels)
+        jump = cut_lineage(jump.join(jump.select(F.col("__node").alias("__jump"), F.col("__jump").alias("__next")),
+                                     "__jump")
+                           .select("__node", F.col("__next").alias("__jump")))
+    if max_depth is not None:
+        pairs = pairs.where(F.col("depth") <= max_depth)
+    return pairs.select("ancestor_id", "descendant_id", F.col("depth").cast("int"))
 
 
 def hierarchy_rollup(tree: DataFrame, facts: DataFrame, fact_key: str, measures: dict) -> DataFrame:

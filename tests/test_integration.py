@@ -80,7 +80,6 @@ def test_refresh_replaces_files_left_by_an_earlier_session(spark, sf001):
     first = {(r.layer, r.table_name): r.row_count for r in refresh(spark, sf001, objects, prefix="s_").collect()}
     # A new session with a session-scoped catalog no longer knows the tables, but their files remain.
     for t in ("s_gtm_staging.stg_user", "s_gtm_core.dim_user"):
-        spark.catalog.uncacheTable(t) if spark.catalog.isCached(t) else None
         spark.sql(f"DROP TABLE {t}")
     again = {(r.layer, r.table_name): r.row_count for r in refresh(spark, sf001, objects, prefix="s_").collect()}
     assert first == again
