@@ -11,7 +11,7 @@ from gtmforge.functions.columns import email_direction
 from gtmforge.operators.layers import stage, to_core
 from gtmforge.operators.setops import union_all
 from gtmforge.plans.model import DEFAULT_BUILT_AT, Warehouse
-from gtmforge.plans.tables import staging_sql
+from gtmforge.plans.tables import staging_sql, with_models
 from gtmforge.sources import contracts as C
 
 # Name fragments that the contributor guide suggests treating as test records.
@@ -66,3 +66,14 @@ def email_direction_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 FILTER_TEST_PATTERNS_SQL = staging_sql(C.ACCOUNT, EXTENDED_TEST_PATTERNS)
+
+EMAIL_DIRECTION_SQL = with_models(["fct_task"], r"""
+SELECT id AS task_id, subject, call_type,
+       CASE WHEN coalesce(regexp_matches(subject, '(?i)^\s*(email:\s*)?(re|fw|fwd)\s*:'), false) THEN 'Inbound'
+            WHEN coalesce(regexp_matches(subject, '(?i)\b(inbound|received|reply from)\b'), false) THEN 'Inbound'
+            WHEN coalesce(regexp_matches(subject, '(?i)^\s*(email|sent|outbound)\s*:'), false) THEN 'Outbound'
+            WHEN coalesce(regexp_matches(call_type, '(?i)^\s*inbound\s*$'), false) THEN 'Inbound'
+            WHEN coalesce(regexp_matches(call_type, '(?i)^\s*outbound\s*$'), false) THEN 'Outbound'
+            ELSE 'Unknown' END AS email_direction
+FROM fct_task WHERE lower(regexp_replace(type, '^\s+|\s+$', '', 'g')) = 'email'
+""")

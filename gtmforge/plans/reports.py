@@ -469,3 +469,7 @@ LEFT JOIN stg_lead_extended l ON e.who_id = l.id
 LEFT JOIN dim_account a ON e.what_id = a.id
 LEFT JOIN fct_opportunity o ON e.what_id = o.id
 """)
+
+CONVERTED_LEADS_SQL = with_models(["stg_lead_extended"], """
+SELECT * FROM stg_lead_extended WHERE converted_contact_id IS NOT NULL
+""")

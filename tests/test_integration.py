@@ -83,3 +83,8 @@ def test_refresh_replaces_files_left_by_an_earlier_session(spark, sf001):
         spark.sql(f"DROP TABLE {t}")
     again = {(r.layer, r.table_name): r.row_count for r in refresh(spark, sf001, objects, prefix="s_").collect()}
     assert first == again
+
+
+def test_email_direction_matches_sql(spark, sf01, odd_dir):
+    for d in (sf01, odd_dir):
+        assert_same(I.email_direction_labels(spark, d), d, I.EMAIL_DIRECTION_SQL)

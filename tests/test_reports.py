@@ -21,6 +21,7 @@ CASES = [
     (R.event_targets, R.EVENT_TARGETS_SQL),
     (R.campaigns_for_contact, R.CAMPAIGNS_FOR_CONTACT_SQL),
     (R.member_context, R.MEMBER_CONTEXT_SQL),
+    (R.converted_leads, R.CONVERTED_LEADS_SQL),
 ]
 
 
