@@ -1,0 +1 @@
+"""Derived columns built from Spark expressions."""

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gtmforge.operators.setops import union_all
 from gtmforge.session import cut_lineage
 
 

@@ -1,0 +1 @@
+"""Raw replica readers, object contracts, table writes and descriptions."""

@@ -1,0 +1 @@
+"""Incremental and streaming refresh of staging tables."""
