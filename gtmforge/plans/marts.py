@@ -148,6 +148,38 @@ def win_loss_of(wh, by: str = "hg_account_segment_c", out: str = "segment") -> D
                       .alias("win_rate"), "open_amount")
 
 
+def win_loss_by_owner_of(wh) -> DataFrame:
+    """Won and lost deals, win rate and open amount per deal owner."""
+    deals = wh.core("opportunity")
+    closed = F.col("is_closed") == F.lit(True)
+    won = closed & (F.col("is_won") == F.lit(True))
+    lost = closed & ~F.coalesce(F.col("is_won"), F.lit(False))
+    agg = (deals.groupBy("owner_id")
+           .agg(F.count(F.when(won, 1)).alias("won"), F.count(F.when(lost, 1)).alias("lost"),
+                F.sum(F.when(F.col("is_closed") == F.lit(False), F.col("amount"))).cast(MONEY).alias("open_amount")))
+    return agg.select("owner_id", "won", "lost",
+                      F.try_divide(F.col("won").cast("double"), (F.col("won") + F.col("lost")).cast("double"))
+                      .alias("win_rate"), "open_amount")
+
+
+def engagement_by_rep_of(wh) -> DataFrame:
+    """Per rep: tasks, mail tasks, meetings, the share of mail tasks opened, and the last touch."""
+    mail = F.col("type") == "Email"
+    tasks = (wh.core("task").where(F.col("owner_id").isNotNull()).groupBy("owner_id")
+             .agg(F.count(F.lit(1)).alias("tasks"), F.count(F.when(mail, 1)).alias("email_tasks"),
+                  F.count(F.when(mail & (F.col("open_count_c") > 0), 1)).alias("opened"),
+                  F.max("activity_date").alias("last_task")))
+    meetings = (wh.core("event").where(F.col("owner_id").isNotNull()).groupBy("owner_id")
+                .agg(F.count(F.lit(1)).alias("meetings"), F.max("activity_date").alias("last_meeting")))
+    return (tasks.join(meetings, "owner_id", "full")
+            .select("owner_id", F.coalesce("tasks", F.lit(0)).alias("tasks"),
+                    F.coalesce("email_tasks", F.lit(0)).alias("email_tasks"),
+                    F.coalesce("meetings", F.lit(0)).alias("meetings"),
+                    F.try_divide(F.col("opened").cast("double"), F.col("email_tasks").cast("double"))
+                    .alias("mail_open_rate"),
+                    F.greatest("last_task", "last_meeting").alias("last_touch")))
+
+
 def open_deal_health_of(wh, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per open stage: deal count, mean age, overdue deals and overdue amount at ``as_of``."""
     day = F.to_date(F.lit(as_of))
@@ -357,6 +389,18 @@ def win_loss(spark: SparkSession, raw_dir: str) -> DataFrame:
     return win_loss_of(Warehouse(spark, raw_dir))
 
 
+def win_loss_by_industry(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return win_loss_of(Warehouse(spark, raw_dir), "industry", "industry")
+
+
+def win_loss_by_owner(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return win_loss_by_owner_of(Warehouse(spark, raw_dir))
+
+
+def engagement_by_rep(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return engagement_by_rep_of(Warehouse(spark, raw_dir))
+
+
 def open_deal_health(spark: SparkSession, raw_dir: str) -> DataFrame:
     return open_deal_health_of(Warehouse(spark, raw_dir), DEFAULT_AS_OF)
 
@@ -626,3 +670,37 @@ LEFT JOIN (SELECT campaign_id, count(*) AS n, count(CASE WHEN status = 'Responde
            FROM fct_campaign_member GROUP BY campaign_id) m ON m.campaign_id = c.descendant_id
 GROUP BY c.ancestor_id
 """, recursive=True)
+
+WIN_LOSS_BY_INDUSTRY_SQL = with_models(["fct_opportunity", "dim_account"], """
+SELECT industry, won, lost, CASE WHEN won + lost = 0 THEN NULL ELSE CAST(won AS DOUBLE) / (won + lost) END AS win_rate,
+       open_amount
+FROM (SELECT a.industry,
+             count(CASE WHEN o.is_closed AND o.is_won THEN 1 END) AS won,
+             count(CASE WHEN o.is_closed AND NOT coalesce(o.is_won, false) THEN 1 END) AS lost,
+             CAST(sum(CASE WHEN o.is_closed = false THEN o.amount END) AS DECIMAL(28,2)) AS open_amount
+      FROM fct_opportunity o LEFT JOIN dim_account a ON a.id = o.account_id
+      GROUP BY a.industry) x
+""")
+
+WIN_LOSS_BY_OWNER_SQL = with_models(["fct_opportunity"], """
+SELECT owner_id, won, lost, CASE WHEN won + lost = 0 THEN NULL ELSE CAST(won AS DOUBLE) / (won + lost) END AS win_rate,
+       open_amount
+FROM (SELECT owner_id,
+             count(CASE WHEN is_closed AND is_won THEN 1 END) AS won,
+             count(CASE WHEN is_closed AND NOT coalesce(is_won, false) THEN 1 END) AS lost,
+             CAST(sum(CASE WHEN is_closed = false THEN amount END) AS DECIMAL(28,2)) AS open_amount
+      FROM fct_opportunity GROUP BY owner_id) x
+""")
+
+ENGAGEMENT_BY_REP_SQL = with_models(["fct_task", "fct_event"], """
+SELECT owner_id, count(CASE WHEN k = 't' THEN 1 END) AS tasks,
+       count(CASE WHEN k = 't' AND type = 'Email' THEN 1 END) AS email_tasks,
+       count(CASE WHEN k = 'e' THEN 1 END) AS meetings,
+       CASE WHEN count(CASE WHEN k = 't' AND type = 'Email' THEN 1 END) = 0 THEN NULL
+            ELSE CAST(count(CASE WHEN k = 't' AND type = 'Email' AND opened > 0 THEN 1 END) AS DOUBLE)
+                 / count(CASE WHEN k = 't' AND type = 'Email' THEN 1 END) END AS mail_open_rate,
+       max(activity_date) AS last_touch
+FROM (SELECT 't' AS k, owner_id, type, open_count_c AS opened, activity_date FROM fct_task
+      UNION ALL SELECT 'e', owner_id, type, NULL, activity_date FROM fct_event) x
+WHERE owner_id IS NOT NULL GROUP BY owner_id
+""")

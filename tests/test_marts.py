@@ -18,6 +18,9 @@ CASES = [
     (M.account_tree_rollup, M.ACCOUNT_TREE_ROLLUP_SQL),
     (M.campaign_tree_rollup, M.CAMPAIGN_TREE_ROLLUP_SQL),
     (M.win_loss, M.WIN_LOSS_SQL),
+    (M.win_loss_by_industry, M.WIN_LOSS_BY_INDUSTRY_SQL),
+    (M.win_loss_by_owner, M.WIN_LOSS_BY_OWNER_SQL),
+    (M.engagement_by_rep, M.ENGAGEMENT_BY_REP_SQL),
     (M.open_deal_health, M.OPEN_DEAL_HEALTH_SQL),
     (M.opportunity_metrics, M.OPPORTUNITY_METRICS_SQL),
     (M.normalize_opportunity_type, M.NORMALIZE_OPPORTUNITY_TYPE_SQL),
