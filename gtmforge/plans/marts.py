@@ -49,6 +49,40 @@ def stage_velocity_of(wh, as_of: str = AS_OF_TS) -> DataFrame:
             .select(stats["stage"], "visits", "mean_days", "median_days"))
 
 
+# Stages that mean a deal is no longer in the pipeline.
+CLOSED_STAGES = ("Closed Won", "Closed Lost")
+
+
+def pipeline_snapshot_of(wh, as_of: str = AS_OF_TS) -> DataFrame:
+    """Open pipeline per stage at the close of each fiscal month, rebuilt from stage history.
+
+    A deal counts in a month when its stage interval covers the first instant
+    after the month's last day (open intervals run to ``as_of``) and that stage
+    is not a closed one.  Each interval is expanded only to the month ends it
+    covers, so no deal is paired with months outside its own history.
+    """
+    at = F.lit(as_of).cast("timestamp_ntz")
+    iv = (stage_intervals_of(wh).where(F.col("start_at") <= at)
+          .withColumn("__end", F.coalesce("end_at", at))
+          .where(~F.col("stage").isin(*CLOSED_STAGES)))
+    # Step over first days of calendar months (which never clamp); each fiscal month is matched by the
+    # calendar month of its last day, and the exact instant test runs after the equi-join.
+    first = F.trunc(F.to_date("start_at"), "month")
+    last = F.trunc(F.to_date("__end"), "month")
+    covered = iv.select("opportunity_id", "stage", "start_at", "__end",
+                        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("__month"))
+    months = (wh.core("period").where(F.col("type") == F.lit("Month"))
+              .select(F.col("id").alias("period_id"), F.col("end_date").alias("__month_end"),
+                      F.trunc("end_date", "month").alias("__month"),
+                      F.date_add("end_date", 1).cast("timestamp_ntz").alias("__at")))
+    deals = wh.core("opportunity").select(F.col("id").alias("opportunity_id"), "amount")
+    return (covered.join(months, "__month")
+            .where((F.col("start_at") <= F.col("__at")) & (F.col("__at") < F.col("__end")))
+            .join(deals, "opportunity_id", "left")
+            .groupBy("period_id", F.col("__month_end").alias("month_end"), "stage")
+            .agg(F.count(F.lit(1)).alias("open_deals"), F.sum("amount").cast(MONEY).alias("open_amount")))
+
+
 def stage_as_of_activity_of(wh) -> DataFrame:
     """For each task on a deal, the deal's stage when the task was created."""
     deals = wh.core("opportunity").select(F.col("id").alias("opportunity_id"))
@@ -357,6 +391,10 @@ def stage_velocity(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stage_velocity_of(Warehouse(spark, raw_dir), AS_OF_TS)
 
 
+def pipeline_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pipeline_snapshot_of(Warehouse(spark, raw_dir), AS_OF_TS)
+
+
 def stage_as_of_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stage_as_of_activity_of(Warehouse(spark, raw_dir))
 
@@ -704,3 +742,17 @@ FROM (SELECT 't' AS k, owner_id, type, open_count_c AS opened, activity_date FRO
       UNION ALL SELECT 'e', owner_id, type, NULL, activity_date FROM fct_event) x
 WHERE owner_id IS NOT NULL GROUP BY owner_id
 """)
+
+PIPELINE_SNAPSHOT_SQL = with_models(["stg_opportunity_field_history", "dim_forecasting_period", "fct_opportunity"],
+                                    f""",
+iv AS ({_INTERVALS}),
+months AS (SELECT id AS period_id, end_date, CAST(end_date + INTERVAL 1 DAY AS TIMESTAMP) AS at
+           FROM dim_forecasting_period WHERE type = 'Month')
+SELECT m.period_id, m.end_date AS month_end, iv.stage, count(*) AS open_deals,
+       CAST(sum(o.amount) AS DECIMAL(28,2)) AS open_amount
+FROM iv JOIN months m
+  ON iv.start_at <= m.at AND m.at < coalesce(iv.end_at, {AS_OF_SQL})
+LEFT JOIN fct_opportunity o ON o.id = iv.opportunity_id
+WHERE iv.start_at <= {AS_OF_SQL} AND iv.stage NOT IN ('Closed Won', 'Closed Lost')
+GROUP BY m.period_id, m.end_date, iv.stage
+""")
