@@ -83,6 +83,32 @@ def pipeline_snapshot_of(wh, as_of: str = AS_OF_TS) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("open_deals"), F.sum("amount").cast(MONEY).alias("open_amount")))
 
 
+# Sales stages in the order a deal moves through them.
+STAGE_ORDER = ("Prospecting", "Discovery", "Demo", "Proposal", "Negotiation", "Closed Won")
+
+
+def stage_conversion_of(wh, order=STAGE_ORDER) -> DataFrame:
+    """Per stage: deals that entered it, deals that later reached a further stage, and the conversion rate.
+
+    Stages outside ``order`` (such as Closed Lost) are not steps of the funnel.
+    Each deal is reduced to the stages it entered and its furthest stage, both
+    by partial aggregation, so no deal's history is gathered in one task.
+    """
+    rank = F.array_position(F.array(*[F.lit(s) for s in order]), F.col("new_value")).cast("int")
+    entered = (wh.staged("opportunity_field_history").where(F.col("opportunity_id").isNotNull())
+               .select("opportunity_id", rank.alias("step")).where(F.col("step") > 0).distinct())
+    furthest = entered.groupBy("opportunity_id").agg(F.max("step").alias("furthest"))
+    steps = wh.spark.createDataFrame([(i + 1, s) for i, s in enumerate(order)], "step int, stage string")
+    per_step = (entered.join(furthest, "opportunity_id")
+                .groupBy("step").agg(F.count(F.lit(1)).alias("entered"),
+                                     F.count(F.when(F.col("furthest") > F.col("step"), 1)).alias("advanced")))
+    return (steps.join(per_step, "step", "left")
+            .select("stage", "step", F.coalesce("entered", F.lit(0)).alias("entered"),
+                    F.coalesce("advanced", F.lit(0)).alias("advanced"))
+            .withColumn("conversion_rate", F.try_divide(F.col("advanced").cast("double"),
+                                                        F.col("entered").cast("double"))))
+
+
 def stage_as_of_activity_of(wh) -> DataFrame:
     """For each task on a deal, the deal's stage when the task was created."""
     deals = wh.core("opportunity").select(F.col("id").alias("opportunity_id"))
@@ -391,6 +417,10 @@ def stage_velocity(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stage_velocity_of(Warehouse(spark, raw_dir), AS_OF_TS)
 
 
+def stage_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stage_conversion_of(Warehouse(spark, raw_dir))
+
+
 def pipeline_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipeline_snapshot_of(Warehouse(spark, raw_dir), AS_OF_TS)
 
@@ -756,3 +786,18 @@ LEFT JOIN fct_opportunity o ON o.id = iv.opportunity_id
 WHERE iv.start_at <= {AS_OF_SQL} AND iv.stage NOT IN ('Closed Won', 'Closed Lost')
 GROUP BY m.period_id, m.end_date, iv.stage
 """)
+
+STAGE_CONVERSION_SQL = with_models(["stg_opportunity_field_history"], """,
+steps(step, stage) AS (VALUES (1, 'Prospecting'), (2, 'Discovery'), (3, 'Demo'), (4, 'Proposal'),
+                              (5, 'Negotiation'), (6, 'Closed Won')),
+entered AS (SELECT DISTINCT h.opportunity_id, s.step FROM stg_opportunity_field_history h
+            JOIN steps s ON s.stage = h.new_value WHERE h.opportunity_id IS NOT NULL),
+furthest AS (SELECT opportunity_id, max(step) AS furthest FROM entered GROUP BY opportunity_id)
+SELECT s.stage, s.step, count(e.opportunity_id) AS entered,
+       count(CASE WHEN f.furthest > s.step THEN 1 END) AS advanced,
+       CASE WHEN count(e.opportunity_id) = 0 THEN NULL
+            ELSE CAST(count(CASE WHEN f.furthest > s.step THEN 1 END) AS DOUBLE) / count(e.opportunity_id) END
+       AS conversion_rate
+FROM steps s LEFT JOIN entered e ON e.step = s.step LEFT JOIN furthest f ON f.opportunity_id = e.opportunity_id
+GROUP BY s.stage, s.step
+""")

@@ -12,6 +12,7 @@ CASES = [
     (M.stage_velocity, M.STAGE_VELOCITY_SQL),
     (M.stage_as_of_activity, M.STAGE_AS_OF_ACTIVITY_SQL),
     (M.pipeline_snapshot, M.PIPELINE_SNAPSHOT_SQL),
+    (M.stage_conversion, M.STAGE_CONVERSION_SQL),
     (M.fiscal_period_assignment, M.FISCAL_PERIOD_ASSIGNMENT_SQL),
     (M.period_trend, M.PERIOD_TREND_SQL),
     (M.manager_hierarchy, M.MANAGER_HIERARCHY_SQL),
