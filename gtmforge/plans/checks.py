@@ -83,6 +83,7 @@ def declared_checks(wh, objects=C.CARRIED_OBJECTS) -> list[Q.Check]:
                     lambda: Q.accepted_values(wh.staged("task").withColumn("email_direction", email_direction()),
                                               "email_direction", ACCEPTED_EMAIL_DIRECTIONS)),
         ]
+    checks += _product_and_ad_checks(wh, objects)
     if "campaign_member" in objects:
         checks.append(Q.Check("exactly_one_stg_campaign_member_lead_or_contact", "stg_campaign_member",
                               "expression", lambda: Q.exactly_one(wh.staged("campaign_member"), "lead_id",
@@ -90,6 +91,75 @@ def declared_checks(wh, objects=C.CARRIED_OBJECTS) -> list[Q.Check]:
     return checks
 
 
+def _rel(name, table, child, col, parent, field="id"):
+    return Q.Check(name, table, "relationships", lambda: Q.relationships(child(), col, parent(), field))
+
+
+def _product_and_ad_checks(wh, objects) -> list:
+    """Declared checks of contact roles, price books, deal and quote lines and advertising tables."""
+    checks: list = []
+    has = set(objects).__contains__
+    if has("opportunity_contact_role"):
+        t = "stg_opportunity_contact_role"
+        checks += [
+            Q.KeyChecks(t, lambda: wh.staged("opportunity_contact_role"), "opportunity_contact_role_id",
+                        ("opportunity_id", "contact_id")),
+            _rel(f"relationships_{t}_opportunity_id", t, lambda: wh.staged("opportunity_contact_role"),
+                 "opportunity_id", lambda: wh.raw("opportunity")),
+            _rel(f"relationships_{t}_contact_id", t, lambda: wh.staged("opportunity_contact_role"), "contact_id",
+                 lambda: wh.raw("contact")),
+        ]
+    if has("pricebook_2"):
+        checks += [Q.KeyChecks("stg_pricebook_2", lambda: wh.staged("pricebook_2"), "id", ("name",)),
+                   Q.KeyChecks("dim_pricebook", lambda: wh.core("pricebook_2"), "id")]
+    if has("pricebook_entry"):
+        t = "stg_pricebook_entry"
+        checks += [
+            Q.KeyChecks(t, lambda: wh.staged("pricebook_entry"), "id", ("pricebook_2_id", "product_2_id")),
+            _rel(f"relationships_{t}_pricebook_2_id", t, lambda: wh.staged("pricebook_entry"), "pricebook_2_id",
+                 lambda: wh.raw("pricebook_2")),
+            Q.KeyChecks("dim_pricebook_entry", lambda: wh.core("pricebook_entry"), "id",
+                        ("pricebook_2_id", "product_2_id")),
+            _rel("relationships_dim_pricebook_entry_pricebook_2_id", "dim_pricebook_entry",
+                 lambda: wh.core("pricebook_entry"), "pricebook_2_id", lambda: wh.core("pricebook_2")),
+        ]
+    if has("opportunity_line_item"):
+        t = "stg_opportunity_line_item"
+        checks += [
+            Q.KeyChecks(t, lambda: wh.staged("opportunity_line_item"), "id", ("opportunity_id", "pricebook_entry_id")),
+            _rel(f"relationships_{t}_opportunity_id", t, lambda: wh.staged("opportunity_line_item"),
+                 "opportunity_id", lambda: wh.raw("opportunity")),
+            _rel(f"relationships_{t}_pricebook_entry_id", t, lambda: wh.staged("opportunity_line_item"),
+                 "pricebook_entry_id", lambda: wh.raw("pricebook_entry")),
+            Q.KeyChecks("fct_opportunity_line_item", lambda: wh.core("opportunity_line_item"), "id",
+                        ("opportunity_id", "pricebook_entry_id")),
+            _rel("relationships_fct_opportunity_line_item_opportunity_id", "fct_opportunity_line_item",
+                 lambda: wh.core("opportunity_line_item"), "opportunity_id", lambda: wh.core("opportunity")),
+            _rel("relationships_fct_opportunity_line_item_pricebook_entry_id", "fct_opportunity_line_item",
+                 lambda: wh.core("opportunity_line_item"), "pricebook_entry_id", lambda: wh.core("pricebook_entry")),
+        ]
+    if has("quote_line_item"):
+        t = "stg_quote_line_item"
+        checks += [
+            Q.KeyChecks(t, lambda: wh.staged("quote_line_item"), "id"),
+            _rel(f"relationships_{t}_pricebook_entry_id", t, lambda: wh.staged("quote_line_item"),
+                 "pricebook_entry_id", lambda: wh.raw("pricebook_entry")),
+            Q.KeyChecks("fct_quote_line_item", lambda: wh.core("quote_line_item"), "id"),
+            _rel("relationships_fct_quote_line_item_pricebook_entry_id", "fct_quote_line_item",
+                 lambda: wh.core("quote_line_item"), "pricebook_entry_id", lambda: wh.core("pricebook_entry")),
+            _rel("relationships_fct_quote_line_item_opportunity_line_item_id", "fct_quote_line_item",
+                 lambda: wh.core("quote_line_item"), "opportunity_line_item_id",
+                 lambda: wh.core("opportunity_line_item")),
+        ]
+    for obj in ("adroll_user_summary_c", "adroll_account_summary_c", "adroll_ad_roll_tracking_data_c",
+                "adroll_roll_works_tracking_data_aggregation_c", "adroll_ad_roll_account_field_mapping_c"):
+        if has(obj):
+            c = C.contract(obj)
+            checks += [Q.KeyChecks(c.staging_name, lambda o=obj: wh.staged(o), "id"),
+                       Q.KeyChecks(c.core_name, lambda o=obj: wh.core(o), "id")]
+    return checks
+
+
 # --- Audits
 
 def layer_counts(wh, objects=C.CARRIED_OBJECTS) -> DataFrame:
