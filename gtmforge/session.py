@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs are tuned for.  Adaptive execution re-plans joins
@@ -26,26 +29,27 @@ def build_session(master: str | None = None, app_name: str = "gtmforge", conf: d
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder for reliable checkpoints, as the session names it, or None."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for reliable checkpoints that driver and executors share.
+
+    The session names it in ``spark.checkpoint.dir``.  A session on one machine
+    that names none gets a temporary folder; on a cluster that would lie on the
+    driver's own disk, so there a missing setting is an error.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+        if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder and return a plan that starts there.
+    """Write ``df`` to the session's checkpoint folder and return a plan that starts there.
 
     Iterative jobs call this between rounds so that a lost executor replays one
-    round, not the whole history.  Without a configured folder the plan is
-    returned unchanged and Spark recomputes lost partitions from lineage.
+    round, not the whole history.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
