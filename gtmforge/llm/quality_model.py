@@ -25,7 +25,7 @@ from gtmforge.session import cut_lineage
 # Rows of the word-vector table; words share them by their hash.
 WORD_ROWS, SHAPE_ROWS, DIMENSIONS = 2**14, 2**10, 64
 # At most so many labelled documents are used for training, chosen by a hash of their ids.
-MAX_LABELLED = 20_000
+MAX_LABELLED = 8_000
 TRAINING_PARTS = 16
 KEEP_FROM = 0.3
 
@@ -98,7 +98,7 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.logits(inputs) / self.temperature, -30, 30)))
 
 
-def train(inputs: np.ndarray, labels: np.ndarray, width: int = 32, rounds: int = 300, seed: int = 0) -> Network:
+def train(inputs: np.ndarray, labels: np.ndarray, width: int = 32, rounds: int = 200, seed: int = 0) -> Network:
     """Fit by Adam on four fifths of the rows and calibrate the temperature on the rest."""
     rng = np.random.default_rng(seed)
     last = rng.permutation(len(inputs))[:len(inputs) // 5]
@@ -111,8 +111,8 @@ def train(inputs: np.ndarray, labels: np.ndarray, width: int = 32, rounds: int =
     scaled = net.scaled(x)
     first, second = [np.zeros_like(w) for w in layers], [np.zeros_like(w) for w in layers]
     for step in range(1, rounds + 1):
-        hidden = net.hidden(x)
-        error = (net.scores(x) - y) / len(y)
+        hidden = np.tanh(scaled @ layers[0] + layers[1])
+        error = (1 / (1 + np.exp(-np.clip(hidden @ layers[2] + layers[3], -30, 30))) - y) / len(y)
         back = np.outer(error, layers[2]) * (1 - hidden**2)
         for w, g, a, b in zip(layers, (scaled.T @ back, back.sum(0), hidden.T @ error, error.sum(keepdims=True)),
                               first, second, strict=True):
