@@ -31,8 +31,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str,
     keys = list(keys)
     rows = (df.where(F.col(value).isNotNull())
             .select(*keys, F.col(value).alias("__v"), F.col(tiebreak).alias("__t")))
-    positioned = global_positions(rows, [F.col(k).asc_nulls_first() for k in keys] + [F.col("__v"), F.col("__t")],
-                                  materialize=True).select(*keys, "__v", "__pos")
+    positioned = global_positions(rows, [F.col(k).asc_nulls_first() for k in keys] + [F.col("__v"), F.col("__t")]).select(*keys, "__v", "__pos")
     bounds = positioned.groupBy(*keys).agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
     lo = F.col("__first") + F.floor((F.col("__cnt") - 1) / 2)
     hi = F.col("__first") + F.floor(F.col("__cnt") / 2)

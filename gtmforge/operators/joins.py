@@ -10,6 +10,7 @@ partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,18 +18,6 @@ from pyspark.sql import functions as F
 from gtmforge.session import cut_lineage
 
 
-def enrich(fact: DataFrame, dim: DataFrame, fk: str, cols: dict[str, str], dim_key: str = "id",
-           where=None) -> DataFrame:
-    """Left-join dimension attributes ``{dim_column: alias}`` onto a fact by ``fact[fk] == dim[dim_key]``.
-
-    ``where`` filters the dimension before the join, so unmatched fact rows stay.
-    """
-    if where is not None:
-        dim = dim.where(where)
-    right = dim.select(F.col(dim_key).alias(fk), *[F.col(c).alias(a) for c, a in cols.items()])
-    return fact.join(right, fk, "left")
-
-
 def bounded_lookup(small: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left-join ``dim`` (unique on ``key``) onto a result known to be small, such as a top-k.
 
@@ -42,26 +31,10 @@ def bounded_lookup(small: DataFrame, dim: DataFrame, key: str) -> DataFrame:
 
 
 def lookup_first(frames: Sequence[DataFrame], key: str = "id") -> DataFrame:
-    """Stack lookups with the same columns; for a key present in several, the earlier frame wins."""
-    stacked = None
-    for i, f in enumerate(frames):
-        f = f.withColumn("__priority", F.lit(i))
-        stacked = f if stacked is None else stacked.unionByName(f)
-    w = Window.partitionBy(key).orderBy("__priority")
-    return (stacked.withColumn("__rank", F.row_number().over(w)).where("__rank = 1")
-            .drop("__rank", "__priority"))
-
-
-def resolve(df: DataFrame, key: str, targets: Sequence[tuple[DataFrame, str]], out: str,
-            target_key: str = "id") -> DataFrame:
-    """Resolve a polymorphic key against several parents; the first non-NULL value wins."""
-    lookup = lookup_first([t.select(F.col(target_key).alias("__k"), F.col(c).alias(out)) for t, c in targets], "__k")
-    return df.join(lookup.withColumnRenamed("__k", key), key, "left")
-
-
-def via_bridge(bridge: DataFrame, dim: DataFrame, fk: str, dim_key: str = "id") -> DataFrame:
-    """Inner-join a bridge to a dimension, keeping one row per bridge row (duplicates stay)."""
-    return bridge.select(F.col(fk).alias(dim_key)).join(dim, dim_key, "inner").select(*dim.columns)
+    """Stack lookups with the same columns; for a key present in several, each column's first non-NULL value wins."""
+    stacked = reduce(DataFrame.unionByName, [f.withColumn("__priority", F.lit(i)) for i, f in enumerate(frames)])
+    return stacked.groupBy(key).agg(*[
+        F.min_by(c, F.when(F.col(c).isNotNull(), F.col("__priority"))).alias(c) for c in frames[0].columns if c != key])
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str = "id") -> DataFrame:

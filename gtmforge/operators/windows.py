@@ -1,56 +1,35 @@
 """Per-key window computations that stay balanced when one key holds a large share of the rows.
 
-A window partitioned by a key sends every row of that key to one task.  For
-ordinary keys that is the cheapest plan and is kept.  Keys with more rows than
-``rows_per_task`` are found first with a partial aggregation (at most one such
-key per ``rows_per_task`` rows, so they can be broadcast), and only their rows
-take a second path: a global sort, which range-partitions even a single key
-across many tasks, gives every row its position in the sorted order, and the
-window result is read from positions (the next row is position + 1, a row's
-rank is its position minus its key's first position).
+A window partitioned by a key alone sends every row of that key to one task.
+Here a key's rows are first cut into blocks that follow the order, such as
+months of a time column.  The window runs inside each block, and a small table
+with one row per key and block carries results from block to block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gtmforge.session import cut_lineage
 
-DEFAULT_ROWS_PER_TASK = 1_000_000
 
-
-def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Keys with more than ``rows_per_task`` rows, with their row counts (``__rows``)."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-            .where(F.col("__rows") > rows_per_task))
-
-
-def split_hot(df: DataFrame, keys: Sequence[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK):
-    """Split rows into (ordinary keys, hot keys).  NULL keys form one key, as in a window."""
-    hot = F.broadcast(hot_keys(df, keys, rows_per_task).select(*keys))
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(hot[k]) for k in keys])
-    return df.join(hot, cond, "left_anti"), df.join(hot, cond, "left_semi")
-
-
-def global_positions(df: DataFrame, order: Sequence[Column], materialize: bool = False) -> DataFrame:
+def global_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """``df`` with ``__pos``: each row's 0-based position in a global sort by ``order``.
 
     The order must be unique, so a rerun of a lost task numbers its rows the
     same way.  Positions are a partition's offset plus the row's place in the
     partition; the offsets come from one count per partition, a table whose
-    size is bounded by the partition count.  Both readings of the sorted rows
-    share one exchange; ``materialize`` also writes them once to the session's
-    checkpoint folder before they are read.
+    size is bounded by the partition count.  The sorted rows are written to the
+    session's checkpoint folder first: two readings of a sort can place its
+    partition bounds differently, which would give wrong positions.
     """
     ordered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
     ordered = (ordered.withColumn("__part", F.shiftright(F.col("__mid"), 33))
                .withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__part"), 33)))
-    if materialize:
-        ordered = cut_lineage(ordered)
+    ordered = cut_lineage(ordered)
     sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__off"))
     return (ordered.join(F.broadcast(offsets), "__part")
@@ -58,43 +37,46 @@ def global_positions(df: DataFrame, order: Sequence[Column], materialize: bool =
             .drop("__mid", "__part", "__local", "__off"))
 
 
-def _sort_cols(keys: Sequence[str], order: Sequence[str]) -> list[Column]:
-    return [F.col(k).asc_nulls_first() for k in keys] + [F.col(o).asc_nulls_last() for o in order]
+def _inside(parts: Sequence[str], order: Sequence[str]):
+    return Window.partitionBy(*parts).orderBy(*[F.col(o).asc_nulls_last() for o in order])
 
 
-def _same_keys(left_prefix: str, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"{left_prefix}{k}")) for k in keys])
+def _with_blocks(rows: DataFrame, blocks: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Join the table of blocks; NULL keys form one key, as in a window."""
+    blocks = blocks.withColumnsRenamed({p: f"__of_{p}" for p in parts})
+    cond = [rows[p].eqNullSafe(blocks[f"__of_{p}"]) for p in parts]
+    return rows.join(blocks, cond)
 
 
 def lead_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
-                  rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """``lead(value)`` over rows of the same key ordered by ``order`` (which must be unique per key)."""
-    normal, hot = split_hot(df, keys, rows_per_task)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_last() for o in order])
-    a = normal.withColumn(out, F.lead(value).over(w))
-    p = global_positions(hot, _sort_cols(keys, order))
-    nxt = p.select((F.col("__pos") - 1).alias("__pos"), *[F.col(k).alias(f"__next_{k}") for k in keys],
-                   F.col(value).alias("__next_value"))
-    b = (p.join(nxt, "__pos", "left")
-         .withColumn(out, F.when(_same_keys("__next_", keys), F.col("__next_value")))
-         .select(*df.columns, out))
-    return a.unionByName(b)
+                  block: Column) -> DataFrame:
+    """``lead(value)`` over rows of the same key ordered by ``order`` (unique per key, NULLs last).
+
+    ``block`` must never decrease along the order; NULL is the last block.
+    """
+    parts = [*keys, "__block"]
+    inside = _inside(parts, order)
+    # Values travel in a struct, so that a NULL value differs from a missing next row.
+    rows = df.withColumn("__block", block).withColumns({
+        "__value": F.struct(F.col(value).alias("v")), "__place": F.row_number().over(inside)})
+    rows = rows.withColumn("__next", F.lead("__value").over(inside))
+    heads = rows.where("__place = 1").select(
+        *parts, F.lead("__value").over(_inside(keys, ["__block"])).alias("__later"))
+    return _with_blocks(rows, heads, parts).select(*df.columns, F.coalesce("__next", "__later")["v"].alias(out))
 
 
 def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank_out: str, count_out: str,
-                  rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """1-based ``row_number`` per key by ``order`` (unique per key), and the key's row count."""
-    normal, hot = split_hot(df, keys, rows_per_task)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_last() for o in order])
-    a = (normal.withColumn(rank_out, F.row_number().over(w))
-         .withColumn(count_out, F.count(F.lit(1)).over(Window.partitionBy(*keys))))
-    p = global_positions(hot, _sort_cols(keys, order))
-    first = p.groupBy(*[F.col(k).alias(f"__first_{k}") for k in keys]).agg(
-        F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
-    cond = reduce(lambda x, y: x & y, [p[k].eqNullSafe(first[f"__first_{k}"]) for k in keys])
-    b = (p.join(first, cond)
-         .withColumn(rank_out, (F.col("__pos") - F.col("__first") + 1).cast("int"))
-         .withColumn(count_out, F.col("__cnt").cast("int"))
-         .select(*df.columns, rank_out, count_out))
-    return a.withColumn(rank_out, F.col(rank_out).cast("int")).withColumn(
-        count_out, F.col(count_out).cast("int")).unionByName(b)
+                  block: Column) -> DataFrame:
+    """1-based ``row_number`` per key by ``order`` (unique per key), and the key's row count.
+
+    ``block`` must never decrease along the order; NULL is the last block.
+    """
+    parts = [*keys, "__block"]
+    rows = df.withColumn("__block", block)
+    sizes = rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("__rows"))
+    before = F.sum("__rows").over(_inside(keys, ["__block"])) - F.col("__rows")
+    sizes = sizes.select(*parts, before.alias("__before"), F.sum("__rows").over(Window.partitionBy(*keys)).alias("__all"))
+    rows = rows.withColumn("__place", F.row_number().over(_inside(parts, order)))
+    return _with_blocks(rows, sizes, parts).select(
+        *df.columns, (F.col("__before") + F.col("__place")).cast("int").alias(rank_out),
+        F.col("__all").cast("int").alias(count_out))

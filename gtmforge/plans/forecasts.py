@@ -39,7 +39,10 @@ def forecast_accuracy_of(wh, period_type: str = "Month") -> DataFrame:
                    F.sum(F.when(F.col("is_closed") == F.lit(False), F.col("amount"))).cast(MONEY)
                    .alias("open_amount")))
     keys = ["owner_id", "period_id", "category"]
-    out = forecast.join(actual, keys, "full")
+    # Stacked and grouped once more, so that equal keys meet also where a part of them is NULL.
+    measures = ["forecast_amount", "won_amount", "open_amount"]
+    out = (forecast.unionByName(actual, allowMissingColumns=True).groupBy(*keys)
+           .agg(*[F.max(m).alias(m) for m in measures]))
     realised = F.coalesce("won_amount", F.lit(0)) + F.coalesce("open_amount", F.lit(0))
     return out.select(*keys, "forecast_amount", "won_amount", "open_amount",
                       (F.col("forecast_amount") - realised).cast(MONEY).alias("forecast_gap"))

@@ -16,7 +16,7 @@ from gtmforge.functions import columns as FN
 from gtmforge.operators.aggregates import exact_median
 from gtmforge.operators.joins import assign_period, closure, hierarchy_rollup, stage_as_of
 from gtmforge.operators.setops import union_all
-from gtmforge.operators.windows import DEFAULT_ROWS_PER_TASK, lead_in_group, rank_in_group
+from gtmforge.operators.windows import lead_in_group, rank_in_group
 from gtmforge.plans.model import DEFAULT_AS_OF, Warehouse
 from gtmforge.plans.tables import with_models
 
@@ -26,14 +26,14 @@ AS_OF_TS = "2025-01-01 00:00:00"
 
 # --- Stage history
 
-def stage_intervals_of(wh, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def stage_intervals_of(wh) -> DataFrame:
     """Each stage change as a half-open interval up to the deal's next change; the last stays open."""
     changes = (wh.staged("opportunity_field_history")
                .where(F.col("opportunity_id").isNotNull() & F.col("change_date").isNotNull())
                .select("field_history_id", "opportunity_id", F.col("new_value").alias("stage"),
                        F.col("change_date").alias("start_at")))
     return lead_in_group(changes, ["opportunity_id"], ["start_at", "field_history_id"], "start_at", "end_at",
-                         rows_per_task)
+                         F.trunc("start_at", "month"))
 
 
 def stage_velocity_of(wh, as_of: str = AS_OF_TS) -> DataFrame:
@@ -67,7 +67,8 @@ def pipeline_snapshot_of(wh, as_of: str = AS_OF_TS) -> DataFrame:
           .where(~F.col("stage").isin(*CLOSED_STAGES)))
     # Step over first days of calendar months (which never clamp); each fiscal month is matched by the
     # calendar month of its last day, and the exact instant test runs after the equi-join.
-    first = F.trunc(F.to_date("start_at"), "month")
+    # An interval that starts at the closing instant itself belongs to the month before.
+    first = F.trunc(F.date_sub(F.to_date("start_at"), 1), "month")
     last = F.trunc(F.to_date("__end"), "month")
     covered = iv.select("opportunity_id", "stage", "start_at", "__end",
                         F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("__month"))
@@ -91,17 +92,20 @@ def stage_conversion_of(wh, order=STAGE_ORDER) -> DataFrame:
     """Per stage: deals that entered it, deals that later reached a further stage, and the conversion rate.
 
     Stages outside ``order`` (such as Closed Lost) are not steps of the funnel.
-    Each deal is reduced to the stages it entered and its furthest stage, both
-    by partial aggregation, so no deal's history is gathered in one task.
+    A further stage counts if the deal entered it after it first entered this
+    one.  Each deal is reduced to one row per stage by partial aggregation, so
+    no deal's history is gathered in one task.
     """
     rank = F.array_position(F.array(*[F.lit(s) for s in order]), F.col("new_value")).cast("int")
-    entered = (wh.staged("opportunity_field_history").where(F.col("opportunity_id").isNotNull())
-               .select("opportunity_id", rank.alias("step")).where(F.col("step") > 0).distinct())
-    furthest = entered.groupBy("opportunity_id").agg(F.max("step").alias("furthest"))
+    at = F.struct("change_date", "field_history_id")
+    entered = (wh.staged("opportunity_field_history")
+               .where(F.col("opportunity_id").isNotNull() & F.col("change_date").isNotNull())
+               .withColumn("step", rank).where(F.col("step") > 0)
+               .groupBy("opportunity_id", "step").agg(F.min(at).alias("first"), F.max(at).alias("last")))
+    further = Window.partitionBy("opportunity_id").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    entered = entered.withColumn("advanced", F.max("last").over(further) > F.col("first"))
     steps = wh.spark.createDataFrame([(i + 1, s) for i, s in enumerate(order)], "step int, stage string")
-    per_step = (entered.join(furthest, "opportunity_id")
-                .groupBy("step").agg(F.count(F.lit(1)).alias("entered"),
-                                     F.count(F.when(F.col("furthest") > F.col("step"), 1)).alias("advanced")))
+    per_step = entered.groupBy("step").agg(F.count(F.lit(1)).alias("entered"), F.count_if("advanced").alias("advanced"))
     return (steps.join(per_step, "step", "left")
             .select("stage", "step", F.coalesce("entered", F.lit(0)).alias("entered"),
                     F.coalesce("advanced", F.lit(0)).alias("advanced"))
@@ -283,12 +287,12 @@ def influence_amounts_of(wh) -> DataFrame:
                     FN.influence_amount("amount", "influence").alias("influence_amount")))
 
 
-def campaign_attribution_of(wh, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def campaign_attribution_of(wh) -> DataFrame:
     """Position of each campaign touch on its deal and its first-, last-touch and even-split shares."""
     touches = (wh.core("campaign_influence").where(F.col("opportunity_id").isNotNull())
                .select(F.col("id").alias("influence_id"), "opportunity_id", "campaign_id", "created_date"))
     t = rank_in_group(touches, ["opportunity_id"], ["created_date", "influence_id"], "touch_number", "touches",
-                      rows_per_task)
+                      F.trunc("created_date", "month"))
     return t.select("influence_id", "opportunity_id", "campaign_id", "touch_number", "touches",
                     F.when(F.col("touch_number") == 1, 1.0).otherwise(0.0).alias("first_touch_share"),
                     F.when(F.col("touch_number") == F.col("touches"), 1.0).otherwise(0.0).alias("last_touch_share"),
@@ -388,22 +392,23 @@ def cascade_test_exclusion_of(wh, patterns=("hogwarts",)) -> DataFrame:
 
 
 def activity_attribution_of(wh) -> DataFrame:
-    """Link each task to deals: directly by what_id, otherwise through its contact's roles on deals.
+    """Link each task and meeting to published deals: by its related record, otherwise through its contact's roles.
 
-    One row per (task, deal) pair.  Tasks with a direct deal are linked to it
-    only; the others are linked to every deal on which their contact has a
-    role, which is the pair list the attribution is about.
+    One row per (activity, deal) pair.  Activities with a direct deal are linked
+    to it only; the others are linked to every deal on which their contact has a
+    role.
     """
     deals = wh.core("opportunity").select(F.col("id").alias("opportunity_id"))
-    tasks = wh.core("task").select(F.col("id").alias("task_id"), "who_id", "what_id")
-    direct = (tasks.join(deals, tasks.what_id == deals.opportunity_id, "inner")
-              .select("task_id", "opportunity_id", F.lit("direct").alias("link")))
-    roles = (wh.staged("opportunity_contact_role")
-             .where(F.col("contact_id").isNotNull() & F.col("opportunity_id").isNotNull())
+    activities = union_all([wh.core(kind).select(F.lit(kind).alias("activity"), F.col("id").alias("activity_id"),
+                                                 "who_id", F.col("what_id").alias("opportunity_id"))
+                            for kind in ("task", "event")])
+    pair = ["activity", "activity_id", "opportunity_id", "link"]
+    direct = activities.join(deals, "opportunity_id", "left_semi").withColumn("link", F.lit("direct")).select(pair)
+    roles = (wh.staged("opportunity_contact_role").join(deals, "opportunity_id", "left_semi")
+             .where(F.col("contact_id").isNotNull())
              .select(F.col("contact_id").alias("who_id"), "opportunity_id").distinct())
-    undirected = tasks.join(direct.select("task_id"), "task_id", "left_anti")
-    via_roles = (undirected.join(roles, "who_id", "inner")
-                 .select("task_id", "opportunity_id", F.lit("contact_role").alias("link")))
+    via_roles = (activities.drop("opportunity_id").join(direct, ["activity", "activity_id"], "left_anti")
+                 .join(roles, "who_id").withColumn("link", F.lit("contact_role")).select(pair))
     return direct.unionByName(via_roles).distinct()
 
 
@@ -790,14 +795,15 @@ GROUP BY m.period_id, m.end_date, iv.stage
 STAGE_CONVERSION_SQL = with_models(["stg_opportunity_field_history"], """,
 steps(step, stage) AS (VALUES (1, 'Prospecting'), (2, 'Discovery'), (3, 'Demo'), (4, 'Proposal'),
                               (5, 'Negotiation'), (6, 'Closed Won')),
-entered AS (SELECT DISTINCT h.opportunity_id, s.step FROM stg_opportunity_field_history h
-            JOIN steps s ON s.stage = h.new_value WHERE h.opportunity_id IS NOT NULL),
-furthest AS (SELECT opportunity_id, max(step) AS furthest FROM entered GROUP BY opportunity_id)
-SELECT s.stage, s.step, count(e.opportunity_id) AS entered,
-       count(CASE WHEN f.furthest > s.step THEN 1 END) AS advanced,
+changes AS (SELECT h.opportunity_id, s.step, (h.change_date, h.field_history_id) AS moment
+            FROM stg_opportunity_field_history h JOIN steps s ON s.stage = h.new_value
+            WHERE h.opportunity_id IS NOT NULL AND h.change_date IS NOT NULL),
+entered AS (SELECT opportunity_id, step, min(moment) AS moment FROM changes GROUP BY opportunity_id, step),
+moved AS (SELECT e.*, EXISTS (SELECT 1 FROM changes c WHERE c.opportunity_id = e.opportunity_id
+                              AND c.step > e.step AND c.moment > e.moment) AS advanced FROM entered e)
+SELECT s.stage, s.step, count(e.opportunity_id) AS entered, count(CASE WHEN e.advanced THEN 1 END) AS advanced,
        CASE WHEN count(e.opportunity_id) = 0 THEN NULL
-            ELSE CAST(count(CASE WHEN f.furthest > s.step THEN 1 END) AS DOUBLE) / count(e.opportunity_id) END
-       AS conversion_rate
-FROM steps s LEFT JOIN entered e ON e.step = s.step LEFT JOIN furthest f ON f.opportunity_id = e.opportunity_id
+            ELSE CAST(count(CASE WHEN e.advanced THEN 1 END) AS DOUBLE) / count(e.opportunity_id) END AS conversion_rate
+FROM steps s LEFT JOIN moved e ON e.step = s.step
 GROUP BY s.stage, s.step
 """)

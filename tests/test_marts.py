@@ -48,9 +48,6 @@ def test_hot_key_paths_match_sql(spark, sf01):
     from gtmforge.operators.joins import stage_as_of
     from gtmforge.plans.model import Warehouse
     wh = Warehouse(spark, sf01)
-    # Every deal counts as hot here, so the split paths run over the whole table.
-    assert_same(M.stage_intervals_of(wh, rows_per_task=1), sf01, M.STAGE_INTERVALS_SQL)
-    assert_same(M.campaign_attribution_of(wh, rows_per_task=1), sf01, M.CAMPAIGN_ATTRIBUTION_SQL)
     deals = wh.core("opportunity").select(M.F.col("id").alias("opportunity_id"))
     tasks = (wh.core("task").select(M.F.col("id").alias("task_id"), M.F.col("what_id").alias("opportunity_id"),
                                     M.F.col("created_date").alias("activity_at"))

@@ -170,14 +170,14 @@ def test_conditional_aggregates_and_having(spark):
     assert top == [5, 4]
 
 
-@pytest.mark.parametrize("rows_per_task", [1_000_000, 2, 0])
-def test_windows_split_hot_keys_exactly(spark, rows_per_task):
+@pytest.mark.parametrize("width", [1000, 2, 1])
+def test_windows_across_blocks(spark, width):
     from gtmforge.operators.windows import lead_in_group, rank_in_group
     rows = [("k1", i, f"r{i:02d}") for i in range(9)] + [("k2", 5, "a"), ("k2", 5, "b"), (None, 1, "n1"),
                                                           (None, 2, "n2"), ("k3", None, "z")]
     df = spark.createDataFrame(rows, "k string, t int, id string").repartition(4)
-    lead = {r.id: r.nxt for r in lead_in_group(df, ["k"], ["t", "id"], "id", "nxt", rows_per_task).collect()}
-    rank = {r.id: (r.rn, r.cnt) for r in rank_in_group(df, ["k"], ["t", "id"], "rn", "cnt", rows_per_task).collect()}
+    lead = {r.id: r.nxt for r in lead_in_group(df, ["k"], ["t", "id"], "id", "nxt", F.floor(F.col("t") / width)).collect()}
+    rank = {r.id: (r.rn, r.cnt) for r in rank_in_group(df, ["k"], ["t", "id"], "rn", "cnt", F.floor(F.col("t") / width)).collect()}
     groups = {}
     for k, t, i in rows:
         groups.setdefault(k, []).append((t if t is not None else 10**9, i))
@@ -188,3 +188,26 @@ def test_windows_split_hot_keys_exactly(spark, rows_per_task):
             exp_lead[i] = g[pos + 1][1] if pos + 1 < len(g) else None
             exp_rank[i] = (pos + 1, len(g))
     assert lead == exp_lead and rank == exp_rank
+
+
+def test_windows_on_one_large_key(spark):
+    """Two million changes of one deal, with columns that are not sorted by."""
+    from gtmforge.operators.windows import lead_in_group, rank_in_group
+    df = spark.range(2_000_000, numPartitions=8).select(
+        F.lit("deal").alias("k"), F.expr("timestamp_ntz'2024-01-01' + make_interval(0,0,0,0,0,0, (id * 7919) % 2000000 * 10)").alias("t"),
+        "id", F.concat(F.lit("stage"), F.col("id") % 7).alias("stage"))
+    month = F.trunc("t", "month")
+    lead = lead_in_group(df, ["k"], ["t", "id"], "id", "nxt", month)
+    # Multiplying by 7919 orders the rows, so each one's successor is known.
+    place = (F.col("id") * 7919) % 2_000_000
+    after = (F.col("nxt") * 7919) % 2_000_000
+    wrong = F.when(place == 1_999_999, F.col("nxt").isNotNull()).otherwise(~F.coalesce(after == place + 1, F.lit(False)))
+    assert lead.count() == 2_000_000 and lead.where(wrong).count() == 0
+    rank = rank_in_group(df, ["k"], ["t", "id"], "rn", "cnt", month)
+    assert rank.where((F.col("rn") == place + 1) & (F.col("cnt") == 2_000_000) & F.col("stage").isNotNull()).count() == 2_000_000
+
+
+def test_lookup_first_skips_null_values(spark):
+    first, second = (spark.createDataFrame(rows, "id string, name string") for rows in
+                     ([("x", None), ("y", "contact")], [("x", "lead"), ("y", "lead"), ("z", None)]))
+    assert {r.id: r.name for r in lookup_first([first, second]).collect()} == {"x": "lead", "y": "contact", "z": None}
