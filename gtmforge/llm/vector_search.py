@@ -48,8 +48,8 @@ def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """The positions of each vector's ``k`` nearest others."""
     k = min(k, len(vectors) - 1)
     squares, found = (vectors**2).sum(axis=1), []
-    for start in range(0, len(vectors), 1000):
-        block = vectors[start:start + 1000]
+    for start in range(0, len(vectors), 100):
+        block = vectors[start:start + 100]
         away = squares - 2 * block @ vectors.T
         away[np.arange(len(block)), np.arange(start, start + len(block))] = np.inf
         found.append(np.argpartition(away, max(k - 1, 0), axis=1)[:, :k])
