@@ -38,8 +38,8 @@ class TextEncoder:
         ids = self._ids
         new = list(set().union(*(p[1:] for p in pieces)).difference(ids))
         ids.update(zip(new, self._whole([w if w[:1] == "\n" else " " + w for w in new]), strict=True))
-        heads = self._whole([p[0] for p in pieces])
-        return [head + b"".join(map(ids.__getitem__, p[1:])) for head, p in zip(heads, pieces, strict=True)]
+        heads = iter(self._whole([p[0] for p in pieces if p[0]]))
+        return [(next(heads) if p[0] else b"") + b"".join(map(ids.__getitem__, p[1:])) for p in pieces]
 
     def _cut(self, text: str) -> list[str]:
         """The first piece, then those that follow a space or begin with a line feed."""

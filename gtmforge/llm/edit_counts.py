@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gtmforge.llm.byte_pairs import TextEncoder, encoder
 
 # Words in a leaf.
-RUN = 32
+RUN = 16
 
 
 def word_runs(text: str, run: int = RUN) -> list[str]:
@@ -142,8 +142,9 @@ def count_after_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
         names = ["text", "n_tokens_before", "n_tokens", "chars_encoded", "count_tree"]
         types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
         for batch in batches:
+            trees = (tree.values.to_numpy() for tree in batch.column("count_tree"))
             rows = [apply_edits(t or "", tree, edits or [], encoder(tokenizer))
-                    for t, tree, edits in zip(*(batch.column(c).to_pylist() for c in ("text", "count_tree", "edits")))]
+                    for t, tree, edits in zip(batch.column("text").to_pylist(), trees, batch.column("edits").to_pylist())]
             columns = list(zip(*rows)) or [[] for _ in names]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, types)], ["doc_id", *names])
     return docs.select(F.col("doc_id").cast("long"), "text", "count_tree", "edits").mapInArrow(
