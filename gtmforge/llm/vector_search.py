@@ -20,7 +20,7 @@ from gtmforge.llm.documents import table
 from gtmforge.session import cut_lineage
 
 # The index is fitted on at most so many vectors, chosen by a hash of their ids.
-MAX_SAMPLE = 10_000
+MAX_SAMPLE = 4_000
 MIN_PER_PART = 50
 # A query searches so many of the parts.  Vectors with clear clusters need fewer; these numbers
 # find over nine tenths of the neighbours even among nearly evenly spread ones.
@@ -157,8 +157,9 @@ def search(embeddings: DataFrame, is_query: Column, k: int = 10, max_sample: int
     its part, so no task grows with the largest part.
     """
     vectors = cut_lineage(usable(embeddings))
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).collect()
-    router = fit_router(np.array([r.vector for r in sample]) if sample else np.zeros((0, 1)))
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).select("vector").toArrow()["vector"]
+    router = fit_router(sample.combine_chunks().flatten().to_numpy().reshape(len(sample), -1) if len(sample)
+                        else np.zeros((0, 1)))
     filed = cut_lineage(file_vectors(vectors, router, 1))
     asked = cut_lineage(file_vectors(vectors.where(is_query), router, probes))
     parts = router.shape[1]
