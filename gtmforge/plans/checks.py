@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gtmforge.functions.columns import email_direction
+from gtmforge.functions.columns import EMAIL_DIRECTION_RULES, email_direction
 from gtmforge.operators import quality as Q
 from gtmforge.operators.aggregates import preview
 from gtmforge.operators.cleaning import matches
@@ -47,8 +47,8 @@ def opportunity_missing_in_raw(wh) -> DataFrame:
     return Q.relationships(wh.staged("opportunity"), "id", wh.raw("opportunity"), where=live).select("id")
 
 
-def declared_checks(wh, objects=C.CARRIED_OBJECTS) -> list[Q.Check]:
-    """The declared checks of the raw and staged tables of ``objects``."""
+def declared_checks(wh, objects=C.CARRIED_OBJECTS, mail_rules=EMAIL_DIRECTION_RULES) -> list[Q.Check]:
+    """The declared checks of the raw and staged tables of ``objects``, and of the rules that label mail tasks."""
     checks: list[Q.Check] = []
     # Required columns of raw tables beyond the key, per object.
     raw_required = {
@@ -80,7 +80,7 @@ def declared_checks(wh, objects=C.CARRIED_OBJECTS) -> list[Q.Check]:
         checks += [
             Q.KeyChecks(t, lambda: wh.staged("task"), "id"),
             Q.Check("accepted_values_stg_task_email_direction", t, "accepted_values",
-                    lambda: Q.accepted_values(wh.staged("task").withColumn("email_direction", email_direction()),
+                    lambda: Q.accepted_values(wh.staged("task").withColumn("email_direction", email_direction(mail_rules)),
                                               "email_direction", ACCEPTED_EMAIL_DIRECTIONS)),
         ]
     checks += _product_and_ad_checks(wh, objects)
@@ -163,22 +163,17 @@ def _product_and_ad_checks(wh, objects) -> list:
 # --- Audits
 
 def layer_counts(wh, objects=C.CARRIED_OBJECTS) -> DataFrame:
-    """Row counts per object in raw (soft deletes removed), staging and core.
-
-    A core table is a row-preserving projection of its staging table, so one
-    count of the staged rows serves both layers.
-    """
+    """Row counts per object in raw (soft deletes removed), staging and core, each counted in its own table."""
     def counts(obj):
         c = C.contract(obj)
         raw = wh.raw(obj)
         if C.SOFT_DELETE in raw.columns:
             raw = raw.where(~F.coalesce(F.col(C.SOFT_DELETE), F.lit(False)))
-        layers = "stack(2, 'staging', n, 'core', n)" if c.core_name else "stack(1, 'staging', n)"
-        return [raw.agg(F.count(F.lit(1)).alias("row_count"))
-                .select(F.lit(c.raw_name).alias("object"), F.lit("raw").alias("layer"), "row_count"),
-                wh.staged(obj).agg(F.count(F.lit(1)).alias("n"))
-                .selectExpr(f"'{c.raw_name}' AS object", f"{layers} AS (layer, row_count)")]
-    return union_all([f for pair in build_in_parallel(counts, objects) for f in pair])
+        layers = {"raw": raw, "staging": wh.staged(obj)} | ({"core": wh.core(obj)} if c.core_name else {})
+        return [df.agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.lit(c.raw_name).alias("object"), F.lit(layer).alias("layer"), "row_count")
+                for layer, df in layers.items()]
+    return union_all([f for frames in build_in_parallel(counts, objects) for f in frames])
 
 
 def null_profile(df: DataFrame, cols) -> DataFrame:

@@ -34,6 +34,12 @@ def resolve_contract(obj: str, extended: bool = False) -> C.Contract:
     return C.contract(obj)
 
 
+def table_name(contract: C.Contract, layer: str) -> str:
+    """The stored table's name; a contract that carries extra columns has a table of its own."""
+    return ((contract.core_name if layer == "core" else contract.staging_name)
+            + ("_extended" if contract.extension else ""))
+
+
 class Warehouse:
     """Staging and core tables computed from the raw replicas in ``raw_dir``."""
 
@@ -99,9 +105,9 @@ class StoredWarehouse:
         return read_table(self.spark, self.raw_dir, name)
 
     def staged(self, obj: str, extended: bool = False) -> DataFrame:
-        c = resolve_contract(obj, extended)
-        return read_model(self.spark, "staging", c.staging_name + ("_extended" if extended else ""), self.prefix)
+        name = table_name(resolve_contract(obj, extended), "staging")
+        return read_model(self.spark, "staging", name, self.prefix)
 
     def core(self, obj: str, extended: bool = False) -> DataFrame:
-        c = resolve_contract(obj, extended)
-        return read_model(self.spark, "core", c.core_name + ("_extended" if extended else ""), self.prefix)
+        name = table_name(resolve_contract(obj, extended), "core")
+        return read_model(self.spark, "core", name, self.prefix)

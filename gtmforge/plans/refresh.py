@@ -14,13 +14,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gtmforge.operators.layers import stage, to_core
+from gtmforge.operators.layers import stage
 from gtmforge.operators.setops import union_all
-from gtmforge.plans.model import DEFAULT_BUILT_AT, Warehouse
+from gtmforge.plans.build import write_core, write_staging
+from gtmforge.plans.model import DEFAULT_BUILT_AT, EXTENDED
 from gtmforge.sources import contracts as C
-from gtmforge.sources.descriptions import column_descriptions, table_description
-from gtmforge.sources.raw import raw_path
-from gtmforge.sources.warehouse import database, ensure_database, inventory, read_model, write_table
+from gtmforge.sources.raw import raw_path, read_raw
+from gtmforge.sources.warehouse import database, ensure_database, inventory
 
 
 def build_object(spark: SparkSession, raw_dir: str, contract: C.Contract, *, built_at: str | None = None,
@@ -28,29 +28,29 @@ def build_object(spark: SparkSession, raw_dir: str, contract: C.Contract, *, bui
                  raw: DataFrame | None = None) -> list[tuple[str, str]]:
     """Write one object's staging table, then its core table from the written staging table."""
     if raw is None:
-        raw = Warehouse(spark, raw_dir).raw(contract.obj)
+        raw = read_raw(spark, raw_dir, contract)
     staged = stage(raw, contract, rank_first=rank_first)
-    written = [("staging", write_table(
-        staged, "staging", contract.staging_name, description=table_description(contract, "staging"),
-        column_comments=column_descriptions(staged.columns), location=location, prefix=prefix))]
+    written = [("staging", write_staging(staged, contract, location=location, prefix=prefix))]
     if contract.core_name:
-        core = to_core(read_model(spark, "staging", contract.staging_name, prefix), contract, built_at)
-        written.append(("core", write_table(
-            core, "core", contract.core_name, description=table_description(contract, "core"),
-            column_comments=column_descriptions(core.columns), location=location, prefix=prefix)))
+        written.append(("core", write_core(spark, contract, built_at, location=location, prefix=prefix)))
     return written
 
 
 def refresh(spark: SparkSession, raw_dir: str, objects=C.CARRIED_OBJECTS, *, built_at: str | None = None,
             location: str | None = None, prefix: str = "", threads: int = 8,
-            rank_first: bool = False) -> DataFrame:
+            rank_first: bool = False, extended: bool = False) -> DataFrame:
     """Rebuild staging and core for ``objects``; returns (layer, table_name, row_count) per written table.
 
+    ``extended`` also builds the tables with extra columns that some reports
+    read, so that every report can run on the stored warehouse.
+
     The counts are read back from the written tables by distributed aggregates
     right after the build, so they describe what was stored; only the one-row
     count of each table reaches the driver.
     """
     contracts = [C.contract(o) for o in objects]
+    if extended:
+        contracts += [EXTENDED[o] for o in objects if o in EXTENDED]
     for layer in ("staging", "core"):
         ensure_database(spark, database(layer, prefix), location)
 

@@ -237,18 +237,28 @@ def member_context_report(wh) -> DataFrame:
                     "status"))
 
 
-def deals_for_account(wh, account_id: str) -> DataFrame:
+def deals_for_account_report(wh, account_id: str | None) -> DataFrame:
+    """All published deals of one account."""
     return wh.core("opportunity").where(F.col("account_id") == F.lit(account_id))
 
 
-def tasks_for_contact(wh, contact_id: str) -> DataFrame:
+def tasks_for_contact_report(wh, contact_id: str | None) -> DataFrame:
+    """All published tasks of one contact."""
     return wh.core("task").where(F.col("who_id") == F.lit(contact_id))
 
 
-def deals_for_owner(wh, user_id: str) -> DataFrame:
+def deals_for_owner_report(wh, user_id: str | None) -> DataFrame:
+    """All published deals owned by one user."""
     return wh.core("opportunity").where(F.col("owner_id") == F.lit(user_id))
 
 
+def busiest(rows: DataFrame, key: str) -> str | None:
+    """The value of ``key`` with the most rows (ties: the smallest), or None without any."""
+    top = (rows.where(F.col(key).isNotNull()).groupBy(key).count()
+           .orderBy(F.col("count").desc(), key).first())
+    return top[0] if top else None
+
+
 def converted_leads_report(wh) -> DataFrame:
     """Leads that were converted to a contact."""
     return wh.staged("lead", extended=True).where(F.col("converted_contact_id").isNotNull())
@@ -308,6 +318,25 @@ def campaigns_for_contact(spark: SparkSession, raw_dir: str) -> DataFrame:
     return campaigns_for_contact_report(Warehouse(spark, raw_dir), SAMPLE_CONTACT_ID)
 
 
+def deals_for_account(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The deals of the account that has the most."""
+    wh = Warehouse(spark, raw_dir)
+    return deals_for_account_report(wh, busiest(wh.core("opportunity"), "account_id"))
+
+
+def deals_for_owner(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The deals of the user who owns the most."""
+    wh = Warehouse(spark, raw_dir)
+    return deals_for_owner_report(wh, busiest(wh.core("opportunity"), "owner_id"))
+
+
+def tasks_for_contact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The tasks of the contact who has the most."""
+    wh = Warehouse(spark, raw_dir)
+    contacts = wh.core("contact").select(F.col("id").alias("who_id"))
+    return tasks_for_contact_report(wh, busiest(wh.core("task").join(contacts, "who_id", "left_semi"), "who_id"))
+
+
 def member_context(spark: SparkSession, raw_dir: str) -> DataFrame:
     return member_context_report(Warehouse(spark, raw_dir))
 
@@ -451,6 +480,24 @@ SELECT c.* FROM fct_campaign_member m JOIN dim_campaign c ON m.campaign_id = c.i
 WHERE m.contact_id = '{SAMPLE_CONTACT_ID}'
 """)
 
+DEALS_FOR_ACCOUNT_SQL = with_models(["fct_opportunity"], """
+SELECT * FROM fct_opportunity WHERE account_id = (
+  SELECT account_id FROM fct_opportunity WHERE account_id IS NOT NULL
+  GROUP BY account_id ORDER BY count(*) DESC, account_id LIMIT 1)
+""")
+
+DEALS_FOR_OWNER_SQL = with_models(["fct_opportunity"], """
+SELECT * FROM fct_opportunity WHERE owner_id = (
+  SELECT owner_id FROM fct_opportunity WHERE owner_id IS NOT NULL
+  GROUP BY owner_id ORDER BY count(*) DESC, owner_id LIMIT 1)
+""")
+
+TASKS_FOR_CONTACT_SQL = with_models(["fct_task", "dim_contact"], """
+SELECT * FROM fct_task WHERE who_id = (
+  SELECT who_id FROM fct_task WHERE who_id IN (SELECT id FROM dim_contact)
+  GROUP BY who_id ORDER BY count(*) DESC, who_id LIMIT 1)
+""")
+
 MEMBER_CONTEXT_SQL = with_models(["fct_campaign_member", "dim_campaign", "dim_contact"], """
 SELECT m.id AS member_id, m.campaign_id, c.name AS campaign_name, m.contact_id,
        p.name AS contact_name, p.email AS contact_email, m.status

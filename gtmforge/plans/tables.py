@@ -1,7 +1,9 @@
 """The staging and core tables, one function per published table.
 
-Each function takes a session and a folder of raw replicas and returns the
-table's DataFrame; ``refresh`` writes them.  Next to each table is a reference
+Each function takes a session and a folder of raw replicas, writes the table
+with its descriptions and returns the stored table.  A core table is built from
+its written staging table.  A later build of the same table replaces the files
+that an earlier returned DataFrame reads.  Next to each table is a reference
 query in plain SQL (standard window syntax, runnable on DuckDB over the raw
 replicas registered as views under their table names), written independently
 of the Spark plan so the two can be compared.
@@ -13,23 +15,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gtmforge.plans.model import DEFAULT_BUILT_AT, Warehouse, resolve_contract
+from gtmforge.plans.build import write_core, write_staging
+from gtmforge.plans.model import DEFAULT_BUILT_AT, Warehouse, resolve_contract, table_name
 from gtmforge.sources import contracts as C
 
 
 def _staged(obj: str, extended: bool = False) -> Callable[[SparkSession, str], DataFrame]:
+    contract = resolve_contract(obj, extended)
+
     def build(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return Warehouse(spark, raw_dir).staged(obj, extended)
-    build.__name__ = resolve_contract(obj, extended).staging_name + ("_extended" if extended else "")
-    build.__doc__ = f"Staging table for {obj}: {resolve_contract(obj, extended).description}"
+        return spark.table(write_staging(Warehouse(spark, raw_dir).staged(obj, extended), contract))
+    build.__name__ = table_name(contract, "staging")
+    build.__doc__ = f"Staging table for {obj}: {contract.description}"
     return build
 
 
-def _core(obj: str, extended: bool = False) -> Callable[[SparkSession, str], DataFrame]:
+def _core(obj: str) -> Callable[[SparkSession, str], DataFrame]:
+    contract = resolve_contract(obj)
+
     def build(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return Warehouse(spark, raw_dir).core(obj, extended)
-    build.__name__ = resolve_contract(obj, extended).core_name
-    build.__doc__ = f"Core table for {obj}: {resolve_contract(obj, extended).description}"
+        write_staging(Warehouse(spark, raw_dir).staged(obj), contract)
+        return spark.table(write_core(spark, contract, DEFAULT_BUILT_AT))
+    build.__name__ = table_name(contract, "core")
+    build.__doc__ = f"Core table for {obj}: {contract.description}"
     return build
 
 

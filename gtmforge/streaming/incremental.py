@@ -18,6 +18,7 @@ the same state, because the newest version always wins.
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from gtmforge.operators.cleaning import DEFAULT_TEST_PATTERNS, latest
 from gtmforge.operators.layers import apply_filters, project, stage
 from gtmforge.sources import contracts as C
+from gtmforge.sources.descriptions import column_descriptions, table_description
 from gtmforge.sources.raw import declared_schema
+from gtmforge.sources.warehouse import database, ensure_database, with_column_comments
 
 VERSION_COL = "state_version"
 
@@ -54,15 +57,20 @@ def staged_from_change_log(state: DataFrame, contract: C.Contract) -> DataFrame:
     return stage(state, contract, rank_first=True)
 
 
-def _version_path(dst: str, version: int) -> str:
-    return os.path.join(dst, f"{VERSION_COL}={version}")
+def _slot(dst: str, version: int) -> str:
+    """Two folders take turns, so the state before the newest one stays readable and no older one is kept."""
+    return os.path.join(dst, f"slot_{version % 2}")
+
+
+def newest_slot(spark: SparkSession, dst: str) -> str:
+    """The folder that holds the newest state written by ``refresh_stream``."""
+    newest = spark.read.parquet(os.path.join(dst, "slot_*")).agg(F.max(VERSION_COL)).first()[0]
+    return _slot(dst, newest or 0)
 
 
 def read_state(spark: SparkSession, dst: str) -> DataFrame:
-    """The newest complete state version written by ``refresh_stream``."""
-    versions = spark.read.parquet(dst)
-    newest = versions.agg(F.max(VERSION_COL)).first()[0]
-    return versions.where(F.col(VERSION_COL) == F.lit(newest)).drop(VERSION_COL)
+    """The newest complete state written by ``refresh_stream``."""
+    return spark.read.parquet(newest_slot(spark, dst)).drop(VERSION_COL)
 
 
 def refresh_stream(spark: SparkSession, src_dir: str, dst: str, contract: C.Contract, checkpoint: str,
@@ -70,7 +78,7 @@ def refresh_stream(spark: SparkSession, src_dir: str, dst: str, contract: C.Cont
     """Fold raw files arriving in ``src_dir`` into a staging state under ``dst``.
 
     Each micro-batch reads the state of the batch before it, folds its rows in
-    and writes the result as a new version named after the batch id, so a
+    and writes the result as a new version numbered by the batch id, so a
     replayed batch rewrites the same version with the same rows.  Runs until
     the files present now are processed (``availableNow``); the caller waits
     on the returned query.  No watermark is needed: ordering comes from the
@@ -88,10 +96,11 @@ def refresh_stream(spark: SparkSession, src_dir: str, dst: str, contract: C.Cont
             prev = spark.createDataFrame([], (declared_schema(contract) if rank_first
                                               else stage(spark.createDataFrame([], schema), contract).schema))
         else:
-            prev = spark.read.parquet(_version_path(dst, batch_id - 1))
+            prev = spark.read.parquet(_slot(dst, batch_id - 1))
         merged = (refresh_increment_change_log(prev, batch, contract) if rank_first
                   else refresh_increment(prev, batch, contract))
-        merged.select(*state_cols).write.mode("overwrite").parquet(_version_path(dst, batch_id))
+        (merged.select(*state_cols, F.lit(batch_id).alias(VERSION_COL))
+         .write.mode("overwrite").parquet(_slot(dst, batch_id)))
 
     return (source.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -117,3 +126,36 @@ def incremental_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Deals staged incrementally: the state before mid-2024 plus every version synced after it."""
     from gtmforge.sources.raw import read_raw
     return refresh_since(read_raw(spark, raw_dir, C.OPPORTUNITY), C.OPPORTUNITY)
+
+
+# Task columns that the stream's readers do not need: calendar and mail plug-in fields, and formulas on the viewer.
+UNREAD_TASK_COLUMNS = """
+child_record_c meeting_booked_source_c meeting_conversion_status_c_c prospect_persona_new_c prospect_seniority_c
+prospect_region_c sdr_quota_credit_c sdr_quota_credit_details_c booked_by_me_c booker_role_c
+weflow_weflow_calendar_event_data_c weflow_weflow_calendar_event_id_c weflow_weflow_calendar_original_event_id_c
+weflow_weflow_email_message_id_c weflow_weflow_email_original_message_id_c weflow_weflow_task_email_last_open_date_c
+weflow_weflow_task_email_open_count_c assigned_to_me_c assigned_to_role_c assignee_active_c
+assignee_weeks_in_business_c created_by_me_c created_by_role_c automated_renewal_notification_c
+""".split()
+
+
+def stream_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fold the task versions that arrived in ``raw_dir`` since the last run into a stored table.
+
+    State and progress lie beside the staging tables, apart for each source
+    folder, so a restart goes on where the last run stopped and a run without
+    new files changes nothing.  The table ``stg_task_stream`` has every staging
+    column and shows the newest state.
+    """
+    db, name = database("staging"), f"{C.TASK.staging_name}_stream"
+    ensure_database(spark, db)
+    home = (f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/"
+            f"{name}_{zlib.crc32(os.path.normpath(raw_dir).encode()):08x}")
+    refresh_stream(spark, os.path.join(raw_dir, f"{C.TASK.raw_name}*.parquet"), f"{home}/state", C.TASK,
+                   f"{home}/progress").awaitTermination()
+    state = with_column_comments(read_state(spark, f"{home}/state"), column_descriptions(C.TASK.staging_columns()))
+    # Dropping an external table removes its catalog entry only; the state stays.
+    spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
+    stored = spark.catalog.createTable(f"{db}.{name}", newest_slot(spark, f"{home}/state"), "parquet", state.schema,
+                                       table_description(C.TASK, "staging"))
+    return stored.drop(*UNREAD_TASK_COLUMNS)

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from gtmforge.plans import checks, marts, reports, tables
+from gtmforge.plans import checks, marts, reports
+from gtmforge.plans.model import Warehouse
 from gtmforge.sources import contracts as C
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -37,7 +38,7 @@ def test_no_python_or_cartesian_operators(spark, sf001, query):
 @pytest.mark.parametrize("obj", C.CARRIED_OBJECTS)
 def test_staging_is_one_shuffle_by_key_with_pruned_scan(spark, sf001, obj):
     c = C.contract(obj)
-    df = getattr(tables, c.staging_name)(spark, sf001)
+    df = Warehouse(spark, sf001).staged(obj)
     df.count()
     plan = df._jdf.queryExecution().executedPlan().toString()
     exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)

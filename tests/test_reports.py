@@ -20,6 +20,9 @@ CASES = [
     (R.activity_targets, R.ACTIVITY_TARGETS_SQL),
     (R.event_targets, R.EVENT_TARGETS_SQL),
     (R.campaigns_for_contact, R.CAMPAIGNS_FOR_CONTACT_SQL),
+    (R.deals_for_account, R.DEALS_FOR_ACCOUNT_SQL),
+    (R.deals_for_owner, R.DEALS_FOR_OWNER_SQL),
+    (R.tasks_for_contact, R.TASKS_FOR_CONTACT_SQL),
     (R.member_context, R.MEMBER_CONTEXT_SQL),
     (R.converted_leads, R.CONVERTED_LEADS_SQL),
 ]

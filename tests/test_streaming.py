@@ -63,3 +63,19 @@ def test_incremental_refresh_query_equals_staging(spark, sf01, odd_dir):
     from tests.oracle import assert_same
     for d in (sf01, odd_dir):
         assert_same(incremental_refresh(spark, d), d, STG_OPPORTUNITY_SQL)
+
+
+def test_stored_stream_goes_on_where_it_stopped(spark, sf001, tmp_path):
+    from gtmforge.sources.warehouse import read_model
+    from gtmforge.streaming.incremental import stream_refresh
+    raw = spark.read.parquet(f"{sf001}/crm_task.parquet")
+    seen = None
+    for i, part in enumerate(_batches(raw)):
+        part.write.parquet(str(tmp_path / f"crm_task_{i}.parquet"))
+        seen = part if seen is None else seen.unionByName(part)
+        stream_refresh(spark, str(tmp_path))
+        _same(read_model(spark, "staging", "stg_task_stream"), stage(seen, C.TASK))
+    files = read_model(spark, "staging", "stg_task_stream").inputFiles()
+    out = stream_refresh(spark, str(tmp_path))
+    assert out.inputFiles() == files
+    assert out.columns[:2] == ["id", "who_id"] and "child_record_c" not in out.columns
