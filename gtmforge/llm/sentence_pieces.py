@@ -9,8 +9,8 @@ rank, so two pieces may follow each other only if merging what they cover gives
 the same two.  Exactly one path keeps to that rule, and its ids are those of the
 SentencePiece library.
 
-Words are cut before spaces and around line feeds, which no piece spans.  Each
-task folds a word once and remembers its ids.
+Words are cut before spaces and line feeds, which no piece spans.  Each task
+folds a word once and remembers its ids.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -30,14 +30,29 @@ from sentencepiece import SentencePieceProcessor
 from gtmforge.llm.documents import table
 
 SPACE = "▁"
-_WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
+# What follows a space, further spaces included, or a line feed with what follows it.
+_WORD = re.compile(" ( *[^ \n]*)|(\n[^ \n]*)")
+
+
+class Remembered(dict):
+    """Values computed once for each key.  Long keys, which seldom repeat, are computed anew each time."""
+
+    def __init__(self, compute: Callable[[str], bytes], longest: int = 100):
+        super().__init__()
+        self.compute, self.longest = compute, longest
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.compute(key)
+        if len(key) <= self.longest:
+            self[key] = value
+        return value
 
 
 class PieceLattice:
     """The piece table of a byte-pair model with byte fallback, and the words folded so far.
 
-    At most ``max_words`` words, as many pairs and one batch are remembered; a full memory is
-    emptied, which changes no result.
+    About ``max_words`` words and as many pairs are remembered; a full memory is emptied
+    after the text at hand, which changes no result.
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
@@ -51,7 +66,7 @@ class PieceLattice:
         self.parts = {p: parts for p in self.ids if (parts := self._last_merge(p))}
         self.longest = max(map(len, self.parts))
         self.max_words = max_words
-        self.words: dict[str, bytes] = {}
+        self.words = Remembered(self.word_ids)
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
@@ -91,9 +106,9 @@ class PieceLattice:
 
     def fold(self, word: str) -> list[str]:
         """The pieces of a word: the one path through its lattice on which each may follow the last."""
-        last, parts, pairs = [""] * (len(word) + 1), self.parts, self.pairs
+        last, parts, pairs, longest = [""] * (len(word) + 1), self.parts, self.pairs, self.longest
         for end in range(1, len(word) + 1):
-            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+            for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
                 piece = word[start:end]
                 if piece in parts or start == end - 1:
                     pair = last[start], piece
@@ -109,19 +124,28 @@ class PieceLattice:
         return path[::-1]
 
     def word_ids(self, word: str) -> bytes:
-        ids = []
-        for piece in self.fold(word):
-            ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
+        """The ids of a word that begins with a line feed, or else of a space and the word."""
+        pieces = self.fold(word if word[:1] == "\n" else SPACE + word.replace(" ", SPACE))
+        ids = list(map(self.ids.get, pieces))
+        if None in ids:
+            ids = [i for p in pieces for i in ([self.ids[p]] if p in self.ids else map(self.bytes.get, p.encode()))]
         return array("I", ids).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit unsigned integers in the machine's byte order."""
-        cut = [_WORD.findall(f" {t}".replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.words) > self.max_words or len(self.pairs) > self.max_words:
-            self.words, self.pairs = {}, {}
-        for word in set().union(*cut).difference(self.words):
-            self.words[word] = self.word_ids(word)
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as 32-bit unsigned integers in the machine's byte order."""
+        if not text:
+            return b""
+        text = text.replace(SPACE, " ")
+        spaced = text.replace("\n", " \n")
+        if "  " in spaced or spaced[0] == " ":
+            words = [a or b for a, b in _WORD.findall(f" {text}")]
+        else:
+            words = spaced.split(" ")
+        ids = b"".join(map(self.words.__getitem__, words))
+        for memory in (self.words, self.pairs):
+            if len(memory) > self.max_words:
+                memory.clear()
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``encode``'s ids.  The sign for a space cannot be told from one and comes back as a space."""
@@ -150,7 +174,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                coded = lattice(model).encode(part.column("text").fill_null("").to_pylist())
+                coded = [lattice(model).encode(text) for text in part.column("text").fill_null("").to_pylist()]
                 lengths = np.array([len(c) // 4 for c in coded], np.int32)
                 ids = pa.ListArray.from_arrays(np.concatenate([[0], lengths.cumsum()]).astype(np.int32),
                                                pa.array(np.frombuffer(b"".join(coded), np.int32)))

@@ -16,7 +16,7 @@ LATTICE = PieceLattice(model_path(), max_words=50)
 @settings(deadline=None, max_examples=400)
 @given(st.one_of(st.text(alphabet="aehinorst  \n.", max_size=60), st.text(alphabet="ab é日𝔸\t▁\0", max_size=30)))
 def test_same_ids_as_the_library(text):
-    ids = np.frombuffer(LATTICE.encode([text])[0], np.uint32).tolist()
+    ids = np.frombuffer(LATTICE.encode(text), np.uint32).tolist()
     assert ids == LIBRARY.encode(text)
     assert LATTICE.decode(ids) == text.replace("▁", " ")
 
