@@ -2,9 +2,10 @@
 
 Every element of a page gets a density: its characters per tag, adjusted for
 the share that lies in links.  Text is dense and menus are not.  The element
-whose children's densities add up to the most holds the article.  The least
-density on the path from there up to the body is the threshold: paragraphs and
-sections beside that path belong to the article too if they reach it.
+whose children's densities add up to the most holds the article.  What stands
+beside the path from there up to the body belongs to the article too, however
+short it is, unless most of it is linked or it is a scrap outside the article
+element.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 from math import e, log
 
 import pyarrow as pa
@@ -33,7 +35,10 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 BLOCKS = set("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
-PROSE = set("p h1 h2 h3 h4 h5 h6 pre blockquote figure".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set("p pre blockquote figure".split())
+# Text of fewer characters in no paragraph and under no heading, such as a site's name or a copyright line.
+SCRAP = 80
 # What an opening tag closes when it is still open, up to the nearest of the second set.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -47,12 +52,14 @@ signup skip social sponsor sponsored subscribe toolbar widget""".split())
 
 
 class Element:
-    __slots__ = ("name", "parent", "children", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "children", "chars", "link_chars", "tags", "link_tags", "density", "total",
+                 "headed")
 
     def __init__(self, name: str, parent: Element | None):
         self.name, self.parent, self.children = name, parent, []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
+        self.headed = name in HEADINGS
 
 
 def is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
@@ -147,6 +154,7 @@ def measure(root: Element) -> list[Element]:
             above.link_chars += element.link_chars
             above.tags += element.tags + 1
             above.link_tags += element.link_tags
+            above.headed |= element.headed
     share = root.link_chars / max(root.chars, 1)
     for element in reversed(elements):
         chars, links = element.chars, max(element.link_chars, 1)
@@ -160,19 +168,34 @@ def measure(root: Element) -> list[Element]:
     return elements
 
 
-def article(root: Element) -> list[Element]:
-    """The parts of the article in page order: the densest subtree, and what is as dense beside its path."""
+def article(root: Element) -> Element:
+    """The page cut down to its article: the densest subtree, and what belongs to it beside its path."""
     elements = measure(root)
     holders = {x.parent for x in elements if x.name in BLOCKS and x.parent is not None} or {root}
     densest = max((x for x in elements if x in holders), key=lambda x: x.total)
     path = [densest]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    threshold = min(x.density for x in path)
-    beside = {c for outer in path[1:] for c in outer.children
-              if isinstance(c, Element) and c.density >= threshold and (c in holders or c.name in PROSE)}
-    parts = beside.difference(path) | {densest}
-    return [x for x in elements if x in parts]
+    threshold, on_path, inside = min(x.density for x in path), set(path), False
+
+    def block(child: Element | str) -> Element | None:
+        """The child if it stands alone; texts and elements within a line are judged together."""
+        alone = isinstance(child, Element) and (child.name in BLOCKS or child in holders or child in on_path)
+        return child if alone else None
+
+    def belongs(element: Element | None, part: list[Element | str]) -> bool:
+        if element is not None and (element.density >= threshold or inside and element.name in HEADINGS):
+            return True
+        chars = sum(len(c.strip()) if isinstance(c, str) else c.chars for c in part)
+        linked = sum(c.link_chars for c in part if isinstance(c, Element))
+        return 2 * linked < chars and (
+            inside or chars >= SCRAP or element is not None and (element.headed or element.name in PROSE))
+
+    for outer in reversed(path[1:]):
+        inside = inside or outer.name in ("article", "main")
+        parts = [(element, list(part)) for element, part in groupby(outer.children, block)]
+        outer.children = [c for element, part in parts if element in on_path or belongs(element, part) for c in part]
+    return root
 
 
 def blocks(element: Element) -> Iterator[str]:
@@ -198,7 +221,7 @@ def blocks(element: Element) -> Iterator[str]:
 
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks parted by an empty line; empty for null and for pages without one."""
-    return "\n\n".join(line for part in article(parse(html or "")) for line in blocks(part))
+    return "\n\n".join(blocks(article(parse(html or ""))))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

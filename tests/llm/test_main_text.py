@@ -26,6 +26,30 @@ PAGES = {
 }
 
 
+LONG = "x" * 300
+FIVE = f"<p>{LONG}</p>" * 5
+SHORT = f"<p>{'s' * 100}</p>" * 5
+BESIDE = {
+    "title": (f"<article><h1>{'t' * 60}</h1><div>{FIVE}</div></article>", ["t" * 60, *[LONG] * 5]),
+    "linked title": (f"<article><h1><a href=x>Title</a></h1><div>{FIVE}</div></article>", ["Title", *[LONG] * 5]),
+    "lead": (f"<article><p>{'l' * 200}</p><div>{FIVE}</div></article>", ["l" * 200, *[LONG] * 5]),
+    "no article element": (f"<div><h1>Title</h1><p>Lead</p><div>{FIVE}</div></div>", ["Title", "Lead", *[LONG] * 5]),
+    "long and short section": (f"<section>{FIVE}</section><section><p>{LONG}</p></section>", [LONG] * 6),
+    "section of short paragraphs": (f"<section>{FIVE}</section><section>{SHORT}</section>",
+                                    [*[LONG] * 5, *["s" * 100] * 5]),
+    "text in no paragraph": (f"<article>See <a href=x>this</a> first.<div>By A</div><div>{FIVE}</div></article>",
+                             ["See this first.", "By A", *[LONG] * 5]),
+    "links": (f"<article><div>{FIVE}</div><ul><li><a href=x>more</a></ul><a href=y>next</a> |</article>", [LONG] * 5),
+    "scraps outside": (f"<div>Site</div><main><div>{FIVE}</div></main><div><div>(c) Site</div></div>", [LONG] * 5),
+}
+
+
+@pytest.mark.parametrize("name", BESIDE)
+def test_parts_beside_the_densest_element(name):
+    html, lines = BESIDE[name]
+    assert main_text(html) == "\n\n".join(lines)
+
+
 @pytest.mark.parametrize("html", PAGES)
 def test_pages(html):
     assert main_text(html) == PAGES[html]
