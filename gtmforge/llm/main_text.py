@@ -28,7 +28,8 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 _SPACE = re.compile(r"\s+")
-_LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_LABEL = re.compile(
+    r"\b(?P<key>class|id|role)\s*=\s*(?:\"(?P<double>[^\"]*)\"|'(?P<single>[^']*)'|(?P<bare>[^\s\"'>]+))", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end a run of text; all others stand within it.
@@ -53,22 +54,34 @@ signup skip social sponsor sponsored subscribe toolbar widget""".split())
 
 class Element:
     __slots__ = ("name", "parent", "children", "chars", "link_chars", "tags", "link_tags", "density", "total",
-                 "headed")
+                 "headed", "doubtful")
 
     def __init__(self, name: str, parent: Element | None):
         self.name, self.parent, self.children = name, parent, []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
-        self.headed = name in HEADINGS
+        self.headed, self.doubtful = name in HEADINGS, False
 
 
-def is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
+def is_furniture(name: str, attributes: str, inside_article: bool) -> bool | None:
+    """Whether an element is page furniture; None if that depends on what it holds.
+
+    Labels within an article also speak of its topics and parts: ids made from
+    headings, or an entry's header.  There only a whole label counts by itself.
+    """
     if name in FURNITURE or (name == "header" and not inside_article):
         return True
     if name in ("html", "body", "article", "main") or "=" not in attributes:
         return False
-    labels = " ".join("".join(m) for m in _LABEL.findall(attributes)).lower()
-    return not FURNITURE_LABELS.isdisjoint(re.split(r"[^a-z]+", labels))
+    labels = [(m["key"].lower(), (m["double"] or m["single"] or m["bare"] or "").lower()) for m in _LABEL.finditer(attributes)]
+    if FURNITURE_LABELS.isdisjoint(re.split(r"[^a-z]+", " ".join(value for _, value in labels))):
+        return False
+    if not inside_article and name not in HEADINGS:
+        return True
+    whole = {v for key, value in labels if key != "id" or name not in HEADINGS for v in value.split()}
+    if not FURNITURE_LABELS.isdisjoint(whole - {"header"}):
+        return True
+    return None if name in BLOCKS and name not in HEADINGS else False
 
 
 def parse(html: str) -> Element:
@@ -124,9 +137,12 @@ def parse(html: str) -> Element:
             continue
         at = element
         still_open[name] += 1
-        if skipped is None and is_furniture(name, token["attributes"], still_open["article"] + still_open["main"] > 0):
-            skipped = element
-            element.parent.children.pop()
+        if skipped is None:
+            furniture = is_furniture(name, token["attributes"], still_open["article"] + still_open["main"] > 0)
+            element.doubtful = furniture is None
+            if furniture:
+                skipped = element
+                element.parent.children.pop()
     text(html[position:])
     return root
 
@@ -142,19 +158,29 @@ def in_order(root: Element) -> list[Element]:
 
 
 def measure(root: Element) -> list[Element]:
-    """Set each element's density and the sum of its children's."""
-    elements = in_order(root)
+    """Set each element's density and the sum of its children's.
+
+    Doubtful elements that are mostly links, or scraps without a heading, are
+    furniture and taken out.
+    """
+    elements, removed = in_order(root), set()
     for element in reversed(elements):
         element.chars += sum(len(c.strip()) for c in element.children if isinstance(c, str))
         if element.name == "a":
             element.link_chars, element.link_tags = element.chars, element.tags + 1
-        if element.parent is not None:
+        if element.doubtful and (2 * element.link_chars >= element.chars or element.chars < SCRAP and not element.headed):
+            removed.add(element)
+        elif element.parent is not None:
             above = element.parent
             above.chars += element.chars
             above.link_chars += element.link_chars
             above.tags += element.tags + 1
             above.link_tags += element.link_tags
             above.headed |= element.headed
+    if removed:
+        for outer in {x.parent for x in removed}:
+            outer.children = [c for c in outer.children if c not in removed]
+        elements = in_order(root)
     share = root.link_chars / max(root.chars, 1)
     for element in reversed(elements):
         chars, links = element.chars, max(element.link_chars, 1)

@@ -44,6 +44,27 @@ BESIDE = {
 }
 
 
+LABELLED = {
+    "section": (f"<article><p>{LONG}</p><section id='related-work'><h2>Related work</h2><p>Some.</p></section></article>",
+                [LONG, "Related work", "Some."]),
+    "long part without heading": (f"<main><p>{LONG}</p><div class=social-history>{FIVE}</div></main>", [LONG] * 6),
+    "heading": (f"<article><h2 id=social-history>One</h2>{FIVE}<h2 id='advertising'>Two</h2>{FIVE}</article>",
+                ["One", *[LONG] * 5, "Two", *[LONG] * 5]),
+    "heading outside": (f"<div><h2 id=advertising>One</h2>{FIVE}</div>", ["One", *[LONG] * 5]),
+    "header": (f"<article><div class='entry-header'><h1>Title</h1></div><div>{FIVE}</div></article>", ["Title", *[LONG] * 5]),
+    "within a line": ("<article><p>an <span class='ad-hoc'>ad hoc</span> test</article>", ["an ad hoc test"]),
+    "furniture": (f"<article>{FIVE}<div class='share-bar'>Share this</div><div class='x related'><p>{LONG}</p></div>"
+                  f"<div class='related-posts'><h3>More</h3><a href=x>{LONG}</a></div></article>", [LONG] * 5),
+    "furniture outside": (f"<div class='site-footer'><p>{LONG}</p></div><main>{FIVE}</main>", [LONG] * 5),
+}
+
+
+@pytest.mark.parametrize("name", LABELLED)
+def test_labels_that_name_furniture(name):
+    html, lines = LABELLED[name]
+    assert main_text(html) == "\n\n".join(lines)
+
+
 @pytest.mark.parametrize("name", BESIDE)
 def test_parts_beside_the_densest_element(name):
     html, lines = BESIDE[name]
