@@ -52,9 +52,9 @@ def mix(docs: DataFrame, seed: int = 0, blocks: int = 4096, **how) -> DataFrame:
     ``size`` is the text's number of words, 0 for null, ``target`` the words
     that its source gives to the mix and ``taken`` those that it gives itself,
     repeats counted.  Documents of a source stand in the order of a seeded hash;
-    those within the target's last, partial repetition are taken once more, the
-    one across its end in part, so a source's ``taken`` add up to its target in
-    whole words.  Places in that order come from sums over hash ranges
+    those within the target's last, partial repetition are taken once more.  The
+    one across its end is taken whole or not at all, whichever brings the source
+    nearer to its target, so ``taken`` is always a multiple of ``size``.  Places in that order come from sums over hash ranges
     (``blocks`` a source), so no task needs all rows of a source.  Rows alike
     in ``doc_id`` and text may stand in either order.  Other columns are ignored.
     """
@@ -72,7 +72,7 @@ def mix(docs: DataFrame, seed: int = 0, blocks: int = 4096, **how) -> DataFrame:
               .withColumn("before", F.col("start") + F.col("end") - F.col("size")))
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     partial = F.round("target").cast("long") - whole * F.col("source_size")
-    once_more = F.greatest(F.lit(0), F.least("size", partial - F.col("before")))
+    once_more = F.when((partial - F.col("before")) * 2 >= F.col("size"), F.col("size")).otherwise(0)
     return placed.select("doc_id", "text_hash", "size", "source_size", "target",
                          (whole * F.col("size") + once_more).cast("long").alias("taken"))
 
@@ -85,26 +85,21 @@ def _with(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
 
 
 def repeated(docs: DataFrame, **how) -> DataFrame:
-    """The mix itself: rows of ``docs`` as often as they are taken, a part as the text's first words.
+    """The mix itself: rows of ``docs`` as often as they are taken, always whole.
 
-    ``n_chars``, if there, is that of the new text.  A row without words is
-    never taken.
+    A row without words is never taken.
     """
-    taken = (mix(docs, **how).groupBy("doc_id", "text_hash").agg(F.max("size").alias("size"), F.sum("taken").alias("taken"),
-                                                                F.count("*").alias("rows")))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"))
-    # Rows alike in id and text share what they give; each gives an equal part.
-    words = F.col("taken") / F.col("rows")
-    joined = rows.join(taken, rows["row_id"].eqNullSafe(taken["doc_id"]) & (rows["row_hash"] == taken["text_hash"]))
-    copies = joined.where("taken > 0").select(
-        "row", "size", words.cast("long").alias("words")).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("words") / F.col("size")).cast("int"))))
-    part = F.col("words") - (F.col("copy") - 1) * F.col("size")
-    pieces = F.regexp_extract_all("row.text", F.lit(f"([{SPACES}]*[^{SPACES}]+)"))
-    text = F.when(part >= F.col("size"), F.col("row.text")).otherwise(
-        F.array_join(F.slice(pieces, F.lit(1), part.cast("int")), ""))
-    new = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return copies.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    taken = (mix(docs, **how).groupBy(row_id.alias("taken_id"), F.col("text_hash").alias("taken_hash"))
+             .agg(F.max("size").alias("size"), F.sum("taken").alias("taken"), F.count("*").alias("rows"))
+             .where("taken > 0").withColumn("copies", F.expr("taken div size")))
+    rows = docs.select(F.struct("*").alias("row"), row_id.alias("row_id"), F.xxhash64("text").alias("row_hash"))
+    joined = rows.join(taken, (rows["row_id"] == taken["taken_id"]) & (rows["row_hash"] == taken["taken_hash"]))
+    # Rows alike in id and text share their copies; the first ones give what cannot be shared evenly.
+    place = F.row_number().over(Window.partitionBy("row_id", "row_hash").orderBy("row_id"))
+    own = F.expr("copies div rows + int(place <= copies % rows)").cast("int")
+    return (joined.withColumn("place", place).select("row", F.explode(F.array_repeat(F.lit(0), own)))
+            .select("row.*"))
 
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
