@@ -1,8 +1,7 @@
 """A quality classifier on random-indexing word vectors.
 
 Every word form has a fixed random vector, and a word's vector is the sum of
-those of its neighbours in the training texts, so words used alike lie close
-together.  Words are also seen by the shape of their ending (letters, capitals,
+those of its neighbours in all texts, so words used alike lie close together.  Words are also seen by the shape of their ending (letters, capitals,
 digits, marks), which speaks for words that training has not met.  A document is
 the mean of its words' vectors; a small network turns it into a probability,
 whose temperature is set on documents left out of the network's training.
@@ -24,7 +23,7 @@ from gtmforge.session import cut_lineage
 
 # Rows of the word-vector table; words share them by their hash.
 WORD_ROWS, SHAPE_ROWS, DIMENSIONS = 2**14, 2**10, 64
-# At most so many labelled documents are used for training, chosen by a hash of their ids.
+# The network is trained on at most so many labelled documents, chosen by a hash of their ids.
 MAX_LABELLED = 8_000
 TRAINING_PARTS = 16
 KEEP_FROM = 0.3
@@ -65,6 +64,37 @@ def context_sums(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
     return sums
 
 
+def word_vectors(docs: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """The context sums over the texts of all ``docs``, each scaled to length one.
+
+    Every task adds up its own texts; these sums are dealt out by table row and
+    added up on the executors, so the driver gets each row once.
+    """
+    def as_rows(sums: np.ndarray) -> pa.RecordBatch:
+        met = np.flatnonzero(sums.any(axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(met, pa.int64()), pa.array([sums[i].tobytes() for i in met], pa.binary())],
+                                          ["row", "sums"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(vectors.shape, np.int64)
+        for batch in batches:
+            sums += context_sums(texts_as_bytes(batch), vectors).astype(np.int64)
+        yield as_rows(sums)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(vectors.shape, np.int64)
+        for batch in batches:
+            parts = np.frombuffer(b"".join(batch.column("sums").to_pylist()), np.int64)
+            np.add.at(sums, batch.column("row").to_numpy(), parts.reshape(-1, DIMENSIONS))
+        yield as_rows(sums)
+
+    found = np.zeros(vectors.shape, np.float32)
+    for r in (docs.select("text").mapInArrow(count, "row long, sums binary").repartition(TRAINING_PARTS, "row")
+              .mapInArrow(add, "row long, sums binary").collect()):
+        found[r.row] = np.frombuffer(r.sums, np.int64)
+    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-6)
+
+
 def pooled(text: bytes, vectors: np.ndarray) -> np.ndarray:
     """The mean vectors of a text's words and of their endings, then the number of words."""
     rows, ends = word_rows(text)
@@ -147,8 +177,9 @@ def held_out() -> Column:
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
-    """Train on the labelled documents outside the held-out fifth, at most ``max_labelled`` of them.
+    """Learn word vectors from all ``docs``, and the network from labelled ones outside the held-out fifth.
 
+    At most ``max_labelled`` documents train the network.
     The chosen labels are few enough to broadcast, so the texts are not shuffled.
     Labels without an id or quality are left out.  Without any labels, every
     text gets a score of one half.
@@ -158,15 +189,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MA
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     texts = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
                         .repartition(TRAINING_PARTS))
-    vectors = random_vectors()
-
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum((context_sums(texts_as_bytes(b), vectors) for b in batches), np.zeros_like(vectors))
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], ["sums"])
-
-    found = sum(np.frombuffer(r.sums, np.float32).reshape(vectors.shape)
-                for r in texts.mapInArrow(contexts, "sums binary").toLocalIterator())
-    found = found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-6)
+    found = word_vectors(docs, random_vectors())
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gtmforge.llm.divergence import base_counts, distance, keep_by_rules, quality_verdicts
-from gtmforge.llm.quality_model import document_scores, fit_quality_model, keep_good, score_documents
+from gtmforge.llm.quality_model import (context_sums, document_scores, fit_quality_model, keep_good, random_vectors,
+                                       score_documents, word_rows)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -60,6 +61,16 @@ def test_scores_of_held_out_documents(spark, sf01, tables):
     assert np.mean([g >= 0.3 for g in good]) > 0.95
 
 
+def test_words_of_all_documents_have_vectors(spark):
+    texts = ["one two three", "four five four six", "six one"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    labels = spark.createDataFrame([(1, 1), (3, 0)], "doc_id long, quality int")
+    found = fit_quality_model(docs, labels, max_labelled=1).vectors
+    sums = context_sums([t.encode() for t in texts], random_vectors())
+    assert all(found[row].any() for row in word_rows(b"one two three four five six")[0])
+    assert np.allclose(found, sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-6))
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None), (1, None, "en"), (1, "", None), (2, "word " * 60_000, "xx"), (2, "word " * 60_000, "xx")]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, lang string, kept string")
