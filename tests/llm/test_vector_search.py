@@ -23,7 +23,7 @@ def test_recall_on_given_vectors(spark, sf01):
     assert len(found.keys() & expected.keys()) >= 0.9 * len(expected)
 
 
-@pytest.mark.parametrize("limits", [{}, {"block_vectors": 300, "block_queries": 3}])
+@pytest.mark.parametrize("limits", [{}, {"block_vectors": 300, "block_queries": 3}, {"max_sample": 800}])
 def test_recall_on_spread_vectors(spark, limits):
     points = np.random.default_rng(3).normal(size=(3000, 16))
     points[:1000] = points[0] + 0.001 * points[:1000]  # a third lies close together
