@@ -19,7 +19,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -149,9 +149,13 @@ class PieceLattice:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``encode``'s ids.  The sign for a space cannot be told from one and comes back as a space."""
+        return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace")[1:]
+
+    @cached_property
+    def spelled(self) -> list[bytes]:
+        """What each id stands for in a text."""
         values = {i: bytes([b]) for b, i in self.bytes.items()}
-        text = b"".join(values[i] if i in values else self.pieces[i].replace(SPACE, " ").encode() for i in ids)
-        return text.decode(errors="replace")[1:]
+        return [values[i] if i in values else piece.replace(SPACE, " ").encode() for i, piece in enumerate(self.pieces)]
 
 
 @cache
@@ -165,22 +169,28 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, decode: bool = False) -> DataFrame:
     """``doc_id, ids, n_pieces`` for every row of ``doc_id, text``.
 
+    With ``decode`` the ids are also turned back, and ``restored`` tells whether they gave the same text.
     A null or empty text has no ids.  Rows repeat as given; other columns are ignored.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                coded = [lattice(model).encode(text) for text in part.column("text").fill_null("").to_pylist()]
+                texts = part.column("text").fill_null("").to_pylist()
+                coded = [lattice(model).encode(text) for text in texts]
                 lengths = np.array([len(c) // 4 for c in coded], np.int32)
                 ids = pa.ListArray.from_arrays(np.concatenate([[0], lengths.cumsum()]).astype(np.int32),
                                                pa.array(np.frombuffer(b"".join(coded), np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(lengths)],
-                                                 ["doc_id", "ids", "n_pieces"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, ids array<int>, n_pieces int")
+                columns = {"doc_id": part.column("doc_id"), "ids": ids, "n_pieces": pa.array(lengths)}
+                if decode:
+                    columns["restored"] = pa.array([lattice(model).decode(array("I", c)) == text
+                                                    for c, text in zip(coded, texts, strict=True)], pa.bool_())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        read, "doc_id long, ids array<int>, n_pieces int" + ", restored boolean" * decode)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -193,5 +203,5 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The piece ids of every row of ``documents``."""
-    return encode_pieces(table(spark, folder, "documents"), model_path())
+    """The piece ids of every row of ``documents``, and whether they give its text again."""
+    return encode_pieces(table(spark, folder, "documents"), model_path(), decode=True)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from gtmforge.llm.sentence_pieces import PieceLattice, decode_pieces, encode_pieces, model_path
+from gtmforge.llm.sentence_pieces import PieceLattice, decode_pieces, document_pieces, encode_pieces, model_path
 
 LIBRARY = SentencePieceProcessor(model_file=model_path())
 LATTICE = PieceLattice(model_path(), max_words=50)
@@ -35,3 +35,14 @@ def test_odd_rows(spark):
     found = [(r.doc_id, r.n_pieces == len(r.ids), r.n_pieces > 0) for r in encode_pieces(docs, model_path()).collect()]
     assert sorted(found, key=str) == sorted([(d, True, bool(t)) for d, t in rows], key=str)
     assert encode_pieces(docs.limit(0), model_path()).count() == 0
+
+
+def test_documents_come_back_from_their_ids(spark, sf01):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
+    rows = document_pieces(spark, sf01).collect()
+    assert len(rows) == len(texts) and all(r.restored == ("\u2581" not in texts[r.doc_id]) for r in rows)
+
+
+def test_a_text_that_changes_is_reported(spark):
+    docs = spark.createDataFrame([(1, "a\u2581b"), (2, " a  b\n"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id: r.restored for r in encode_pieces(docs, model_path(), decode=True).collect()} == {1: False, 2: True, 3: True}
