@@ -8,7 +8,7 @@ so nothing but a small table of counts ever reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,7 +123,8 @@ class KeyChecks:
 
     Rows are first counted per key value with partial aggregation, then the
     per-key counts are summed, so the whole group of checks costs one shuffle
-    of at most one row per key and map task.
+    of at most one row per key and map task.  ``kinds`` limits the group to its
+    unique or its not-null checks; the latter alone need no shuffle.
     """
 
     table: str
@@ -131,35 +132,63 @@ class KeyChecks:
     key: str = "id"
     not_null: tuple[str, ...] = ()
     severity: str = "error"
-    kind: str = "key"
+    kinds: tuple[str, ...] = ("not_null", "unique")
+
+    @property
+    def kind(self) -> str:
+        return self.kinds[0] if len(self.kinds) == 1 else "key"
 
     def summary(self) -> DataFrame:
         df = self.frame()
-        k = F.col(self.key)
-        per_key = df.groupBy(self.key).agg(
-            F.count(F.lit(1)).alias("__rows"),
-            *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"__n{i}") for i, c in enumerate(self.not_null)])
-        totals = per_key.agg(
-            F.coalesce(F.sum(F.when(k.isNull(), F.col("__rows"))), F.lit(0)).alias("__key_null"),
-            F.count(F.when(k.isNotNull() & (F.col("__rows") > 1), 1)).alias("__key_dup"),
-            *[F.coalesce(F.sum(f"__n{i}"), F.lit(0)).alias(f"__n{i}") for i in range(len(self.not_null))])
-        rows = [(f"not_null_{self.table}_{self.key}", "not_null", "__key_null"),
-                (f"unique_{self.table}_{self.key}", "unique", "__key_dup")]
-        rows += [(f"not_null_{self.table}_{c}", "not_null", f"__n{i}") for i, c in enumerate(self.not_null)]
+        required = (self.key, *self.not_null) if "not_null" in self.kinds else ()
+        nulls = [F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(required)]
+        rows = [(f"not_null_{self.table}_{c}", "not_null", f"__n{i}") for i, c in enumerate(required)]
+        if "unique" in self.kinds:
+            rows.append((f"unique_{self.table}_{self.key}", "unique", "__repeated"))
+            per_key = df.groupBy(self.key).agg(F.count(F.lit(1)).alias("__rows"), *nulls)
+            totals = per_key.agg(F.count_if(F.col(self.key).isNotNull() & (F.col("__rows") > 1)).alias("__repeated"),
+                                 *[F.coalesce(F.sum(f"__n{i}"), F.lit(0)).alias(f"__n{i}") for i in range(len(nulls))])
+        else:
+            totals = df.agg(*nulls)
         parts = ", ".join(f"'{name}', '{kind}', CAST({col} AS BIGINT)" for name, kind, col in rows)
         return totals.selectExpr(f"stack({len(rows)}, {parts}) AS (check_name, kind, failures)").select(
             "check_name", F.lit(self.table).alias("table_name"), "kind", F.lit(self.severity).alias("severity"),
             "failures")
 
 
-def run_checks(checks: Sequence, select: Callable | None = None) -> DataFrame:
+def choose_checks(checks: Sequence, select: Callable | None = None, kinds: Sequence[str] | None = None) -> list:
+    """The checks of the given kinds for which ``select`` is true; a group keeps its matching part.
+
+    ``select`` sees each kind of a group by itself, so ``lambda c: c.kind == "unique"`` works
+    on groups too.  A kind that no check has is an error.
+    """
+    single = [(c, replace(c, kinds=(k,))) for c in checks if isinstance(c, KeyChecks) for k in c.kinds]
+    single += [(c, c) for c in checks if not isinstance(c, KeyChecks)]
+    known = {part.kind for _, part in single}
+    unknown = set(kinds or ()) - known
+    if unknown:
+        raise ValueError(f"no check is of kind {', '.join(sorted(unknown))}; kinds are {', '.join(sorted(known))}")
+    kept = [(c, part) for c, part in single if (kinds is None or part.kind in kinds) and (select is None or select(part))]
+    chosen = []
+    for c in checks:
+        parts = [part for group, part in kept if group is c]
+        if parts:
+            chosen.append(replace(c, kinds=tuple(p.kind for p in parts)) if isinstance(c, KeyChecks) else c)
+    return chosen
+
+
+def graded(summaries: DataFrame) -> DataFrame:
+    """Add ``status``: 'pass' without failures, otherwise the check's severity."""
+    return summaries.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
+
+
+def run_checks(checks: Sequence, select: Callable | None = None, kinds: Sequence[str] | None = None) -> DataFrame:
     """Evaluate checks; one row each with failures and 'pass', 'warn' or 'error'.
 
-    ``select`` keeps the checks (or groups of checks) for which it is true,
-    for example ``lambda c: c.table == "stg_opportunity"``.
+    ``kinds`` and ``select`` choose among them as in ``choose_checks``, for
+    example ``kinds=["unique"]`` or ``lambda c: c.table == "stg_opportunity"``.
     """
-    chosen = [c for c in checks if select is None or select(c)]
+    chosen = choose_checks(checks, select, kinds)
     if not chosen:
         raise ValueError("no checks selected")
-    out = union_all(build_in_parallel(lambda c: c.summary(), chosen))
-    return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
+    return graded(union_all(build_in_parallel(lambda c: c.summary(), chosen)))

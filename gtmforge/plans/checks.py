@@ -16,12 +16,12 @@ from gtmforge.operators import quality as Q
 from gtmforge.operators.aggregates import preview
 from gtmforge.operators.cleaning import matches
 from gtmforge.operators.setops import build_in_parallel, union_all
+from gtmforge.plans.build import ACCEPTED_STAGED, REQUIRED_STAGED
 from gtmforge.plans.model import Warehouse
 from gtmforge.plans.tables import with_models
 from gtmforge.sources import contracts as C
+from gtmforge.sources.warehouse import database, table_measures
 
-# Standard deal types that staged deals are expected to carry.
-ACCEPTED_OPPORTUNITY_TYPES = ("New Business", "Renewal", "Expansion", "POC", None)
 # Directions a mail task may be labelled with.
 ACCEPTED_EMAIL_DIRECTIONS = ("Inbound", "Outbound", "Unknown", None)
 MAX_LOST_OPPORTUNITIES = 150
@@ -30,7 +30,8 @@ MAX_LOST_OPPORTUNITIES = 150
 # --- Declared checks, one function each
 
 def opportunity_type_outside_list(wh) -> DataFrame:
-    return (Q.accepted_values(wh.staged("opportunity"), "type", ACCEPTED_OPPORTUNITY_TYPES)
+    column, values = ACCEPTED_STAGED["opportunity"]
+    return (Q.accepted_values(wh.staged("opportunity"), column, values)
             .select(F.col("type").alias("type_value"), "n_rows"))
 
 
@@ -68,7 +69,7 @@ def declared_checks(wh, objects=C.CARRIED_OBJECTS, mail_rules=EMAIL_DIRECTION_RU
         checks += [
             Q.Check("row_loss_stg_opportunity", t, "expression", lambda: opportunity_row_loss(wh),
                     failure_count=lambda rows: F.sum(F.when(F.col("status") == "error", 1).otherwise(0))),
-            Q.KeyChecks(t, lambda: wh.staged("opportunity"), "id", ("name", "account_id")),
+            Q.KeyChecks(t, lambda: wh.staged("opportunity"), "id", REQUIRED_STAGED["opportunity"]),
             Q.Check("relationships_stg_opportunity_id", t, "relationships", lambda: opportunity_missing_in_raw(wh)),
             Q.Check("relationships_stg_opportunity_account_id", t, "relationships",
                     lambda: opportunity_missing_account(wh)),
@@ -103,19 +104,20 @@ def _product_and_ad_checks(wh, objects) -> list:
         t = "stg_opportunity_contact_role"
         checks += [
             Q.KeyChecks(t, lambda: wh.staged("opportunity_contact_role"), "opportunity_contact_role_id",
-                        ("opportunity_id", "contact_id")),
+                        REQUIRED_STAGED["opportunity_contact_role"]),
             _rel(f"relationships_{t}_opportunity_id", t, lambda: wh.staged("opportunity_contact_role"),
                  "opportunity_id", lambda: wh.raw("opportunity")),
             _rel(f"relationships_{t}_contact_id", t, lambda: wh.staged("opportunity_contact_role"), "contact_id",
                  lambda: wh.raw("contact")),
         ]
     if has("pricebook_2"):
-        checks += [Q.KeyChecks("stg_pricebook_2", lambda: wh.staged("pricebook_2"), "id", ("name",)),
+        checks += [Q.KeyChecks("stg_pricebook_2", lambda: wh.staged("pricebook_2"), "id",
+                               REQUIRED_STAGED["pricebook_2"]),
                    Q.KeyChecks("dim_pricebook", lambda: wh.core("pricebook_2"), "id")]
     if has("pricebook_entry"):
         t = "stg_pricebook_entry"
         checks += [
-            Q.KeyChecks(t, lambda: wh.staged("pricebook_entry"), "id", ("pricebook_2_id", "product_2_id")),
+            Q.KeyChecks(t, lambda: wh.staged("pricebook_entry"), "id", REQUIRED_STAGED["pricebook_entry"]),
             _rel(f"relationships_{t}_pricebook_2_id", t, lambda: wh.staged("pricebook_entry"), "pricebook_2_id",
                  lambda: wh.raw("pricebook_2")),
             Q.KeyChecks("dim_pricebook_entry", lambda: wh.core("pricebook_entry"), "id",
@@ -126,7 +128,8 @@ def _product_and_ad_checks(wh, objects) -> list:
     if has("opportunity_line_item"):
         t = "stg_opportunity_line_item"
         checks += [
-            Q.KeyChecks(t, lambda: wh.staged("opportunity_line_item"), "id", ("opportunity_id", "pricebook_entry_id")),
+            Q.KeyChecks(t, lambda: wh.staged("opportunity_line_item"), "id",
+                        REQUIRED_STAGED["opportunity_line_item"]),
             _rel(f"relationships_{t}_opportunity_id", t, lambda: wh.staged("opportunity_line_item"),
                  "opportunity_id", lambda: wh.raw("opportunity")),
             _rel(f"relationships_{t}_pricebook_entry_id", t, lambda: wh.staged("opportunity_line_item"),
@@ -160,6 +163,24 @@ def _product_and_ad_checks(wh, objects) -> list:
     return checks
 
 
+def stored_build_checks(spark: SparkSession, objects=C.CARRIED_OBJECTS, prefix: str = "") -> DataFrame:
+    """The not-null and accepted-value checks of stored staging tables, graded without reading any table.
+
+    The failures were counted while each table was written.  Accepted values
+    are of severity 'warn', as in the declared checks.
+    """
+    rows = []
+    for obj in objects:
+        table = C.contract(obj).staging_name
+        for measure, failures in table_measures(spark, f"{database('staging', prefix)}.{table}").items():
+            kind, _, column = measure.partition(".")
+            if column:
+                rows.append((f"{kind}_{table}_{column}", table, kind,
+                             "warn" if kind == "accepted_values" else "error", failures))
+    return Q.graded(spark.createDataFrame(
+        rows, "check_name string, table_name string, kind string, severity string, failures bigint"))
+
+
 # --- Audits
 
 def layer_counts(wh, objects=C.CARRIED_OBJECTS) -> DataFrame:
@@ -256,6 +277,25 @@ def check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.run_checks(declared_checks(Warehouse(spark, raw_dir)))
 
 
+# Kinds of checks on single columns; the others concern whole rows, values or tables.
+COLUMN_KINDS = ("unique", "not_null", "relationships")
+
+
+def column_checks(wh, kinds=COLUMN_KINDS, objects=C.CARRIED_OBJECTS) -> DataFrame:
+    """Run only the declared checks of the given kinds; failures and grade per table, column and kind."""
+    unknown = set(kinds) - set(COLUMN_KINDS)
+    if unknown:
+        raise ValueError(f"unknown kind of check: {', '.join(sorted(unknown))}")
+    return Q.run_checks(declared_checks(wh, objects), kinds=kinds).select(
+        "table_name", F.expr("substr(check_name, length(concat_ws('_', kind, table_name, '')) + 1)").alias("column_name"),
+        "kind", "failures", F.col("status").alias("grade"))
+
+
+def checks_by_kind(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The uniqueness, not-null and relationship checks of the carried raw and staged tables."""
+    return column_checks(Warehouse(spark, raw_dir))
+
+
 def audit_layer_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return layer_counts(Warehouse(spark, raw_dir))
 

@@ -2,8 +2,8 @@
 
 Each function takes a session and a folder of raw replicas, writes the table
 with its descriptions and returns the stored table.  A core table is built from
-its written staging table.  A later build of the same table replaces the files
-that an earlier returned DataFrame reads.  Next to each table is a reference
+its written staging table.  A DataFrame returned earlier goes on reading the
+build it was made from.  Next to each table is a reference
 query in plain SQL (standard window syntax, runnable on DuckDB over the raw
 replicas registered as views under their table names), written independently
 of the Spark plan so the two can be compared.

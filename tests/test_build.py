@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
 from gtmforge.plans import checks, marts, reports, tables
 from gtmforge.plans.build import write_core, write_staging
 from gtmforge.plans.model import DEFAULT_BUILT_AT, StoredWarehouse, Warehouse
-from gtmforge.plans.refresh import refresh
+from gtmforge.plans.refresh import REFRESH_SELECTION_SQL, rebuild, refresh, refresh_selection, table_inventory
 from gtmforge.sources import contracts as C
-from gtmforge.sources.warehouse import table_comments, write_table
+from gtmforge.sources.warehouse import database, stored_tables, table_comments, table_measures, write_table
 from tests.oracle import assert_same, normalise
 
 TABLES = [n for n in dir(tables) if n.startswith(("stg_", "dim_", "fct_"))]
@@ -68,3 +70,75 @@ def test_a_mail_rule_with_an_unlisted_label_fails_its_check(spark, sf001):
         return check.failing().agg(F.sum("n_rows")).first()[0]
     assert not failures()
     assert failures(mail_rules=(("subject", ".", "Sideways"),)) > 0
+
+
+def test_rebuilds_disturb_no_reader(spark, sf001):
+    """Two threads rebuild a table while earlier results of it are read."""
+    contract = C.contract("user")
+    staged = Warehouse(spark, sf001).staged("user")
+    write_staging(staged, contract, prefix="r_")
+    earlier = spark.table("r_gtm_staging.stg_user")
+    rows = earlier.count()
+    with ThreadPoolExecutor(3) as pool:
+        builds = [pool.submit(write_staging, staged.limit(n), contract, prefix="r_") for n in (3, 4, 3, 4)]
+        reads = [pool.submit(earlier.count) for _ in range(6)]
+        assert {r.result() for r in reads} == {rows}
+        for b in builds:
+            b.result()
+    now = spark.table("r_gtm_staging.stg_user").count()
+    assert now in (3, 4)
+    assert table_measures(spark, "r_gtm_staging.stg_user")["rows"] == now
+
+
+def test_a_failed_build_leaves_the_table(spark, sf001):
+    contract = C.contract("user")
+    staged = Warehouse(spark, sf001).staged("user")
+    write_staging(staged, contract, prefix="f_")
+    rows = spark.table("f_gtm_staging.stg_user").count()
+    with pytest.raises(Exception):
+        write_staging(staged.where(F.raise_error(F.lit("lost")).isNull()), contract, prefix="f_")
+    assert spark.table("f_gtm_staging.stg_user").count() == rows
+
+
+def test_checks_taken_while_writing_equal_a_scan(spark, sf001):
+    objects = ("opportunity", "task")
+    refresh(spark, sf001, objects, prefix="k_")
+    stored = {r.check_name: (r.failures, r.status) for r in checks.stored_build_checks(spark, objects, "k_").collect()}
+    declared = checks.declared_checks(Warehouse(spark, sf001), objects)
+    scanned = {r.check_name: (r.failures, r.status) for r in checks.Q.run_checks(
+        declared, lambda c: c.table.startswith("stg_"), ["not_null"]).collect()}
+    assert len(scanned) == 4 and scanned.items() <= stored.items()
+    outside = checks.opportunity_type_outside_list(Warehouse(spark, sf001)).agg(F.sum("n_rows")).first()[0] or 0
+    assert stored["accepted_values_stg_opportunity_type"][0] == outside
+
+
+def test_selections_rebuild_only_what_they_name(spark, sf001):
+    objects = ("account", "user")
+    refresh(spark, sf001, objects, prefix="p_", built_at=DEFAULT_BUILT_AT)
+
+    def builds():
+        return {n: spark.table(f"p_{database(layer)}.{n}").inputFiles()[0].rsplit("/", 2)[1]
+                for layer, n in stored_tables(spark, ("staging", "core"), prefix="p_")}
+    for selection, names in {"dim_account": {"dim_account"}, "+dim_account": {"dim_account", "stg_account"},
+                             "stg_user+": {"stg_user", "dim_user"}, "core": {"dim_account", "dim_user"}}.items():
+        before = builds()
+        out = rebuild(spark, sf001, [selection], objects, prefix="p_", built_at=DEFAULT_BUILT_AT)
+        assert {r.table_name for r in out.collect()} == names
+        assert {n for n, b in builds().items() if b != before[n]} == names
+    for unknown in ("dim_nothing", "marts"):
+        with pytest.raises(ValueError):
+            rebuild(spark, sf001, [unknown], objects, prefix="p_")
+
+
+def test_refresh_selection_matches_sql(spark, sf001):
+    assert assert_same(refresh_selection(spark, sf001), sf001, REFRESH_SELECTION_SQL) == 28
+
+
+def test_inventory_builds_nothing_that_is_stored(spark, sf001):
+    first = table_inventory(spark, sf001)
+    files = spark.table("gtm_core.fct_task").inputFiles()
+    second = table_inventory(spark, sf001)
+    assert spark.table("gtm_core.fct_task").inputFiles() == files
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    for r in second.where("layer = 'staging' AND table_name LIKE '%user'").collect():
+        assert spark.table(f"gtm_staging.{r.table_name}").count() == r.row_count

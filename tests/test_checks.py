@@ -98,3 +98,23 @@ def test_not_null_checks_and_labelled_stack(spark):
     stacked = stack_labelled({"raw": df.groupBy().count(), "kept": df.where("id IS NOT NULL").groupBy().count()},
                              "layer")
     assert sorted(tuple(r) for r in stacked.collect()) == [("kept", 1), ("raw", 3)]
+
+
+def test_checks_are_chosen_by_kind(spark, sf001):
+    rows = K.checks_by_kind(spark, sf001).collect()
+    assert len(rows) == len({(r.table_name, r.column_name, r.kind) for r in rows}) == 37
+    everything = {r.check_name: r.failures for r in K.check_suite(spark, sf001).collect()}
+    assert all(everything[f"{r.kind}_{r.table_name}_{r.column_name}"] == r.failures for r in rows)
+    for kind in K.COLUMN_KINDS:
+        alone = K.column_checks(K.Warehouse(spark, sf001), [kind]).collect()
+        assert sorted(alone) == sorted(r for r in rows if r.kind == kind)
+    with pytest.raises(ValueError):
+        K.column_checks(K.Warehouse(spark, sf001), ["freshness"])
+
+
+def test_a_group_of_checks_can_be_chosen_in_part(spark):
+    df = spark.createDataFrame([("a", None), ("a", "x"), (None, "y")], "id string, name string")
+    group = [Q.KeyChecks("t", lambda: df, "id", ("name",))]
+    assert {r.check_name for r in Q.run_checks(group, lambda c: c.kind == "unique").collect()} == {"unique_t_id"}
+    assert {r.check_name: r.failures for r in Q.run_checks(group, kinds=["not_null"]).collect()} == {
+        "not_null_t_id": 1, "not_null_t_name": 1}
