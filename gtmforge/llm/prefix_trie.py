@@ -104,6 +104,16 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*[c.to_pylist() for c in batch.columns])
 
 
+def streams(rows: DataFrame, key: str, *order) -> DataFrame:
+    """Bring all rows of each ``key`` into one partition, sorted by it and then ``order``.
+
+    Spark leaves out a repartitioning that its input seems to have, such as one after a join
+    or union on the same column, but may later split or merge those partitions.  It does
+    neither after a repartitioning by a hash, which no input has.
+    """
+    return rows.repartition(F.xxhash64(key)).sortWithinPartitions(key, *order)
+
+
 def turn_digests(turns: DataFrame) -> DataFrame:
     """``conv_id, turn, digest, words`` for each turn; null roles and texts count as empty."""
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
@@ -124,7 +134,7 @@ def prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFr
     rows = digests.withColumn("place", F.lit(1)).unionByName(opening.select(
         "conv_id", F.lit(None).cast("long").alias("turn"), F.lit(None).cast("binary").alias("digest"),
         F.lit(0).cast("long").alias("words"), F.lit(0).alias("place")))
-    ordered = (rows.repartition("conv_id").sortWithinPartitions("conv_id", "place", F.col("turn").asc_nulls_first(), "digest")
+    ordered = (streams(rows, "conv_id", "place", F.col("turn").asc_nulls_first(), "digest")
                .select("conv_id", "digest", "words"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,8 +195,7 @@ def rising_totals(nodes: Iterable[tuple], in_memory: int = QUEUE_IN_MEMORY) -> I
 
 def shard_trees(rows: DataFrame) -> DataFrame:
     """The nodes below the upper trie; those at the top of a shard lack ``parent_conv_id``."""
-    ordered = rows.where("shard is not null").repartition("shard").sortWithinPartitions(
-        "shard", F.desc("depth"), "node", "conv_id")
+    ordered = streams(rows.where("shard is not null"), "shard", F.desc("depth"), "node", "conv_id")
 
     def rise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def nodes():
@@ -207,9 +216,9 @@ def shard_trees(rows: DataFrame) -> DataFrame:
 
 def ends_hashes(rows: DataFrame) -> DataFrame:
     """``node, ends_sha256`` over the conversations that end at each node, in blocks of ids and then block by block."""
-    blocks = (rows.where("ends").groupBy("node", F.floor(F.col("conv_id") / ID_BLOCK).alias("block"))
-              .agg(F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
-              .repartition("node").sortWithinPartitions("node", "block").select("node", "ids"))
+    blocks = rows.where("ends").groupBy("node", F.floor(F.col("conv_id") / ID_BLOCK).alias("block")).agg(
+        F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+    blocks = streams(blocks, "node", "block").select("node", "ids")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def hashes():
