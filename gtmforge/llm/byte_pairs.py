@@ -7,10 +7,27 @@ import re
 from array import array
 from functools import cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 _SPACE_RUN = re.compile(r"\s\s")
 _JOINT = re.compile(r"(?<=\S) (?=\S)")
+_PLAIN_WORD = re.compile(r"\n?\S+")
+# How byte-level vocabularies write a space.
+_SPACE = "\u0120"
+
+
+class _Places(dict):
+    """Numbers words in the order in which they are first looked up, and lists the new ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        self.new.append(word)
+        return place
 
 
 class TextEncoder:
@@ -27,29 +44,58 @@ class TextEncoder:
     def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self._spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._spaced[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self.max_words = max_words
-        self._ids: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit unsigned integers in the machine's byte order."""
-        pieces = [self._cut(t) for t in texts]
-        if len(self._ids) > self.max_words:
-            self._ids = {}
-        ids = self._ids
-        new = list(set().union(*(p[1:] for p in pieces)).difference(ids))
-        ids.update(zip(new, self._whole([w if w[:1] == "\n" else " " + w for w in new]), strict=True))
-        heads = iter(self._whole([p[0] for p in pieces if p[0]]))
-        return [(next(heads) if p[0] else b"") + b"".join(map(ids.__getitem__, p[1:])) for p in pieces]
+        if len(self._places) > self.max_words:
+            self._forget()
+        places = [list(map(self._places.__getitem__, self._cut(t))) for t in texts]
+        self._encode_new()
+        return [b"".join(map(self._ids.__getitem__, p)) for p in places]
+
+    def _forget(self) -> None:
+        self._places, self._ids = _Places(), []
+
+    def _encode_new(self) -> None:
+        """Append the ids of the new words, encoded with the space before them.
+
+        Line feeds stand for themselves, and a leading space marks a first
+        piece.  Plain words are encoded as one text, which costs half the time; as
+        no token joins two of them, a new word begins at each token that begins with a space.
+        """
+        new, self._places.new = self._places.new, []
+        ids = [None] * len(new)
+        plain = [i for i, w in enumerate(new) if _PLAIN_WORD.fullmatch(w)]
+        if plain:
+            codes = np.concatenate([np.array(e, np.uint32) for e in self._encoded(
+                [" " + " ".join([new[i] for i in plain[first:first + 500]]) for first in range(0, len(plain), 500)])])
+            starts = np.flatnonzero(self._spaced[codes])
+            if len(starts) == len(plain):
+                joined, ends = codes.tobytes(), [*(starts[1:] * 4).tolist(), len(codes) * 4]
+                for i, start, end in zip(plain, (starts * 4).tolist(), ends):
+                    ids[i] = joined[start + 4 * (new[i][0] == "\n"):end]
+        rest = [i for i, known in enumerate(ids) if known is None]
+        texts = [w[1:] if w[:1] == " " else w if w[:1] == "\n" else " " + w for w in (new[i] for i in rest)]
+        for i, codes in zip(rest, self._encoded(texts)):
+            ids[i] = array("I", codes).tobytes()
+        self._ids += ids
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _cut(self, text: str) -> list[str]:
-        """The first piece, then those that follow a space or begin with a line feed."""
+        """The first piece behind a space, then those that follow one in the text or begin with a line feed."""
         if _SPACE_RUN.search(text):
-            return _JOINT.split(text)
-        return text.replace("\n", " \n").split(" ")
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
+            pieces = _JOINT.split(text)
+        else:
+            pieces = text.replace("\n", " \n").split(" ")
+        pieces[0] = " " + pieces[0]
+        return pieces
 
 
 @cache
