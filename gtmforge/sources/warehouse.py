@@ -55,7 +55,7 @@ def with_column_comments(df: DataFrame, comments: dict[str, str] | None) -> Data
     return df.to(T.StructType(fields))
 
 
-def _quote(text: str) -> str:
+def quoted(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
@@ -73,11 +73,11 @@ def publish(spark: SparkSession, qualified: str, path: str, schema: T.StructType
     """
     build = path.rstrip("/").rsplit("/", 1)[-1]
     properties = {BUILD: build, **{MEASURE + k: v for k, v in (measures or {}).items()}}
-    listed = ", ".join(f"'{k}' = '{_quote(str(v))}'" for k, v in properties.items())
+    listed = ", ".join(f"'{k}' = '{quoted(str(v))}'" for k, v in properties.items())
     with _catalog_locks[qualified]:
         exists = spark.catalog.tableExists(qualified)
         if exists and _columns(spark.table(qualified).schema) == _columns(schema):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{_quote(path)}'")
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{quoted(path)}'")
         else:
             if exists:
                 if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
@@ -86,7 +86,7 @@ def publish(spark: SparkSession, qualified: str, path: str, schema: T.StructType
             spark.catalog.createTable(qualified, path, "parquet", schema)
         spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({listed})")
         if description:
-            spark.sql(f"COMMENT ON TABLE {qualified} IS '{_quote(description)}'")
+            spark.sql(f"COMMENT ON TABLE {qualified} IS '{quoted(description)}'")
 
 
 def write_table(df: DataFrame, layer: str, name: str, *, description: str | None = None,
@@ -159,7 +159,7 @@ def stored_tables(spark: SparkSession, layers=("staging", "core"), pattern: str
     for layer in layers:
         db = database(layer, prefix)
         if spark.catalog.databaseExists(db):
-            like = f" LIKE '{_quote(pattern)}'" if pattern else ""
+            like = f" LIKE '{quoted(pattern)}'" if pattern else ""
             found += sorted((layer, r.tableName) for r in spark.sql(f"SHOW TABLES IN {db}{like}").collect()
                             if not r.isTemporary)
     return found
