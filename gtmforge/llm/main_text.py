@@ -2,10 +2,11 @@
 
 Every element of a page gets a density: its characters per tag, adjusted for
 the share that lies in links.  Text is dense and menus are not.  The element
-whose children's densities add up to the most holds the article.  What stands
-beside the path from there up to the body belongs to the article too, however
-short it is, unless most of it is linked or it is a scrap outside the article
-element.
+whose children's densities add up to the most lies in the article.  The article
+is the part of the page around it: its article or main element, or else the
+outermost element below the body.  All of that part counts, however short,
+unless most of it is linked.  On pages without an article element, other parts
+count if they are as dense as the least dense element on the path from the body.
 """
 
 from __future__ import annotations
@@ -37,9 +38,6 @@ BLOCKS = set("""address article aside blockquote body center dd details dialog d
 footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | set("p pre blockquote figure".split())
-# Text of fewer characters in no paragraph and under no heading, such as a site's name or a copyright line.
-SCRAP = 80
 # What an opening tag closes when it is still open, up to the nearest of the second set.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -50,6 +48,8 @@ FURNITURE_LABELS = set("""ad ads adbox advert adverts advertisement advertising
 comments complementary contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation
 newsletter notice notices pagination popup promo promoted related replies reply responses share sharing sidebar
 signup skip social sponsor sponsored subscribe toolbar widget""".split())
+# Parts of a class name that mark what readers wrote, within an article too.
+READER_LABELS = set("comment comments disqus replies responses".split())
 
 
 class Element:
@@ -79,7 +79,8 @@ def is_furniture(name: str, attributes: str, inside_article: bool) -> bool | Non
     if not inside_article and name not in HEADINGS:
         return True
     whole = {v for key, value in labels if key != "id" or name not in HEADINGS for v in value.split()}
-    if not FURNITURE_LABELS.isdisjoint(whole - {"header"}):
+    classes = re.split(r"[^a-z]+", " ".join(value for key, value in labels if key == "class"))
+    if not FURNITURE_LABELS.isdisjoint(whole - {"header"}) or not READER_LABELS.isdisjoint(classes):
         return True
     return None if name in BLOCKS and name not in HEADINGS else False
 
@@ -157,30 +158,38 @@ def in_order(root: Element) -> list[Element]:
     return found
 
 
-def measure(root: Element) -> list[Element]:
-    """Set each element's density and the sum of its children's.
-
-    Doubtful elements that are mostly links, or scraps without a heading, are
-    furniture and taken out.
-    """
-    elements, removed = in_order(root), set()
+def count(elements: list[Element]) -> None:
+    """Sum characters and tags over every subtree, in all and within links; parents come first in ``elements``."""
+    for element in elements:
+        element.tags = element.link_tags = element.link_chars = 0
+        element.chars = sum(len(c.strip()) for c in element.children if isinstance(c, str))
     for element in reversed(elements):
-        element.chars += sum(len(c.strip()) for c in element.children if isinstance(c, str))
         if element.name == "a":
             element.link_chars, element.link_tags = element.chars, element.tags + 1
-        if element.doubtful and (2 * element.link_chars >= element.chars or element.chars < SCRAP and not element.headed):
-            removed.add(element)
-        elif element.parent is not None:
+        if element.parent is not None:
             above = element.parent
             above.chars += element.chars
             above.link_chars += element.link_chars
             above.tags += element.tags + 1
             above.link_tags += element.link_tags
             above.headed |= element.headed
+
+
+def measure(root: Element) -> list[Element]:
+    """Set each element's density and the sum of its children's.
+
+    Doubtful elements are furniture and taken out if most of their text is
+    linked, or if they have no heading and less text per tag than the page.
+    """
+    elements = in_order(root)
+    count(elements)
+    removed = {x for x in elements if x.doubtful and (2 * x.link_chars >= x.chars or (
+        not x.headed and x.chars * max(root.tags, 1) < root.chars * max(x.tags, 1)))}
     if removed:
         for outer in {x.parent for x in removed}:
             outer.children = [c for c in outer.children if c not in removed]
         elements = in_order(root)
+        count(elements)
     share = root.link_chars / max(root.chars, 1)
     for element in reversed(elements):
         chars, links = element.chars, max(element.link_chars, 1)
@@ -195,32 +204,39 @@ def measure(root: Element) -> list[Element]:
 
 
 def article(root: Element) -> Element:
-    """The page cut down to its article: the densest subtree, and what belongs to it beside its path."""
+    """The page cut down to its article; see the module's description."""
     elements = measure(root)
     holders = {x.parent for x in elements if x.name in BLOCKS and x.parent is not None} or {root}
-    densest = max((x for x in elements if x in holders), key=lambda x: x.total)
-    path = [densest]
+    path = [max((x for x in elements if x in holders), key=lambda x: x.total)]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    threshold, on_path, inside = min(x.density for x in path), set(path), False
+    path.reverse()
+    threshold, on_path = min(x.density for x in path), set(path)
+    marked = next((x for x in path if x.name in ("article", "main")), None)
+    whole = marked or path[min(1, len(path) - 1)]
 
     def block(child: Element | str) -> Element | None:
         """The child if it stands alone; texts and elements within a line are judged together."""
         alone = isinstance(child, Element) and (child.name in BLOCKS or child in holders or child in on_path)
         return child if alone else None
 
-    def belongs(element: Element | None, part: list[Element | str]) -> bool:
-        if element is not None and (element.density >= threshold or inside and element.name in HEADINGS):
+    def belongs(element: Element | None, part: list[Element | str], inside: bool) -> bool:
+        if element is not None and element.name in HEADINGS and (inside or marked is None):
             return True
         chars = sum(len(c.strip()) if isinstance(c, str) else c.chars for c in part)
         linked = sum(c.link_chars for c in part if isinstance(c, Element))
-        return 2 * linked < chars and (
-            inside or chars >= SCRAP or element is not None and (element.headed or element.name in PROSE))
-
-    for outer in reversed(path[1:]):
-        inside = inside or outer.name in ("article", "main")
+        if 2 * linked >= chars:
+            return False
+        # An article without an element of its own may be divided into sections side by side.
+        return inside or marked is None and element is not None and (
+            element.density >= threshold or element.name == whole.name == "section")
+
+    start = path.index(whole)
+    for place, outer in enumerate(path):
+        inside = place >= start
         parts = [(element, list(part)) for element, part in groupby(outer.children, block)]
-        outer.children = [c for element, part in parts if element in on_path or belongs(element, part) for c in part]
+        outer.children = [c for element, part in parts
+                          if element in on_path or outer is path[-1] and inside or belongs(element, part, inside) for c in part]
     return root
 
 

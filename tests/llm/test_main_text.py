@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from html import unescape
 
 import pytest
 
-from gtmforge.llm.main_text import extract_main_text, main_text
+from gtmforge.llm.main_text import extract_main_text, main_text, measure, parse
 
 TEXT = "This sentence belongs to the article and is long enough. "
 PAGES = {
@@ -44,6 +46,53 @@ BESIDE = {
 }
 
 
+ADVERT = "Buy our new product today, it is better than all others and you will never want another one. "
+CONTAINER = {
+    "short parts": (f"<div><div>A short intro line.</div><div>{FIVE}</div><ul><li>one<li>two</ul></div>",
+                    ["A short intro line.", *[LONG] * 5, "one", "two"]),
+    "short parts beside paragraphs": (f"<div>A short intro line.</div>{FIVE}<ul><li>one<li>two</ul>",
+                                      ["A short intro line.", *[LONG] * 5, "one", "two"]),
+    "column": (f"<article>{FIVE}</article><div class=right-column><h3>Popular</h3><p>{ADVERT}</p></div>", [LONG] * 5),
+    "advert": (f"<p>{ADVERT}</p><article><div>{FIVE}</div></article><div>{ADVERT}</div>", [LONG] * 5),
+    "advert without article element": (f"<p>{ADVERT}</p><div>{FIVE}</div>", [LONG] * 5),
+    "readers": (f"<article>{FIVE}<div class=comment-list><h3>Two comments</h3><p>{LONG}</p></div></article>", [LONG] * 5),
+}
+
+
+@pytest.mark.parametrize("name", CONTAINER)
+def test_the_article_is_kept_whole_and_nothing_else(name):
+    html, lines = CONTAINER[name]
+    assert main_text(html) == "\n\n".join(lines)
+
+
+def test_densities_equal_plain_sums():
+    """Characters, tags and densities of random pages, each subtree counted by itself."""
+    rng = random.Random(2)
+    for _ in range(30):
+        parts = [rng.choice(("<div>", "</div>", "<a href=x>", "</a>", "<p>", "<b>", "</b>", "word ", "longer text ")) for _ in range(80)]
+        root = parse("".join(parts))
+        elements = measure(root)
+
+        def below(x, linked=False):
+            linked |= x.name == "a"
+            sums = [0, 0, 0, 0]
+            for c in x.children:
+                more = (len(c.strip()), linked * len(c.strip()), 0, 0) if isinstance(c, str) else [
+                    a + b for a, b in zip(below(c, linked), (0, 0, 1, linked or c.name == "a"))]
+                sums = [a + b for a, b in zip(sums, more)]
+            return sums
+        chars, linked, _, _ = below(root)
+        for x in elements:
+            c, lc, t, lt = below(x)
+            lt += x.name == "a"
+            assert (x.chars, x.link_chars, x.tags, x.link_tags) == (c, lc, t, lt)
+            if c:
+                base = math.log(c / max(c - lc, 1) * lc + linked / chars * c + math.e)
+                density = c / max(t, 1) * math.log(c / max(lc, 1) * max(t, 1) / max(lt, 1) + 1) / math.log(base + 1)
+                assert x.density == pytest.approx(density)
+            assert x.total == pytest.approx(sum(k.density for k in x.children if not isinstance(k, str)))
+
+
 LABELLED = {
     "section": (f"<article><p>{LONG}</p><section id='related-work'><h2>Related work</h2><p>Some.</p></section></article>",
                 [LONG, "Related work", "Some."]),
