@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gtmforge.operators.windows import last_in_group
 from gtmforge.session import cut_lineage
 
 
@@ -46,44 +47,29 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str = "id") -> Dat
 
 def stage_as_of(activities: DataFrame, changes: DataFrame, *, key: str = "opportunity_id",
                 at: str = "activity_at", change_at: str = "change_date", change_id: str = "field_history_id",
-                value: str = "new_value", out: str = "stage_at_activity",
-                rows_per_task: int = 1_000_000) -> DataFrame:
+                value: str = "new_value", out: str = "stage_at_activity", block: str = "month") -> DataFrame:
     """For each activity, the value of the latest change of its key at or before the activity time.
 
     Activities and changes are stacked into one time line per key and the last
-    change value is carried forward with a running window, so no activity is
-    paired with more than its own row.  At equal times a change sorts before
-    the activity (a change at the same instant counts); equal change times go
-    to the greatest change id.
-
-    A key with more than ``rows_per_task`` activities is split: its activities
-    are spread over several time lines by a hash of the activity, and its
-    changes are copied into each of them, so every line still sees every
-    change and the result is exact.  Only the hot keys (at most one per
-    ``rows_per_task`` activities) are broadcast to do this.
+    change is carried forward, so no activity is paired with more than its own
+    row.  Time lines are cut into blocks of one ``block`` of time, and one row per
+    key and block hands the last change on, so a key with very many activities is
+    spread over as many tasks.  A change to NULL is a change.  At equal times a
+    change sorts before the activity (a change at the same instant counts); equal
+    change times go to the greatest change id.
     """
     act_cols = activities.columns
-    per_key = activities.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    hot = (per_key.where(F.col("__n") > rows_per_task)
-           .select(key, F.ceil(F.col("__n") / F.lit(rows_per_task)).cast("int").alias("__lines")))
-    acts = (activities.join(F.broadcast(hot), key, "left")
-            .select(*[F.col(c) for c in act_cols],
-                    F.pmod(F.xxhash64(*[F.col(c) for c in act_cols]), F.coalesce("__lines", F.lit(1))).alias("__line"),
-                    F.lit(1).alias("__kind"), F.lit(None).cast("string").alias("__cid"),
-                    F.lit(None).cast("string").alias("__val")))
-    chg = (changes.where(F.col(change_at).isNotNull()).join(F.broadcast(hot), key, "left")
+    change = F.struct(F.col(value).alias("value"))
+    acts = activities.withColumns({"__kind": F.lit(1), "__cid": F.lit(None).cast("string"),
+                                   "__change": F.lit(None).cast(changes.select(change.alias("c")).schema["c"].dataType)})
+    chg = (changes.where(F.col(change_at).isNotNull())
            .select(*[(F.col(change_at) if c == at else F.col(key) if c == key
                       else F.lit(None).cast(activities.schema[c].dataType)).alias(c) for c in act_cols],
-                   F.explode(F.sequence(F.lit(0), F.coalesce("__lines", F.lit(1)) - 1)).alias("__line"),
-                   F.lit(0).alias("__kind"), F.col(change_id).alias("__cid"), F.col(value).alias("__val")))
-    w = (Window.partitionBy(key, "__line")
-         .orderBy(F.col(at).asc_nulls_last(), F.col("__kind"), F.col("__cid").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = F.last("__val", ignorenulls=True).over(w)
-    return (acts.unionByName(chg)
-            .withColumn(out, F.when(F.col(at).isNotNull(), carried))
-            .where(F.col("__kind") == 1)
-            .select(*act_cols, out))
+                   F.lit(0).alias("__kind"), F.col(change_id).alias("__cid"), change.alias("__change")))
+    carried = last_in_group(acts.unionByName(chg), [key], [at, "__kind", "__cid"], "__change", "__last",
+                            F.date_trunc(block, F.col(at)))
+    return (carried.where(F.col("__kind") == 1)
+            .select(*act_cols, F.when(F.col(at).isNotNull(), F.col("__last")["value"]).alias(out)))
 
 
 def assign_period(df: DataFrame, date_col: str, periods: DataFrame, period_type: str, *,
@@ -148,16 +134,49 @@ def closure(nodes: DataFrame, parent_col: str, *, key: str = "id", max_depth: in
     return pairs.select("ancestor_id", "descendant_id", F.col("depth").cast("int"))
 
 
-def hierarchy_rollup(tree: DataFrame, facts: DataFrame, fact_key: str, measures: dict) -> DataFrame:
+def subtree_totals(nodes: DataFrame, parent_col: str, measures: Sequence[str], *, key: str = "id") -> DataFrame:
+    """``key, subtree_size`` and the sum of each measure over every node's subtree, the node included.
+
+    ``nodes`` has one row per key with its parent and its own measures (NULL adds
+    nothing; a sum over nothing is NULL).  Chains end at a NULL or unknown parent, and a node on a cycle counts
+    once for every node that reaches it.
+
+    In round k each node adds its partial sum to its ancestor 2^k steps up, so
+    a tree of depth D takes log2(D) rounds over one row per node, however many
+    ancestors the nodes have.  Sums would count the nodes of a cycle again and again; these nodes and
+    those below them, which are rare faults of the data, go through ``closure`` instead.
+    """
+    own = nodes.select(F.col(key).alias("__node"), F.col(parent_col).alias("__jump"), F.lit(1).alias("subtree_size"),
+                       *measures).where(F.col("__node").isNotNull())
+    size = own.count()
+    ids = own.select("__node")
+    links = cut_lineage(own.select("__node", "__jump").join(ids.withColumnRenamed("__node", "__jump"), "__jump", "left_semi"))
+    sums = cut_lineage(own.drop("__jump"))
+    totals = ["subtree_size", *measures]
+    jump, step = links, 1
+    while step <= size and not jump.isEmpty():
+        passed = jump.join(sums, "__node").drop("__node").withColumnRenamed("__jump", "__node")
+        sums = cut_lineage(sums.unionByName(passed).groupBy("__node").agg(*[F.sum(t).alias(t) for t in totals]))
+        jump = cut_lineage(jump.join(jump.select(F.col("__node").alias("__jump"), F.col("__jump").alias("__next")), "__jump")
+                           .select("__node", F.col("__next").alias("__jump")))
+        step *= 2
+    # Whoever still has an ancestor more steps up than there are nodes leads into a cycle.
+    looping = jump.select("__node")
+    if not looping.isEmpty():
+        inside = closure(links.join(looping, "__node", "left_semi"), "__jump", key="__node").select(
+            F.col("ancestor_id").alias("__top"), F.col("descendant_id").alias("__node"))
+        redone = (inside.join(own.drop("__jump"), "__node").groupBy("__top").agg(*[F.sum(t).alias(t) for t in totals])
+                  .withColumnRenamed("__top", "__node"))
+        sums = sums.join(looping, "__node", "left_anti").unionByName(redone)
+    return sums.select(F.col("__node").alias(key), F.col("subtree_size").cast("bigint").alias("subtree_size"), *measures)
+
+
+def hierarchy_rollup(nodes: DataFrame, parent_col: str, facts: DataFrame, fact_key: str, measures: dict) -> DataFrame:
     """Totals of fact measures over each node's subtree.
 
-    ``tree`` is a closure (``ancestor_id``, ``descendant_id``); facts are first
-    aggregated per node (``fact_key``), so the closure is joined to one row per
-    node rather than to every fact row.  ``measures`` maps an output name to an
-    aggregate over the facts; each is summed over the subtree.
+    Facts are first aggregated per node (``fact_key``).  ``measures`` maps an
+    output name to an aggregate over the facts; each is summed over the subtree.
     """
-    per_node = facts.groupBy(F.col(fact_key).alias("descendant_id")).agg(
-        *[agg.alias(name) for name, agg in measures.items()])
-    return (tree.join(per_node, "descendant_id", "left")
-            .groupBy("ancestor_id")
-            .agg(F.count(F.lit(1)).alias("subtree_size"), *[F.sum(name).alias(name) for name in measures]))
+    per_node = facts.groupBy(F.col(fact_key).alias("__fact")).agg(*[agg.alias(name) for name, agg in measures.items()])
+    tree = nodes.select("id", parent_col).join(per_node, F.col("id") == F.col("__fact"), "left").drop("__fact")
+    return subtree_totals(tree, parent_col, list(measures))

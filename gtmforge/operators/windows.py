@@ -80,3 +80,20 @@ def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank
     return _with_blocks(rows, sizes, parts).select(
         *df.columns, (F.col("__before") + F.col("__place")).cast("int").alias(rank_out),
         F.col("__all").cast("int").alias(count_out))
+
+
+def last_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                  block: Column) -> DataFrame:
+    """The last non-NULL ``value`` at or before each row of the same key, ordered by ``order`` (NULLs last).
+
+    ``block`` must never decrease along the order; NULL is the last block.  Put
+    a value that may itself be NULL in a struct.
+    """
+    parts = [*keys, "__block"]
+    inside = _inside(parts, order)
+    rows = df.withColumn("__block", block).withColumns({
+        "__here": F.last(value, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "__follows": F.lead(F.lit(1)).over(inside)})
+    earlier = _inside(keys, ["__block"]).rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.where("__follows IS NULL").select(*parts, F.last("__here", ignorenulls=True).over(earlier).alias("__earlier"))
+    return _with_blocks(rows, ends, parts).select(*df.columns, F.coalesce("__here", "__earlier").alias(out))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gtmforge.functions import columns as FN
 from gtmforge.operators.aggregates import exact_median
-from gtmforge.operators.joins import assign_period, closure, hierarchy_rollup, stage_as_of
+from gtmforge.operators.joins import assign_period, closure, hierarchy_rollup, stage_as_of, subtree_totals
 from gtmforge.operators.setops import union_all
 from gtmforge.operators.windows import lead_in_group, rank_in_group
 from gtmforge.plans.model import DEFAULT_AS_OF, Warehouse
@@ -164,9 +164,9 @@ def manager_hierarchy_of(wh) -> DataFrame:
 def manager_open_amount_rollup_of(wh) -> DataFrame:
     """Per rep: subtree size and open deals and amount over the rep and all reports."""
     deals = wh.core("opportunity").where(F.col("is_closed") == F.lit(False))
-    r = hierarchy_rollup(manager_hierarchy_of(wh), deals, "owner_id",
+    r = hierarchy_rollup(wh.core("user"), "manager_id", deals, "owner_id",
                          {"open_deals": F.count(F.lit(1)), "open_amount": F.sum("amount")})
-    return r.select(F.col("ancestor_id").alias("user_id"), F.col("subtree_size").alias("subtree_users"),
+    return r.select(F.col("id").alias("user_id"), F.col("subtree_size").alias("subtree_users"),
                     F.coalesce("open_deals", F.lit(0)).cast("bigint").alias("open_deals"),
                     F.col("open_amount").cast(MONEY).alias("open_amount"))
 
@@ -174,25 +174,21 @@ def manager_open_amount_rollup_of(wh) -> DataFrame:
 def account_tree_rollup_of(wh) -> DataFrame:
     """Per account: subtree size and total current recurring revenue over the account and descendants."""
     accounts = wh.core("account").select("id", "parent_id", "current_arr_c")
-    tree = closure(accounts.select("id", "parent_id"), "parent_id")
-    r = hierarchy_rollup(tree, accounts, "id", {"subtree_arr": F.sum("current_arr_c")})
-    return r.select(F.col("ancestor_id").alias("account_id"), F.col("subtree_size").alias("subtree_accounts"),
+    r = subtree_totals(accounts.withColumnRenamed("current_arr_c", "subtree_arr"), "parent_id", ["subtree_arr"])
+    return r.select(F.col("id").alias("account_id"), F.col("subtree_size").alias("subtree_accounts"),
                     F.col("subtree_arr").cast(MONEY).alias("subtree_arr"))
 
 
 def campaign_tree_rollup_of(wh) -> DataFrame:
     """Per campaign: subtree size, actual cost, member rows and responders over the campaign and its children."""
     camps = wh.core("campaign").select("id", "parent_id", "actual_cost")
-    tree = closure(camps.select("id", "parent_id"), "parent_id")
-    cost = hierarchy_rollup(tree, camps, "id", {"subtree_cost": F.sum("actual_cost")})
-    members = hierarchy_rollup(tree, wh.core("campaign_member"), "campaign_id",
-                               {"members": F.count(F.lit(1)),
-                                "responded": F.count(F.when(F.col("status") == "Responded", 1))})
-    return (cost.join(members.drop("subtree_size"), "ancestor_id")
-            .select(F.col("ancestor_id").alias("campaign_id"), F.col("subtree_size").alias("subtree_campaigns"),
-                    F.col("subtree_cost").cast(MONEY).alias("subtree_actual_cost"),
-                    F.coalesce("members", F.lit(0)).cast("bigint").alias("subtree_members"),
-                    F.coalesce("responded", F.lit(0)).cast("bigint").alias("subtree_responded")))
+    members = wh.core("campaign_member").groupBy(F.col("campaign_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("members"), F.count_if(F.col("status") == "Responded").alias("responded"))
+    totals = subtree_totals(camps.join(members, "id", "left"), "parent_id", ["actual_cost", "members", "responded"])
+    return totals.select(F.col("id").alias("campaign_id"), F.col("subtree_size").alias("subtree_campaigns"),
+                         F.col("actual_cost").cast(MONEY).alias("subtree_actual_cost"),
+                         F.coalesce("members", F.lit(0)).cast("bigint").alias("subtree_members"),
+                         F.coalesce("responded", F.lit(0)).cast("bigint").alias("subtree_responded"))
 
 
 # --- Deals

@@ -112,7 +112,8 @@ def campaign_performance_report(wh, fan_out: bool = True) -> DataFrame:
 
     With ``fan_out=True`` each campaign's influence sums are multiplied by
     max(1, its member rows), as the report's defining join computes them; with
-    ``fan_out=False`` each influence row counts once.
+    ``fan_out=False`` each influence row counts once.  With the fan-out, revenue is
+    NULL if all campaigns of a group have only won deals without a revenue share.
     """
     groups = _campaign_groups(wh)
     keys = groups.select("campaign_id", "group_id")
@@ -129,14 +130,19 @@ def campaign_performance_report(wh, fan_out: bool = True) -> DataFrame:
                  .agg(F.count_distinct("opportunity_id").alias("influenced_opps")))
     per_campaign = (influence.groupBy("campaign_id")
                     .agg(F.sum("revenue_share").alias("pipeline"),
-                         F.sum(F.when(F.col("is_won") == F.lit(True), F.col("revenue_share"))).alias("revenue")))
+                         # A deal that is not won counts as 0; won deals without a share stay unknown.
+                         F.sum(F.when(F.col("is_won") == F.lit(True), F.col("revenue_share"))
+                               .otherwise(F.lit(0))).alias("revenue")))
     if fan_out:
         rows = members.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("member_rows"))
         weight = F.greatest(F.lit(1), F.coalesce(F.col("member_rows"), F.lit(0))).cast("decimal(20,0)")
         per_campaign = (per_campaign.join(rows, "campaign_id", "left")
                         .select("campaign_id", (F.col("pipeline") * weight).cast(MONEY).alias("pipeline"),
                                 (F.col("revenue") * weight).cast(MONEY).alias("revenue")))
-    amounts = (per_campaign.join(keys, "campaign_id")
+    # A campaign without influence rows adds no revenue, which is known to be 0.
+    influenced = per_campaign.withColumn("influenced", F.lit(True))
+    amounts = (keys.join(influenced, "campaign_id", "left")
+               .withColumn("revenue", F.when(F.col("influenced"), F.col("revenue")).otherwise(F.lit(0)))
                .groupBy("group_id")
                .agg(F.sum("pipeline").cast(MONEY).alias("influenced_pipeline"),
                     F.sum("revenue").cast(MONEY).alias("influenced_revenue")))
@@ -150,6 +156,7 @@ def campaign_performance_report(wh, fan_out: bool = True) -> DataFrame:
                     F.coalesce("responded", F.lit(0)).alias("responded"),
                     F.coalesce("influenced_opps", F.lit(0)).alias("influenced_opps"),
                     F.col("influenced_pipeline"),
+                    F.col("influenced_revenue") if fan_out else
                     F.coalesce("influenced_revenue", F.lit(0).cast(MONEY)).alias("influenced_revenue")))
 
 

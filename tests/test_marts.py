@@ -44,7 +44,7 @@ def test_analysis_matches_sql(spark, sf01, odd_dir, query, sql):
         assert_same(query(spark, d), d, sql)
 
 
-def test_hot_key_paths_match_sql(spark, sf01):
+def test_short_blocks_match_sql(spark, sf01):
     from gtmforge.operators.joins import stage_as_of
     from gtmforge.plans.model import Warehouse
     wh = Warehouse(spark, sf01)
@@ -53,7 +53,7 @@ def test_hot_key_paths_match_sql(spark, sf01):
                                     M.F.col("created_date").alias("activity_at"))
              .join(deals, "opportunity_id", "left_semi"))
     history = wh.staged("opportunity_field_history")
-    split = stage_as_of(tasks, history, rows_per_task=3)
+    split = stage_as_of(tasks, history, block="day")
     assert_same(split.select("task_id", "opportunity_id", "activity_at", "stage_at_activity"), sf01,
                 M.STAGE_AS_OF_ACTIVITY_SQL)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gtmforge.functions import columns as FN
 from gtmforge.operators.aggregates import exact_median
 from gtmforge.operators.joins import (
-    assign_period, bounded_lookup, closure, hierarchy_rollup, lookup_first, stage_as_of,
+    assign_period, bounded_lookup, closure, hierarchy_rollup, lookup_first, stage_as_of, subtree_totals,
 )
 from gtmforge.operators.setops import union_all
 
@@ -34,17 +34,17 @@ def _brute_as_of(acts, changes):
 
 
 ACTS = [("t1", "o1", T(5)), ("t2", "o1", T(10)), ("t3", "o1", T(1)), ("t4", "o2", T(3)), ("t5", "o1", None),
-        ("t6", "o3", T(4)), ("t7", "o1", T(20)), ("t8", "o1", T(10))]
+        ("t6", "o3", T(4)), ("t7", "o1", T(20)), ("t8", "o1", T(10)), ("t9", "o4", T(8)), ("t10", "o4", T(4))]
 CHANGES = [("h1", "o1", T(2), "Discovery"), ("h2", "o1", T(10), "Demo"), ("h3", "o1", T(10), "Proposal"),
-           ("h4", "o2", T(3), "Prospecting"), ("h5", "o1", None, "Lost"), ("h6", "o1", T(15), "Negotiation")]
+           ("h4", "o2", T(3), "Prospecting"), ("h5", "o1", None, "Lost"), ("h6", "o1", T(15), "Negotiation"), ("h7", "o4", T(2), "Demo"), ("h8", "o4", T(6), None)]
 
 
-@pytest.mark.parametrize("rows_per_task", [1_000_000, 2])
-def test_stage_as_of_matches_brute_force(spark, rows_per_task):
+@pytest.mark.parametrize("block", ["month", "day", "year"])
+def test_stage_as_of_matches_brute_force(spark, block):
     acts = spark.createDataFrame(ACTS, "task_id string, opportunity_id string, activity_at timestamp_ntz")
     chg = spark.createDataFrame(CHANGES, "field_history_id string, opportunity_id string, change_date timestamp_ntz, "
                                          "new_value string")
-    got = {r.task_id: r.stage_at_activity for r in stage_as_of(acts, chg, rows_per_task=rows_per_task).collect()}
+    got = {r.task_id: r.stage_at_activity for r in stage_as_of(acts, chg, block=block).collect()}
     assert got == _brute_as_of(ACTS, CHANGES)
     # A change at the same instant counts, and equal change times go to the greatest id.
     assert got["t2"] == "Proposal" and got["t4"] == "Prospecting" and got["t3"] is None and got["t5"] is None
@@ -84,11 +84,22 @@ def test_closure_handles_cycles_and_missing_parents(spark):
 def test_hierarchy_rollup_sums_subtrees(spark):
     nodes = spark.createDataFrame([("r", None), ("a", "r"), ("b", "a"), ("c", "r")], "id string, parent string")
     facts = spark.createDataFrame([("a", 2), ("b", 3), ("b", 4), ("x", 100)], "node string, v int")
-    r = {x.ancestor_id: (x.subtree_size, x.total) for x in
-         hierarchy_rollup(closure(nodes, "parent"), facts, "node", {"total": F.sum("v")}).collect()}
+    r = {x.id: (x.subtree_size, x.total) for x in
+         hierarchy_rollup(nodes, "parent", facts, "node", {"total": F.sum("v")}).collect()}
     assert r == {"r": (4, 9), "a": (2, 9), "b": (1, 7), "c": (1, None)}
 
 
+def test_subtree_totals_equal_the_closure(spark):
+    """A deep chain, a bush, unknown parents, and cycles with branches below them."""
+    rows = [(f"c{i}", f"c{i - 1}" if i else None, i) for i in range(70)]
+    rows += [(f"b{i}", f"b{(i - 1) // 3}" if i else "gone", 1) for i in range(40)]
+    rows += [("x", "y", 1), ("y", "z", 2), ("z", "x", None), ("w", "x", 4), ("v", "w", 8), ("s", "s", 5)]
+    nodes = spark.createDataFrame(rows, "id string, parent string, v int")
+    expected = (closure(nodes, "parent").join(nodes.select(F.col("id").alias("descendant_id"), "v"), "descendant_id")
+                .groupBy("ancestor_id").agg(F.count("*"), F.sum("v")))
+    assert sorted(map(tuple, subtree_totals(nodes, "parent", ["v"]).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_exact_median_matches_statistics(spark):
     rows = [("s1", float(v), f"i{v}") for v in [5, 1, 3]] + [("s2", float(v), f"j{v}") for v in [4, 1, 2, 8]]
     rows += [(None, 7.0, "n1"), (None, 9.0, "n2"), ("s3", None, "k1"), ("s4", 2.0, "m1"), ("s4", 2.0, "m2")]

@@ -32,3 +32,24 @@ CASES = [
 def test_report_matches_sql(spark, sf01, odd_dir, query, sql):
     for d in (sf01, odd_dir):
         assert_same(query(spark, d), d, sql)
+
+
+def test_revenue_is_unknown_only_if_all_won_deals_lack_a_share(spark):
+    """Groups by name: won without a share; the same beside a campaign without influence; lost without a share."""
+    class Small:
+        tables = {
+            "campaign": ([("1", "won"), ("2", "mixed"), ("3", "mixed"), ("4", "lost")], "id string, name string"),
+            "campaign_member": ([], "campaign_id string, contact_id string, status string"),
+            "opportunity": ([("w", True), ("l", False)], "id string, is_won boolean"),
+            "campaign_influence": ([("1", "w", None), ("2", "w", None), ("4", "l", None)],
+                                   "campaign_id string, opportunity_id string, revenue_share decimal(18,2)"),
+        }
+
+        def core(self, obj):
+            df = spark.createDataFrame(*self.tables[obj])
+            return df.selectExpr("*", "'x' AS type", "CAST(1 AS DECIMAL(18,2)) AS actual_cost") if obj == "campaign" else df
+    from gtmforge.plans.reports import campaign_performance_report
+    revenue = {r.campaign_name: r.influenced_revenue for r in campaign_performance_report(Small()).collect()}
+    assert revenue == {"won": None, "mixed": 0, "lost": 0}
+    true = {r.campaign_name: r.influenced_revenue for r in campaign_performance_report(Small(), fan_out=False).collect()}
+    assert true == {"won": 0, "mixed": 0, "lost": 0}
