@@ -5,7 +5,8 @@ of characters and of tokens, a node the sums of the two below it.  An edit finds
 its leaves by characters from the root down, encodes the text of these and of
 one neighbour on each side, and corrects the sums above.  The neighbours matter
 because an edit can change how the text next to it is cut into pre-tokens, but
-never beyond a border between two words that it leaves alone.
+never beyond a border between two words that it leaves alone.  What was encoded
+is cut into runs again, so long insertions leave no long leaf behind.
 """
 
 from __future__ import annotations
@@ -90,14 +91,38 @@ class CountTree:
             last, last_begin = self.leaf_at(stop)
             stop = last_begin + int(self.sums[self.leaves + last, 0])
         region = edited[begin:stop + len(edited) - len(text)]
-        self._set(first, last, len(region), len(encode.encode([region])[0]) // 4)
+        self._set(first, last, self.measured(region, encode))
         return edited, len(region)
 
-    def _set(self, first: int, last: int, chars: int, tokens: int) -> None:
-        """Give the first of these leaves the whole region and the others nothing, and correct the sums above."""
-        low, high = first + self.leaves, last + self.leaves
+    @staticmethod
+    def measured(text: str, encode: TextEncoder) -> np.ndarray:
+        """Characters and tokens of each run of a text; none for an empty one."""
+        runs = word_runs(text) if text else []
+        return np.array([(len(r), len(c) // 4) for r, c in zip(runs, encode.encode(runs))], np.int64).reshape(-1, 2)
+
+    def _set(self, first: int, last: int, runs: np.ndarray) -> None:
+        """Put ``runs`` in the place of these leaves and correct the sums.
+
+        The leaves of the smallest subtree around them with room to spare are
+        spread out evenly, which rarely is more than a few; a full tree doubles.
+        """
+        size = 1
+        while True:
+            low = first // size * size
+            if last < low + size:
+                around = self.sums[self.leaves + low:self.leaves + low + size]
+                before, after = around[:first - low], around[last - low + 1:]
+                leaves = np.concatenate([before[before[:, 0] > 0], runs, after[after[:, 0] > 0]])
+                if len(leaves) <= max(1, size * 3 // 4):
+                    break
+                if size == self.leaves:
+                    larger = np.zeros((4 * size, 2), np.int64)
+                    larger[2 * size:3 * size] = self.sums[size:]
+                    self.leaves, self.sums = 2 * size, larger
+            size *= 2
+        low, high = self.leaves + low, self.leaves + low + size - 1
         self.sums[low:high + 1] = 0
-        self.sums[low] = chars, tokens
+        self.sums[low + np.arange(len(leaves)) * size // max(len(leaves), 1)] = leaves
         while low > 1:
             low, high = low // 2, high // 2
             self.sums[low:high + 1] = self.sums[2 * low:2 * high + 2].reshape(-1, 2, 2).sum(axis=1)

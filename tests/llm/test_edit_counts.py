@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,6 +37,19 @@ def test_counts_follow_edits(text, edits):
     assert (sums[1:half] == sums[2:2 * half:2] + sums[3:2 * half:2]).all()
 
 
+def test_long_insertions_leave_no_long_leaves():
+    rng = random.Random(8)
+    text = "some words " * 100
+    tree = CountTree.of(text, ENCODE)
+    text, _ = tree.replace(text, 300, 0, "many new words of different length here " * 4_500, ENCODE)
+    for _ in range(1_000):
+        text, encoded = tree.replace(text, rng.randrange(len(text)), rng.randrange(4), rng.choice(("new", " a b ", "")), ENCODE)
+        assert encoded < 2_000
+    assert tree.tokens == whole_count(text) and tree.sums[1, 0] == len(text)
+    text, _ = tree.replace(text, 0, len(text), "", ENCODE)
+    assert tree.tokens == 0 and tree.replace("", 0, 0, "anew", ENCODE)[0] == "anew" and tree.tokens == whole_count("anew")
+
+
 def test_only_the_surroundings_are_encoded(spark):
     text = "some words " * 20_000
     edits = [{"start": 100_000, "length": 3, "new": "any"}]
