@@ -2,6 +2,7 @@
 
 Each module holds one operator and the query that applies it to a whole table:
 quality rules, a quality classifier, near-duplicate search, source mixing,
-tokenization, token files, token counts, vector search, page text and URL rules.
+tokenization, token files, token counts, vector search, hard negatives, page
+text, URL rules, secrets and shared beginnings of conversations.
 Nothing else in the package depends on this subpackage.
 """
