@@ -13,29 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gtmforge.session import cut_lineage
-
-
-def global_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """``df`` with ``__pos``: each row's 0-based position in a global sort by ``order``.
-
-    The order must be unique, so a rerun of a lost task numbers its rows the
-    same way.  Positions are a partition's offset plus the row's place in the
-    partition; the offsets come from one count per partition, a table whose
-    size is bounded by the partition count.  The sorted rows are written to the
-    session's checkpoint folder first: two readings of a sort can place its
-    partition bounds differently, which would give wrong positions.
-    """
-    ordered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
-    ordered = (ordered.withColumn("__part", F.shiftright(F.col("__mid"), 33))
-               .withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__part"), 33)))
-    ordered = cut_lineage(ordered)
-    sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__off"))
-    return (ordered.join(F.broadcast(offsets), "__part")
-            .withColumn("__pos", F.col("__off") + F.col("__local"))
-            .drop("__mid", "__part", "__local", "__off"))
-
 
 def _inside(parts: Sequence[str], order: Sequence[str]):
     return Window.partitionBy(*parts).orderBy(*[F.col(o).asc_nulls_last() for o in order])

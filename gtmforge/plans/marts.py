@@ -44,7 +44,7 @@ def stage_velocity_of(wh, as_of: str = AS_OF_TS) -> DataFrame:
                   (F.timestamp_diff("MICROSECOND", F.col("start_at"), F.coalesce("end_at", at)) / F.lit(86400e6))
                   .alias("days")))
     stats = iv.groupBy("stage").agg(F.count(F.lit(1)).alias("visits"), F.avg("days").alias("mean_days"))
-    med = exact_median(iv, ["stage"], "days", "field_history_id", "median_days")
+    med = exact_median(iv, ["stage"], "days", "median_days")
     return (stats.join(med, stats["stage"].eqNullSafe(med["stage"]), "left")
             .select(stats["stage"], "visits", "mean_days", "median_days"))
 

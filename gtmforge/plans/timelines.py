@@ -61,7 +61,7 @@ def lead_response_time_of(wh) -> DataFrame:
     counts = answered.groupBy("lead_source").agg(
         F.count(F.lit(1)).alias("leads"), F.count("hours").alias("touched"),
         count_if(F.col("hours") <= 24).alias("touched_in_a_day"))
-    median = exact_median(answered, ["lead_source"], "hours", "id", "median_hours")
+    median = exact_median(answered, ["lead_source"], "hours", "median_hours")
     return (counts.join(median, counts["lead_source"].eqNullSafe(median["lead_source"]), "left")
             .select(counts["lead_source"], "leads", "touched", "touched_in_a_day", "median_hours"))
 

@@ -47,7 +47,10 @@ class BucketedState:
     def _updates(self) -> DataFrame:
         try:
             return self.spark.read.schema(UPDATES).parquet(f"{self.home}/updates")
-        except AnalysisException:  # nothing was stored yet
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # Nothing was stored yet.
             return self.spark.createDataFrame([], UPDATES)
 
     def _path(self, bucket: int) -> str:

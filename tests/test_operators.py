@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import statistics
 
 import pytest
@@ -100,11 +101,12 @@ def test_subtree_totals_equal_the_closure(spark):
     assert sorted(map(tuple, subtree_totals(nodes, "parent", ["v"]).collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_exact_median_matches_statistics(spark):
+@pytest.mark.parametrize("few", [1, 3, 10_000])
+def test_exact_median_matches_statistics(spark, few):
     rows = [("s1", float(v), f"i{v}") for v in [5, 1, 3]] + [("s2", float(v), f"j{v}") for v in [4, 1, 2, 8]]
     rows += [(None, 7.0, "n1"), (None, 9.0, "n2"), ("s3", None, "k1"), ("s4", 2.0, "m1"), ("s4", 2.0, "m2")]
     df = spark.createDataFrame(rows, "stage string, days double, id string").repartition(5)
-    got = {r.stage: r.median for r in exact_median(df, ["stage"], "days", "id").collect()}
+    got = {r.stage: r.median for r in exact_median(df, ["stage"], "days", bins=4, few=few).collect()}
     groups = {}
     for s, v, _ in rows:
         if v is not None:
@@ -112,6 +114,14 @@ def test_exact_median_matches_statistics(spark):
     assert got == {k: statistics.median(v) for k, v in groups.items()}
 
 
+def test_exact_median_narrows_down_uneven_values(spark):
+    rng = random.Random(6)
+    values = {"even": [rng.lognormvariate(0, 6) for _ in range(2_000)], "odd": [rng.randrange(5) ** 9 for _ in range(1_001)]}
+    df = spark.createDataFrame([(k, float(v)) for k, vs in values.items() for v in vs], "k string, v double")
+    assert {r.k: r.median for r in exact_median(df, ["k"], "v", bins=16, few=20).collect()} == pytest.approx(
+        {k: statistics.median(vs) for k, vs in values.items()})
+
+
 def test_bounded_lookup_equals_left_join(spark):
     small = spark.createDataFrame([("d1", "a1"), ("d2", None), ("d3", "a9")], "deal string, account_id string")
     dim = spark.createDataFrame([("a1", "Acme"), ("a2", "Other")], "account_id string, name string")
