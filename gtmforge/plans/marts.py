@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from gtmforge.functions import columns as FN
 from gtmforge.operators.aggregates import exact_median
 from gtmforge.operators.joins import assign_period, closure, hierarchy_rollup, stage_as_of, subtree_totals
+from gtmforge.operators.member_sets import member_sets, set_sizes, subtree_sets
 from gtmforge.operators.setops import union_all
 from gtmforge.operators.windows import lead_in_group, rank_in_group
 from gtmforge.plans.model import DEFAULT_AS_OF, Warehouse
 from gtmforge.plans.tables import with_models
+from gtmforge.session import cut_lineage
 
 MONEY = "decimal(28,2)"
 AS_OF_TS = "2025-01-01 00:00:00"
@@ -191,6 +193,21 @@ def campaign_tree_rollup_of(wh) -> DataFrame:
                          F.coalesce("responded", F.lit(0)).cast("bigint").alias("subtree_responded"))
 
 
+def campaign_tree_reach_of(wh) -> DataFrame:
+    """Per campaign: distinct people among its members, and people and responders over it and all its child campaigns."""
+    members = wh.core("campaign_member").select(
+        "campaign_id", F.coalesce("contact_id", "lead_id").alias("person_id"),
+        F.explode(F.when(F.col("status") == "Responded", F.array(F.lit("any"), F.lit("responded")))
+                  .otherwise(F.array(F.lit("any")))).alias("kind"))
+    campaigns = wh.core("campaign").select("id", "parent_id")
+    sets = cut_lineage(member_sets(members, "campaign_id", "person_id", "kind"))
+    own = set_sizes(sets, "campaign_id", "kind", {"people": "any"})
+    below = set_sizes(subtree_sets(sets, "campaign_id", "kind", campaigns, "parent_id"), "campaign_id", "kind",
+                      {"subtree_people": "any", "subtree_responders": "responded"})
+    return (campaigns.select(F.col("id").alias("campaign_id")).join(own, "campaign_id", "left")
+            .join(below, "campaign_id", "left").fillna(0, ["people", "subtree_people", "subtree_responders"]))
+
+
 # --- Deals
 
 def win_loss_of(wh, by: str = "hg_account_segment_c", out: str = "segment") -> DataFrame:
@@ -454,6 +471,10 @@ def campaign_tree_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     return campaign_tree_rollup_of(Warehouse(spark, raw_dir))
 
 
+def campaign_tree_reach(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return campaign_tree_reach_of(Warehouse(spark, raw_dir))
+
+
 def win_loss(spark: SparkSession, raw_dir: str) -> DataFrame:
     return win_loss_of(Warehouse(spark, raw_dir))
 
@@ -740,6 +761,15 @@ LEFT JOIN (SELECT campaign_id, count(*) AS n, count(CASE WHEN status = 'Responde
 GROUP BY c.ancestor_id
 """, recursive=True)
 
+CAMPAIGN_TREE_REACH_SQL = with_models(["dim_campaign", "fct_campaign_member"],
+                                      _chain_sql("dim_campaign", "parent_id") + """
+SELECT c.ancestor_id AS campaign_id,
+       count(DISTINCT coalesce(m.contact_id, m.lead_id)) FILTER (WHERE c.descendant_id = c.ancestor_id) AS people,
+       count(DISTINCT coalesce(m.contact_id, m.lead_id)) AS subtree_people,
+       count(DISTINCT coalesce(m.contact_id, m.lead_id)) FILTER (WHERE m.status = 'Responded') AS subtree_responders
+FROM chain c LEFT JOIN fct_campaign_member m ON m.campaign_id = c.descendant_id GROUP BY c.ancestor_id
+""", recursive=True)
+
 WIN_LOSS_BY_INDUSTRY_SQL = with_models(["fct_opportunity", "dim_account"], """
 SELECT industry, won, lost, CASE WHEN won + lost = 0 THEN NULL ELSE CAST(won AS DOUBLE) / (won + lost) END AS win_rate,
        open_amount

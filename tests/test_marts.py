@@ -19,6 +19,7 @@ CASES = [
     (M.manager_open_amount_rollup, M.MANAGER_OPEN_AMOUNT_ROLLUP_SQL),
     (M.account_tree_rollup, M.ACCOUNT_TREE_ROLLUP_SQL),
     (M.campaign_tree_rollup, M.CAMPAIGN_TREE_ROLLUP_SQL),
+    (M.campaign_tree_reach, M.CAMPAIGN_TREE_REACH_SQL),
     (M.win_loss, M.WIN_LOSS_SQL),
     (M.win_loss_by_industry, M.WIN_LOSS_BY_INDUSTRY_SQL),
     (M.win_loss_by_owner, M.WIN_LOSS_BY_OWNER_SQL),
