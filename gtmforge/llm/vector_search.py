@@ -30,18 +30,18 @@ BLOCK_VECTORS, BLOCK_QUERIES = 50_000, 2_000
 
 
 def usable(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` (doubles) of the rows that can take part, one for each id.
+    """``row, vec_id, vector`` (doubles) of the rows that can take part.
 
     Left out are rows without an id, null and zero vectors, those with null or
-    non-finite components, and those whose length is not the commonest.  Of
-    rows with one id the smallest vector counts.
+    non-finite components, and those whose length is not the commonest.  ``row``
+    is a number that tells rows with one id apart; it holds once the result is written.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     found = (embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
              .where("vec_id is not null").where(finite & F.exists("vector", lambda x: x != 0)))
     length = found.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return found.where(F.size("vector") == (length["length"] if length else 0)).groupBy("vec_id").agg(
-        F.min("vector").alias("vector"))
+    return found.where(F.size("vector") == (length["length"] if length else 0)).select(
+        F.monotonically_increasing_id().alias("row"), "vec_id", "vector")
 
 
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -120,30 +120,31 @@ def fit_router(vectors: np.ndarray, parts: int = PARTS, neighbours: int = 10) ->
 
 
 def file_vectors(vectors: DataFrame, router: np.ndarray, probes: int) -> DataFrame:
-    """``vec_id, vector, part`` with a row for each of a vector's ``probes`` most probable parts."""
+    """``row, vec_id, vector, part`` with a row for each of a vector's ``probes`` most probable parts."""
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
                 shares = part_shares(np.stack(frame["vector"]), router)
                 frame["part"] = list(np.argsort(-shares, axis=1, kind="stable")[:, :probes])
                 yield frame.explode("part")
-    return vectors.mapInPandas(route, "vec_id long, vector array<double>, part int")
+    return vectors.mapInPandas(route, "row long, vec_id long, vector array<double>, part int")
 
 
 def nearest(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    """``query_id, vec_id, score``: each query's ``k`` nearest vectors of other ids, ties to smaller ids."""
-    rows = []
+    """``query, query_id, vec_id, row, score``: the ``k`` nearest other rows of each query row, ties to smaller ids."""
+    found = []
     if len(queries) and len(vectors):
-        points, ids = np.stack(vectors["vector"]), vectors["vec_id"].to_numpy()
+        points, ids, rows = np.stack(vectors["vector"]), vectors["vec_id"].to_numpy(), vectors["row"].to_numpy()
         squares = (points**2).sum(axis=1)
-        for query_id, query in zip(queries["vec_id"], queries["vector"]):
+        for query_row, query_id, query in zip(queries["row"], queries["vec_id"], queries["vector"]):
             # A fast formula finds who can be among the nearest; their distances are then computed plainly.
-            away = np.where(ids == query_id, np.inf, squares - 2 * points @ query)
+            away = np.where(rows == query_row, np.inf, squares - 2 * points @ query)
             limit = np.partition(away, min(k, len(away)) - 1)[min(k, len(away)) - 1]
             close = np.flatnonzero((away <= limit + 1e-9 * (squares.max() + query @ query)) & (away < np.inf))
             exact = np.sqrt(((points[close] - query) ** 2).sum(axis=1))
-            rows += [(query_id, ids[close[i]], exact[i]) for i in np.lexsort((ids[close], exact))[:k]]
-    return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
+            order = close[np.lexsort((rows[close], ids[close], exact))[:k]]
+            found += zip([query_row] * k, [query_id] * k, ids[order], rows[order], np.sort(exact))
+    return pd.DataFrame(found, columns=["query", "query_id", "vec_id", "row", "score"])
 
 
 def search(embeddings: DataFrame, is_query: Column, k: int = 10, max_sample: int = MAX_SAMPLE, probes: int = PROBES,
@@ -151,13 +152,13 @@ def search(embeddings: DataFrame, is_query: Column, k: int = 10, max_sample: int
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each row where ``is_query``.
 
     ``embeddings`` has ``vec_id, embedding``; see ``usable`` for rows that take no
-    part.  ``score`` is the Euclidean distance.  All vectors are searched, in the
+    part.  Rows with one id are searched and found apart.  ``score`` is the Euclidean distance.  All vectors are searched, in the
     parts that a query is sent to.  Parts are dealt into blocks by their sizes (one
     number a part), and every block of queries meets every block of vectors of
     its part, so no task grows with the largest part.
     """
     vectors = cut_lineage(usable(embeddings))
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).select("vector").toArrow()["vector"]
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(max_sample).select("vector").toArrow()["vector"]
     router = fit_router(sample.combine_chunks().flatten().to_numpy().reshape(len(sample), -1) if len(sample)
                         else np.zeros((0, 1)))
     filed = cut_lineage(file_vectors(vectors, router, 1))
@@ -170,15 +171,15 @@ def search(embeddings: DataFrame, is_query: Column, k: int = 10, max_sample: int
 
     def dealt(rows: DataFrame, own: str, own_blocks: list[int], other: str, other_blocks: list[int]) -> DataFrame:
         number = [F.element_at(F.array(*map(F.lit, b)), F.col("part") + 1) for b in (own_blocks, other_blocks)]
-        return rows.withColumns({own: F.pmod(F.xxhash64("vec_id"), number[0]).cast("int"),
+        return rows.withColumns({own: F.pmod(F.xxhash64("row"), number[0]).cast("int"),
                                  other: F.explode(F.sequence(F.lit(0), number[1] - 1))})
 
     sizes = blocks(filed, block_vectors), blocks(asked, block_queries)
     cell = ["part", "vector_block", "query_block"]
     found = (dealt(asked, "query_block", sizes[1], "vector_block", sizes[0]).groupBy(*cell)
              .cogroup(dealt(filed, "vector_block", sizes[0], "query_block", sizes[1]).groupBy(*cell))
-             .applyInPandas(lambda q, v: nearest(q, v, k), "query_id long, vec_id long, score double"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+             .applyInPandas(lambda q, v: nearest(q, v, k), "query long, query_id long, vec_id long, row long, score double"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id", "row"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -40,6 +40,14 @@ def test_odd_rows(spark):
             (6, [float("nan"), 1.0]), (7, [float("inf"), 1.0]), (8, [1.0]), (None, [1.0, 0.0]), (9, []), (100, [4.0, 4.0])]
     frame = spark.createDataFrame([(*r, "clash") for r in rows], "vec_id long, embedding array<float>, part string")
     found = search(frame, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect()
-    assert [tuple(r)[:3] for r in found] == [(0, 1, 1), (0, 2, 2), (0, 3, 100), (100, 1, 1), (100, 2, 2), (100, 3, 0)]
-    assert [r.score for r in found[:3]] == [1.0, 1.0, 5.0]
+    assert [tuple(r)[:3] for r in found] == [(0, 1, 1), (0, 2, 2), (0, 3, 2), (0, 4, 100),
+                                             (100, 1, 1), (100, 2, 2), (100, 3, 2), (100, 4, 0)]
+    assert [r.score for r in found[:4]] == [1.0, 1.0, 1.0, 5.0]
     assert search(frame.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_rows_with_one_id_are_apart(spark):
+    rows = [(0, [1.0, 1.0]), (0, [3.0, 1.0]), (0, [3.0, 1.0]), (1, [1.0, 2.0])]
+    found = search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=2)
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect()) == sorted(
+        [(0, 1, 1, 1.0), (0, 2, 0, 2.0)] + 2 * [(0, 1, 0, 0.0), (0, 2, 0, 2.0)])
