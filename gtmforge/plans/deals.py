@@ -14,7 +14,7 @@ from gtmforge.operators.setops import union_all
 from gtmforge.operators.windows import last_in_group
 from gtmforge.plans.model import DEFAULT_AS_OF, Warehouse
 from gtmforge.plans.tables import with_models
-from gtmforge.session import cut_lineage
+from gtmforge.session import cut_lineage, without_summary
 
 KINDS = ("tasks", "meetings", "campaign_touches")
 # Deals are compared by what was done in so many days after their creation, which open and closed ones both have.
@@ -119,7 +119,7 @@ def score_open_deals(features: DataFrame) -> DataFrame:
         scored = opened.withColumn("win_score", F.lit(None).cast("double"))
     else:
         hasher = FeatureHasher(inputCols=[*NUMBERS, *LABELS], outputCol="features", numFeatures=4096)
-        model = Pipeline(stages=[hasher, LogisticRegression(regParam=0.01, maxIter=50)]).fit(closed)
+        model = without_summary(Pipeline(stages=[hasher, LogisticRegression(regParam=0.01, maxIter=50)]).fit(closed))
         scored = model.transform(opened).withColumn("win_score", vector_to_array("probability")[1])
     return scored.select("opportunity_id", "owner_id", "amount", "win_score",
                          (F.col("amount").cast("double") * F.col("win_score")).alias("expected_amount"))

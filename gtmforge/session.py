@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs are tuned for.  Adaptive execution re-plans joins
@@ -53,3 +55,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def without_summary(model: PipelineModel) -> PipelineModel:
+    """``model`` with its last stage read back from the session's checkpoint folder.
+
+    A classifier fresh from training holds a summary that refers to the session.  Once anything in that session
+    was observed while it was written, tasks can't be sent such a model.  A stored one has no summary.
+    """
+    *others, last = model.stages
+    path = f"{checkpoint_dir(SparkSession.active())}/model-{uuid.uuid4().hex}"
+    last.save(path)
+    return PipelineModel([*others, type(last).load(path)])

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from gtmforge.plans import deals as D
 from tests.oracle import assert_same
 
@@ -60,6 +63,14 @@ def test_scores_without_closed_deals_or_losses(spark):
         assert [r.win_score for r in D.score_open_deals(frame).collect()] == [score]
 
 
+def test_scores_after_rows_were_observed(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = [(s, None, 10.0, s, 2.3, 0.0, 0.0, None, None, None) for s in ("Open", "Won", "Lost")]
+    assert [0 < r.win_score < 1 for r in D.score_open_deals(spark.createDataFrame(rows, FEATURES)).collect()] == [True]
+
+
 def test_every_open_deal_has_a_score(spark, sf01, odd_dir):
     for d in (sf01, odd_dir):
         rows = D.deal_win_score(spark, d).collect()
