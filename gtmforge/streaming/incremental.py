@@ -29,7 +29,6 @@ from gtmforge.operators.cleaning import DEFAULT_TEST_PATTERNS, latest
 from gtmforge.operators.layers import apply_filters, project, stage
 from gtmforge.operators.setops import union_all
 from gtmforge.plans.model import DEFAULT_BUILT_AT
-from gtmforge.session import cut_lineage
 from gtmforge.sources import contracts as C
 from gtmforge.sources.descriptions import column_descriptions, table_description
 from gtmforge.sources.raw import declared_schema, read_raw
@@ -133,7 +132,7 @@ def changes_by_month(rows: DataFrame, state: BucketedState) -> DataFrame:
     in its first month if it is not stored yet, and as updated in every other.
     """
     month = F.trunc(F.col(state.version).cast("date"), "month")
-    pairs = rows.select(F.col(state.key).alias("key"), month.alias("sync_month")).distinct()
+    pairs = rows.select(F.col(state.key).alias("key"), month.alias("sync_month")).repartition("key").distinct()
     stored = state.read().select(F.col(state.key).alias("key"), F.lit(True).alias("stored"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("sync_month").asc_nulls_first()))
     marked = (pairs.withColumn("place", place).join(stored, "key", "left")
@@ -149,7 +148,7 @@ def sync_fact(raw: DataFrame, state: BucketedState, contract: C.Contract, built_
     (``<core table>_synced``), so nothing but the touched buckets is written.  Returns what every month changed so far:
     ``object, sync_month, inserted, updated, total_rows``.
     """
-    rows = cut_lineage(stage_rows(new_versions(raw, state), contract))
+    rows = stage_rows(new_versions(raw, state), contract)
     state.fold(rows, changes_by_month(rows, state))
     staged = f"{database('staging')}.{contract.staging_name}_synced"
     state.publish(staged, table_description(contract, "staging"), column_descriptions(contract.staging_columns()))

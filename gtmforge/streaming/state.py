@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from gtmforge.operators.cleaning import latest
-from gtmforge.session import cut_lineage
 from gtmforge.sources.warehouse import ensure_database, quoted
 
 BUCKET = "bucket"
@@ -61,34 +60,42 @@ class BucketedState:
         paths = [self._path(b) for b in sorted(self.folders) if buckets is None or b in buckets]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+
     def newer(self, rows: DataFrame) -> DataFrame:
-        """The newest of ``rows`` per key, if it is newer than the stored version or its key is not stored.
+        """Key, version and bucket of those ``rows`` that are newer than the stored version or whose key is not stored.
 
-        Only key and time of the buckets concerned are read.
+        Only key and time are read, and of the stored rows only the buckets concerned.
         """
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias(BUCKET)
-        rows = cut_lineage(latest(rows.select(*self.schema.names), (self.key,), self.version).select("*", bucket))
+        rows = self._bucketed(rows.select(self.key, self.version))
+        if not self.folders:
+            return rows
         concerned = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
-        stored = self.read(concerned).select(F.col(self.key).alias("__key"), F.col(self.version).alias("__version"))
-        known = F.col("__key").isNotNull()
-        newer = ~known | F.coalesce(F.col(self.version) > F.col("__version"),
-                                    F.col(self.version).isNotNull() & F.col("__version").isNull())
-        return rows.join(stored, F.col(self.key) == F.col("__key"), "left").where(newer).drop("__key", "__version")
+        stored = self.read(concerned).select(F.col(self.key).alias("__key"), F.col(self.version).alias("__version"),
+                                             F.lit(True).alias("__known"))
+        newer = F.col("__known").isNull() | F.coalesce(F.col(self.version) > F.col("__version"),
+                                                       F.col(self.version).isNotNull() & F.col("__version").isNull())
+        return (rows.join(stored, F.col(self.key).eqNullSafe(F.col("__key")), "left").where(newer)
+                .select(self.key, self.version, BUCKET))
 
     def fold(self, rows: DataFrame, notes: DataFrame | None = None) -> list[int]:
         """Take in ``rows`` and return the buckets that were rewritten.
 
-        ``notes`` are stored with the update and count only if it succeeds.
+        ``rows`` are read more than once, whole only for the buckets that change, and then moved once, to
+        their bucket.  ``notes`` are stored with the update and count only if it succeeds.
         """
-        fresh = cut_lineage(self.newer(rows))
-        touched = {r[BUCKET]: r["synced"] for r in fresh.groupBy(BUCKET).agg(F.max(self.version).alias("synced")).collect()}
+        touched = {r[BUCKET]: r["synced"] for r in
+                   self.newer(rows).groupBy(BUCKET).agg(F.max(self.version).alias("synced")).collect()}
         if not touched:
             return []
-        kept = self.read(list(touched)).join(fresh.select(self.key), self.key, "left_anti").select(*self.schema.names)
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        # Of equally new versions the stored one stays.
+        merged = (rows.select(*self.schema.names, F.lit(True).alias("__arrived"))
+                  .unionByName(self.read(list(touched)).withColumn("__arrived", F.lit(False))))
         folder = f"update-{self.number + 1}-{uuid.uuid4().hex}"
-        (kept.unionByName(fresh.drop(BUCKET)).withColumn(BUCKET, bucket).repartition(BUCKET)
-         .write.partitionBy(BUCKET).parquet(f"{self.home}/{folder}"))
+        (latest(self._bucketed(merged).where(F.col(BUCKET).isin(list(touched))).repartition(BUCKET),
+                (BUCKET, self.key), self.version, ("__arrived",))
+         .drop("__arrived").write.partitionBy(BUCKET).parquet(f"{self.home}/{folder}"))
         if notes is not None:
             notes.write.parquet(f"{self.home}/notes/{folder}")
         (self.spark.createDataFrame([(self.number + 1, b, self.buckets, folder, synced, notes is not None)

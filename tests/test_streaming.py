@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from gtmforge.streaming.incremental import (
     SYNC_LARGE_FACTS_SQL, refresh_increment, refresh_increment_change_log, refresh_new, refresh_stream,
     staged_from_change_log, staging_state, sync_large_facts,
 )
+from gtmforge.streaming.state import BucketedState
 
 
 def _same(a, b):
@@ -113,6 +117,23 @@ def test_an_update_that_fails_changes_nothing(spark, sf001, tmp_path):
     _same(state.read(), stage(raw, C.USER))
 
 
+def test_arriving_rows_are_written_to_their_buckets_only(spark, tmp_path):
+    """Of equally new versions the stored one stays, and no copy of the rows is left in the checkpoint folder."""
+    def checkpoints():
+        return sorted(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+    schema, first, second = "id string, at timestamp_ntz, text string", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    state = BucketedState(spark, str(tmp_path), spark.createDataFrame([], schema).schema, "id", "at", buckets=4)
+    before = checkpoints()
+    for rows in ([("a", first, "old"), ("a", second, "new"), ("b", None, "undated"), (None, first, "no key")],
+                 [("a", second, "late"), ("b", None, "late"), (None, first, "late")],
+                 [("b", first, "dated"), ("c", None, "first")]):
+        touched = state.fold(spark.createDataFrame(rows, schema))
+        assert bool(touched) == (rows[0][2] != "late")
+    assert {tuple(r) for r in state.read().collect()} == {
+        ("a", second, "new"), ("b", first, "dated"), (None, first, "no key"), ("c", None, "first")}
+    assert checkpoints() == before
+
+
 def test_large_facts_are_synced_and_reported_by_month(spark, sf01, odd_dir):
     from tests.oracle import assert_same
     for d in (sf01, odd_dir):
