@@ -63,6 +63,19 @@ def latest(df: DataFrame, keys: Sequence[str] = (ID,), order_col: str = SYNCED,
               .drop("__version_rank"))
 
 
+def latest_whole(df: DataFrame, key: str = ID, order_col: str = SYNCED) -> DataFrame:
+    """``latest`` for wide rows that are stored with all their columns.
+
+    The columns move as one struct, so no step before the last handles them one
+    by one.  Rows are sorted by the key's hash before the key: record ids begin
+    alike, so comparing them would read the rows themselves.  A join by key
+    needs another shuffle afterwards, which ``latest`` avoids.
+    """
+    rows = df.select(F.xxhash64(key).alias("__hash"), F.col(key).alias("__key"), F.col(order_col).alias("__version"),
+                     F.struct("*").alias("__row"))
+    return latest(rows, ("__hash", "__key"), "__version").select("__row.*")
+
+
 def stamp(df: DataFrame, built_at: str | None = None) -> DataFrame:
     """Append the build time: one value for the whole table build."""
     value = F.localtimestamp() if built_at is None else F.lit(built_at).cast("timestamp_ntz")

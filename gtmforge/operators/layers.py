@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gtmforge.operators.cleaning import DEFAULT_TEST_PATTERNS, drop_deleted, drop_test_records, latest, stamp
+from gtmforge.operators.cleaning import (DEFAULT_TEST_PATTERNS, drop_deleted, drop_test_records, latest, latest_whole,
+                                         stamp)
 from gtmforge.sources.contracts import HARD_DELETE, ID, LAST_SYNCED, SYNCED, Contract
 
 
@@ -36,20 +37,24 @@ def apply_filters(df: DataFrame, contract: Contract, test_patterns=DEFAULT_TEST_
 
 
 def stage(raw: DataFrame, contract: Contract, *, rank_first: bool = False,
-          test_patterns=DEFAULT_TEST_PATTERNS) -> DataFrame:
+          test_patterns=DEFAULT_TEST_PATTERNS, to_store: bool = False) -> DataFrame:
     """Clean a raw replica into its staging table.
 
     By default filters run before the newest version is chosen, so when the
     newest version is deleted or a test record, the newest surviving older
     version is kept.  ``rank_first=True`` chooses the newest version first and
     then filters, which is the right reading of a true change log.
+    ``to_store`` plans the same rows for a write of the whole table.
     """
+    pairs = [(c, contract.output_name(c)) for c, _ in contract.business_columns]
+    pairs += [(SYNCED, LAST_SYNCED), (HARD_DELETE, HARD_DELETE)]
+    if to_store and not rank_first:
+        return latest_whole(project(apply_filters(raw, contract, test_patterns), pairs), contract.key, LAST_SYNCED)
     if rank_first:
         df = apply_filters(latest(raw, (ID,), SYNCED), contract, test_patterns)
     else:
         df = latest(apply_filters(raw, contract, test_patterns), (ID,), SYNCED)
-    pairs = [(c, contract.output_name(c)) for c, _ in contract.business_columns]
-    return project(df, pairs + [(SYNCED, LAST_SYNCED), (HARD_DELETE, HARD_DELETE)])
+    return project(df, pairs)
 
 
 def to_core(staged: DataFrame, contract: Contract, built_at: str | None = None) -> DataFrame:

@@ -60,7 +60,8 @@ def build_object(spark: SparkSession, raw_dir: str, contract: C.Contract, layers
     if "staging" in layers:
         if raw is None:
             raw = read_raw(spark, raw_dir, contract)
-        write_staging(stage(raw, contract, rank_first=rank_first), contract, location=location, prefix=prefix)
+        write_staging(stage(raw, contract, rank_first=rank_first, to_store=True), contract,
+                      location=location, prefix=prefix)
         written.append(("staging", table_name(contract, "staging")))
     if "core" in layers and contract.core_name:
         write_core(spark, contract, built_at, location=location, prefix=prefix)

@@ -15,16 +15,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gtmforge.operators.layers import stage
 from gtmforge.plans.build import write_core, write_staging
-from gtmforge.plans.model import DEFAULT_BUILT_AT, Warehouse, resolve_contract, table_name
+from gtmforge.plans.model import DEFAULT_BUILT_AT, resolve_contract, table_name
 from gtmforge.sources import contracts as C
+from gtmforge.sources.raw import read_raw
 
 
 def _staged(obj: str, extended: bool = False) -> Callable[[SparkSession, str], DataFrame]:
     contract = resolve_contract(obj, extended)
 
     def build(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return spark.table(write_staging(Warehouse(spark, raw_dir).staged(obj, extended), contract))
+        return spark.table(write_staging(stage(read_raw(spark, raw_dir, contract), contract, to_store=True), contract))
     build.__name__ = table_name(contract, "staging")
     build.__doc__ = f"Staging table for {obj}: {contract.description}"
     return build
@@ -34,7 +36,7 @@ def _core(obj: str) -> Callable[[SparkSession, str], DataFrame]:
     contract = resolve_contract(obj)
 
     def build(spark: SparkSession, raw_dir: str) -> DataFrame:
-        write_staging(Warehouse(spark, raw_dir).staged(obj), contract)
+        write_staging(stage(read_raw(spark, raw_dir, contract), contract, to_store=True), contract)
         return spark.table(write_core(spark, contract, DEFAULT_BUILT_AT))
     build.__name__ = table_name(contract, "core")
     build.__doc__ = f"Core table for {obj}: {contract.description}"

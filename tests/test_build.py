@@ -130,6 +130,15 @@ def test_selections_rebuild_only_what_they_name(spark, sf001):
             rebuild(spark, sf001, [unknown], objects, prefix="p_")
 
 
+def test_staging_sorts_whole_rows_by_hash(spark, sf001):
+    """Ids begin alike, so that sorting wide rows by the ids themselves takes several times as long."""
+    key = C.contract("task").key
+    refresh(spark, sf001, ("task",), prefix="h_")
+    for file in spark.table("h_gtm_staging.stg_task").inputFiles():
+        hashes = [r[0] for r in spark.read.parquet(file).select(F.xxhash64(key)).collect()]
+        assert hashes and hashes == sorted(hashes)
+
+
 def test_refresh_selection_matches_sql(spark, sf001):
     assert assert_same(refresh_selection(spark, sf001), sf001, REFRESH_SELECTION_SQL) == 28
 
