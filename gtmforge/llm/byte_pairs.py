@@ -17,17 +17,17 @@ _PLAIN_WORD = re.compile(r"\n?\S+")
 _SPACE = "\u0120"
 
 
-class _Places(dict):
-    """Numbers words in the order in which they are first looked up, and lists the new ones."""
+class _Words(dict):
+    """The ids of words.  A word's first lookup lists it as new and gives an empty array, to be filled later."""
 
     def __init__(self):
         super().__init__()
         self.new: list[str] = []
 
-    def __missing__(self, word: str) -> int:
-        place = self[word] = len(self)
+    def __missing__(self, word: str) -> bytearray:
+        ids = self[word] = bytearray()
         self.new.append(word)
-        return place
+        return ids
 
 
 class TextEncoder:
@@ -52,23 +52,23 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit unsigned integers in the machine's byte order."""
-        if len(self._places) > self.max_words:
+        if len(self._words) > self.max_words:
             self._forget()
-        places = [list(map(self._places.__getitem__, self._cut(t))) for t in texts]
+        found = [list(map(self._words.__getitem__, self._cut(t))) for t in texts]
         self._encode_new()
-        return [b"".join(map(self._ids.__getitem__, p)) for p in places]
+        return [b"".join(f) for f in found]
 
     def _forget(self) -> None:
-        self._places, self._ids = _Places(), []
+        self._words = _Words()
 
     def _encode_new(self) -> None:
-        """Append the ids of the new words, encoded with the space before them.
+        """Fill in the ids of the new words, encoded with the space before them.
 
         Line feeds stand for themselves, and a leading space marks a first
         piece.  Plain words are encoded as one text, which costs half the time; as
         no token joins two of them, a new word begins at each token that begins with a space.
         """
-        new, self._places.new = self._places.new, []
+        new, self._words.new = self._words.new, []
         ids = [None] * len(new)
         plain = [i for i, w in enumerate(new) if _PLAIN_WORD.fullmatch(w)]
         if plain:
@@ -83,7 +83,9 @@ class TextEncoder:
         texts = [w[1:] if w[:1] == " " else w if w[:1] == "\n" else " " + w for w in (new[i] for i in rest)]
         for i, codes in zip(rest, self._encoded(texts)):
             ids[i] = array("I", codes).tobytes()
-        self._ids += ids
+        for word, known in zip(new, ids):
+            self._words[word] += known
+            self._words[word] = known
 
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
